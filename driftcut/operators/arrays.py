@@ -1,4 +1,4 @@
-"""Moving NumPy arrays in and out of DataFrames."""
+"""NumPy helpers for use inside tasks, and moving their arrays in and out of DataFrames."""
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,36 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def uniform_by_id(ids: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """A row of ``count`` numbers in [0, 1) per id, fixed by the id and the seed (SplitMix64)."""
+    salts = np.random.default_rng(seed).integers(2**64, size=count, dtype=np.uint64)
+    bits = ids.astype(np.uint64)[:, None] * 0x9E3779B97F4A7C15 + salts
+    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
+    return ((bits ^ bits >> 31) >> 11) / 2.0**53
+
+
+def grouping(rows: np.ndarray, groups: np.ndarray, group_count: int) -> tuple:
+    """Prepare ``sum_groups`` for adding each of ``rows`` to the matching one of ``groups``.
+
+    Groups of equal size are laid side by side, so that each size takes one dense sum.
+    """
+    sizes = np.bincount(groups, minlength=group_count)
+    by_size, members = sizes.argsort(kind="stable"), rows[groups.argsort(kind="stable")].astype(np.int32)
+    starts = (sizes.cumsum() - sizes)[by_size]
+    distinct, firsts = np.unique(sizes[by_size], return_index=True)
+    tables = [members[at + np.arange(size)[:, None]] for size, at in zip(distinct, np.split(starts, firsts[1:]))]
+    return tables, by_size.argsort().astype(np.int32)
+
+
+def sum_groups(matrix: np.ndarray, prepared: tuple) -> np.ndarray:
+    """One row per group: the sum of its rows of ``matrix``."""
+    tables, places = prepared
+    matrix = np.ascontiguousarray(matrix)
+    sums = [matrix.take(table, axis=0).sum(axis=0) for table in tables]
+    return np.concatenate([matrix[:0], *sums]).take(places, axis=0)
+
+
 def sum_partials(partials: DataFrame, parts: int) -> np.ndarray:
     """Add up the float64 arrays in the binary column ``partial``, one per ``part`` below ``parts``.
 

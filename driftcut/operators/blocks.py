@@ -9,45 +9,53 @@ pivot, so its edges stay spread over all blocks and its own block sees one bundl
 import math
 import pickle
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from driftcut.operators.arrays import sum_partials, to_vectors
+from driftcut.operators.arrays import grouping, sum_groups, sum_partials, to_vectors
 from driftcut.operators.graph import Graph
 from driftcut.settings import BLOCK_CELLS
 from driftcut.workspace import LoopState
 
-# A row holds a block itself, its share of a total, or the bundle sums sent to it over a channel.
-# Channel 2p carries the bundles whose pivots lie in block p, and 2p + 1 those whose other ends do.
-_ROW = pa.schema([("block", pa.int32()), ("channel", pa.int32()), ("data", pa.binary())])
-_ITSELF, _PARTIAL = -1, -2
+Batches = Iterator[pa.RecordBatch]
 
+_STORED = pa.schema({"block": pa.int32(), "data": pa.binary(), "kept": pa.binary(), "partial": pa.binary()})
 
-@dataclass
-class Block:
-    """The vertices of one block, by rising id. Vectors have one column per vertex."""
+# Packed floats gain nothing from Parquet's encodings.
+_AS_IS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+}
+
+# Channel 2p of a block carries the sums of its bundles whose pivots lie in block p, and 2p + 1 of
+# those whose other ends do. The negative channels carry the block itself.
+_MESSAGE = pa.schema({"block": pa.int32(), "channel": pa.int32(), "data": pa.binary()})
+_ITSELF, _KEPT = -2, -1
+
+
+class Block(SimpleNamespace):
+    """The vertices of one block, by rising id. Vectors are columns, with one row per vertex.
+
+    ``state`` is for arrays that every step uses. ``kept`` is for large ones that only the first
+    and last step of a chain need; it bypasses the shuffles between them.
+    """
 
     number: int
     ids: np.ndarray
     neighbours: np.ndarray
     has_loop: np.ndarray
-    end_vertex: np.ndarray
-    end_bundle: np.ndarray
+    ends_by_bundle: tuple
+    ends_by_vertex: tuple
     channels: np.ndarray
     channel_starts: np.ndarray
-    state: dict[str, np.ndarray] = field(default_factory=dict)
-
-    def uniform(self, count: int, seed: int) -> np.ndarray:
-        """Vectors of numbers in [0, 1) that depend on vertex id and seed only (SplitMix64)."""
-        salts = np.random.default_rng(seed).integers(2**64, size=(count, 1), dtype=np.uint64)
-        bits = self.ids.astype(np.uint64) * 0x9E3779B97F4A7C15 + salts
-        bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
-        bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
-        return ((bits ^ bits >> 31) >> 11) / 2.0**53
+    state: dict[str, np.ndarray]
+    kept: dict[str, np.ndarray]
 
 
 class BlockGraph:
@@ -55,35 +63,46 @@ class BlockGraph:
 
     def __init__(self, graph: Graph, width: int):
         spark = graph.edges.sparkSession
-        load = (2 * graph.edge_count + 6 * graph.vertex_count) * (width + 1) / BLOCK_CELLS.get(spark)
-        # Idle cores are worth using as long as each block keeps an eighth of a full load.
-        spread = min(spark.sparkContext.defaultParallelism, int(8 * load))
+        load = (2 * graph.edge_count + 6 * graph.vertex_count) * (width + 2) / BLOCK_CELLS.get(spark)
+        # Idle cores are worth using as long as each block keeps a quarter of a full load.
+        spread = min(spark.sparkContext.defaultParallelism, math.ceil(4 * load))
         self.count = max(2, spread, math.ceil(load))
-        self._state = LoopState(spark, "blocks")
+        self._state = LoopState(spark, "blocks", _AS_IS)
         self._rows = _cut(graph, self.count)
 
-    def advance(self, start: Callable, *steps: Callable) -> np.ndarray:
-        """Run a chain of products and store the blocks; the functions may change ``block.state``.
+    def advance(self, start: Callable, *steps: Callable, with_kept: bool = False) -> np.ndarray:
+        """Run a chain of products and store the blocks as the functions leave them.
 
         ``start(block)`` returns the first vectors to multiply, and each ``step(block, product)``
         the next. The last step returns any array instead; their flat sum over blocks is the result.
+        It finds ``block.kept`` empty unless ``with_kept`` is set.
         """
-        schema = from_arrow_schema(_ROW)
-        rows = self._rows.mapInArrow(_starter(start), schema)
-        for index, step in enumerate(steps, 1):
-            delivered = rows.repartitionById(self.count, "block").groupBy("block")
-            rows = delivered.applyInArrow(_stepper(step, last=index == len(steps)), schema)
-        stored = self._state.replace(rows)
-        self._rows = stored.where(f"channel = {_ITSELF}")
-        partials = stored.where(f"channel = {_PARTIAL}").selectExpr("block AS part", "data AS partial")
-        return sum_partials(partials, self.count)
+        message, destination = from_arrow_schema(_MESSAGE), F.col("block")
+        rows = self._rows.mapInArrow(_first(start), message)
+        for step in steps[:-1]:
+            rows = rows.repartitionById(self.count, destination).mapInArrow(_middle(step), message)
+        if with_kept:
+            rows = rows.union(self._rows.selectExpr("block", str(_KEPT), "kept"))
+        rows = rows.repartitionById(self.count, destination)
+        stored = self._state.replace(rows.mapInArrow(_last(steps[-1]), from_arrow_schema(_STORED)))
+        self._rows = stored.drop("partial")
+        return sum_partials(stored.selectExpr("block AS part", "partial"), self.count)
+
+    def total(self, measure: Callable[[Block], np.ndarray]) -> np.ndarray:
+        """The flat sum over all blocks of the float array that ``measure`` computes."""
+
+        def run(batches: Batches) -> Batches:
+            for block in _stored_blocks(batches):
+                yield pa.record_batch({"part": [block.number], "partial": [measure(block).tobytes()]})
+
+        return sum_partials(self._rows.mapInArrow(run, "part bigint, partial binary"), self.count)
 
     def vectors(self, select: Callable[[Block], np.ndarray]) -> DataFrame:
-        """``vertex_id`` and ``vector``, its values in the vectors that ``select`` takes from a block."""
+        """``vertex_id`` and ``vector``, its row of the matrix that ``select`` takes from its block."""
 
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _blocks_in(batches):
-                yield pa.record_batch({"vertex_id": block.ids, "vector": to_vectors(select(block).T)})
+        def unpack(batches: Batches) -> Batches:
+            for block in _stored_blocks(batches):
+                yield pa.record_batch({"vertex_id": block.ids, "vector": to_vectors(select(block))})
 
         return self._rows.mapInArrow(unpack, "vertex_id bigint, vector array<double>")
 
@@ -96,7 +115,7 @@ def _cut(graph: Graph, count: int) -> DataFrame:
     if graph.hubs is None:
         edges = edges.selectExpr("dst AS pivot", "src AS other")
     else:
-        hubs = graph.hubs.selectExpr("vertex_id AS src", "true AS hub").hint("broadcast")
+        hubs = F.broadcast(graph.hubs.selectExpr("vertex_id AS src", "true AS hub"))
         edges = edges.join(hubs, "src", "left").selectExpr(
             "if(hub, src, dst) AS pivot", "if(hub, dst, src) AS other"
         )
@@ -111,90 +130,94 @@ def _cut(graph: Graph, count: int) -> DataFrame:
         vertices.repartitionById(count, "number")
         .groupBy("number")
         .cogroup(far_ends.union(pivots).repartitionById(count, "block").groupBy("block"))
-        .applyInArrow(_assemble, from_arrow_schema(_ROW))
+        .applyInArrow(_assemble, from_arrow_schema(_STORED))
     )
 
 
 def _assemble(vertices: pa.Table, ends: pa.Table) -> pa.Table:
-    vertices = vertices.sort_by("vertex_id")
+    number, ids, neighbours, has_loop = (c.to_numpy() for c in vertices.sort_by("vertex_id").columns)
     ends = ends.sort_by([(name, "ascending") for name in ("channel", "pivot", "vertex")])
-    ids, channel, pivot = vertices["vertex_id"].to_numpy(), ends["channel"].to_numpy(), ends["pivot"].to_numpy()
+    _, channel, pivot, vertex = (column.to_numpy() for column in ends.columns)
     opens_bundle = np.ones(len(ends), dtype=bool)
     opens_bundle[1:] = (channel[1:] != channel[:-1]) | (pivot[1:] != pivot[:-1])
+    row, bundle, bundles = ids.searchsorted(vertex), opens_bundle.cumsum() - 1, opens_bundle.sum()
     channels, starts = np.unique(channel[opens_bundle], return_index=True)
     block = Block(
-        number=vertices["number"][0].as_py(),
+        number=int(number[0]),
         ids=ids,
-        neighbours=vertices["neighbours"].to_numpy().astype(float),
-        has_loop=vertices["has_loop"].to_numpy(),
-        end_vertex=ids.searchsorted(ends["vertex"].to_numpy()).astype(np.int32),
-        end_bundle=(opens_bundle.cumsum() - 1).astype(np.int32),
+        neighbours=neighbours[:, None].astype(float),
+        has_loop=has_loop[:, None],
+        ends_by_bundle=grouping(row, bundle, bundles),
+        ends_by_vertex=grouping(bundle, row, len(ids)),
         channels=channels,
-        channel_starts=np.append(starts, opens_bundle.sum()),
+        channel_starts=np.append(starts, bundles),
+        state={},
+        kept={},
     )
-    return pa.Table.from_batches([_pack(block)])
-
+    return pa.Table.from_batches([_to_store(block, b"")])
 
-def _own_row(block: Block, channel: int, data: bytes) -> pa.RecordBatch:
-    return pa.record_batch([[block.number], [channel], [data]], schema=_ROW)
 
+def _pack(block: Block, **extra) -> bytes:
+    return pickle.dumps(vars(block) | {"kept": {}} | extra, pickle.HIGHEST_PROTOCOL)
 
-def _pack(block: Block) -> pa.RecordBatch:
-    return _own_row(block, _ITSELF, pickle.dumps(vars(block), pickle.HIGHEST_PROTOCOL))
 
+def _to_store(block: Block, partial: bytes) -> pa.RecordBatch:
+    kept = pickle.dumps(block.kept, pickle.HIGHEST_PROTOCOL)
+    return pa.record_batch([[block.number], [_pack(block)], [kept], [partial]], schema=_STORED)
 
-def _unpack(data: pa.Scalar) -> Block:
-    return Block(**pickle.loads(data.as_buffer()))
 
+def _stored_blocks(batches: Batches) -> Iterator[Block]:
+    for batch in batches:
+        for data, kept in zip(batch["data"], batch["kept"]):
+            yield Block(**pickle.loads(data.as_buffer()) | {"kept": pickle.loads(kept.as_buffer())})
 
-def _blocks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    return (_unpack(data) for batch in batches for data in batch["data"])
 
-
-def _scatter_add(vectors: np.ndarray, source: np.ndarray, target: np.ndarray, size: int) -> np.ndarray:
-    source, target = source.astype(np.intp), target.astype(np.intp)
-    return np.array([np.bincount(target, vector.take(source), size) for vector in vectors], dtype=float)
-
-
-def _send(block: Block, vectors: np.ndarray) -> pa.RecordBatch:
+def _send(block: Block, vectors: np.ndarray) -> Batches:
     """One row per channel. Both sides keep their bundles in the same order, so no ids are sent."""
-    sums = _scatter_add(vectors, block.end_vertex, block.end_bundle, block.channel_starts[-1])
-    offsets = (block.channel_starts * len(vectors) * sums.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(sums.T.tobytes())]
+    row_type = np.dtype((vectors.dtype, vectors.shape[1:]))
+    yield pa.record_batch([[block.number], [_ITSELF], [_pack(block, row_type=row_type)]], schema=_MESSAGE)
+
+    offsets = (block.channel_starts * row_type.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(sum_groups(vectors, block.ends_by_bundle))]
     data = pa.Array.from_buffers(pa.binary(), len(block.channels), buffers)
     peer, side = np.divmod(block.channels, 2)
-    return pa.record_batch([peer, 2 * block.number + 1 - side, data], schema=_ROW)
+    yield pa.record_batch([peer, 2 * block.number + 1 - side, data], schema=_MESSAGE)
+
 
+def _receive(batches: Batches) -> Iterator[tuple[Block, np.ndarray]]:
+    """The block of one partition, unless it has no vertices, and its rows of the product."""
+    batches = list(batches)
+    if not batches:
+        return
+    rows = pa.Table.from_batches(batches).sort_by("channel").combine_chunks()
+    data, own = rows["data"].chunk(0), np.count_nonzero(rows["channel"].to_numpy() < 0)
+    block = Block(**pickle.loads(data[0].as_buffer()))
+    if own > 1:
+        block.kept = pickle.loads(data[1].as_buffer())
+    _, offsets, values = data.buffers()
+    begin, end = np.frombuffer(offsets, np.int32)[[own, len(data)]]
+    yield block, sum_groups(np.frombuffer(values[begin:end], block.row_type), block.ends_by_vertex)
 
-def _receive(rows: pa.Table) -> tuple[Block, np.ndarray]:
-    data = rows["data"]
-    itself, *messages = rows["channel"].to_numpy().argsort()
-    block = _unpack(data[itself])
-    sums = np.frombuffer(b"".join(data.take(pa.array(messages, pa.int64())).to_pylist()))
-    sums = np.ascontiguousarray(sums.reshape(-1, block.state.pop("_width")).T)
-    return block, _scatter_add(sums, block.end_bundle, block.end_vertex, len(block.ids))
 
+def _first(start: Callable) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
+        for block in _stored_blocks(batches):
+            yield from _send(block, start(block))
 
-def _hand_on(block: Block, vectors: np.ndarray) -> list[pa.RecordBatch]:
-    block.state["_width"] = len(vectors)
-    return [_pack(block), _send(block, vectors)]
+    return run
 
 
-def _starter(start: Callable) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks_in(batches):
-            yield from _hand_on(block, start(block))
+def _middle(step: Callable) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
+        for block, product in _receive(batches):
+            yield from _send(block, step(block, product))
 
     return run
 
 
-def _stepper(step: Callable, last: bool) -> Callable:
-    def run(rows: pa.Table) -> pa.Table:
-        block, product = _receive(rows)
-        result = step(block, product)
-        if not last:
-            return pa.Table.from_batches(_hand_on(block, result))
-        partial = _own_row(block, _PARTIAL, np.asarray(result, dtype=float).tobytes())
-        return pa.Table.from_batches([_pack(block), partial])
+def _last(step: Callable) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
+        for block, product in _receive(batches):
+            yield _to_store(block, np.asarray(step(block, product), dtype=float).tobytes())
 
     return run

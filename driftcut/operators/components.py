@@ -82,7 +82,7 @@ def degree_core(graph: Graph, min_degree: int = MIN_DEGREE) -> DataFrame:
     """
 
     def remaining(block: Block) -> np.ndarray:
-        return block.state.setdefault("remaining", np.ones((1, len(block.ids))))
+        return block.state.setdefault("remaining", np.ones_like(block.neighbours))
 
     def peel(block: Block, neighbours: np.ndarray) -> np.ndarray:
         degree = (neighbours + 2 * block.has_loop) * block.state["remaining"]
@@ -91,7 +91,7 @@ def degree_core(graph: Graph, min_degree: int = MIN_DEGREE) -> DataFrame:
 
     def count_removed(block: Block, neighbours: np.ndarray) -> np.ndarray:
         before = block.state["remaining"]
-        return (before - peel(block, neighbours)).sum(axis=1)
+        return (before - peel(block, neighbours)).sum(axis=0)
 
     blocks = BlockGraph(graph, width=1)
     while blocks.advance(remaining, *[peel] * (PEELS_PER_CHECK - 1), count_removed).any():

@@ -34,12 +34,16 @@ def degrees(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
 
 @dataclass(frozen=True)
 class Graph:
-    """Checkpointed ``degrees`` and ``undirected`` edges. Joins on the ``hubs`` are salted."""
+    """Checkpointed ``degrees`` and ``undirected`` edges. Joins on the ``hubs`` are salted.
+
+    ``fewest_neighbours`` is taken over the vertices that have any.
+    """
 
     vertices: DataFrame
     edges: DataFrame
     vertex_count: int
     edge_count: int
+    fewest_neighbours: int
     hubs: DataFrame | None
 
     @classmethod
@@ -51,11 +55,14 @@ class Graph:
     def _store(cls, edges: DataFrame, vertices: DataFrame | None) -> "Graph":
         edges, of_edges = materialize_with(edges, count="count(1)")
         vertices, of_vertices = materialize_with(
-            degrees(edges, vertices), count="count(1)", max_degree="coalesce(max(degree), 0)"
+            degrees(edges, vertices),
+            count="count(1)",
+            max_degree="coalesce(max(degree), 0)",
+            fewest="coalesce(min(if(neighbours > 0, neighbours, NULL)), 1)",
         )
         has_hubs = of_vertices["max_degree"] > HOT_KEY_ROWS.get(edges.sparkSession)
         hubs = hot_keys(vertices, ["vertex_id"], "degree") if has_hubs else None
-        return cls(vertices, edges, of_vertices["count"], of_edges["count"], hubs)
+        return cls(vertices, edges, of_vertices["count"], of_edges["count"], of_vertices["fewest"], hubs)
 
     def join_ends(self, table: DataFrame) -> DataFrame:
         """The edges with both ends in ``table``, which has one row per ``vertex_id``.

@@ -74,15 +74,16 @@ class LoopState:
     size, where a checkpoint would inherit an estimate that every join in the loop multiplies.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, parquet_options: dict[str, str] | None = None):
         self._folder = new_folder(spark, purpose)
+        self._options = parquet_options or {}
         self._version = 0
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows``. DataFrames returned by earlier calls can no longer be read."""
         self._version += 1
         target = self._folder / str(self._version)
-        rows.write.parquet(target.path)
+        rows.write.options(**self._options).parquet(target.path)
         if self._version > 1:
             (self._folder / str(self._version - 1)).remove()
         return rows.sparkSession.read.schema(rows.schema).parquet(target.path)

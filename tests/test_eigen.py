@@ -1,11 +1,11 @@
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
 from driftcut.operators.arrays import sum_partials
 from driftcut.operators.blocks import BlockGraph
-from driftcut.operators.eigen import ConvergenceWarning, lowest_eigenpairs, values_within
+from driftcut.operators.eigen import ConvergenceWarning, lowest_eigenpairs, span_within, values_within
 from tests.helpers import BARBELL, graph_of, records
 from tests.models import DenseGraph
 
@@ -34,6 +34,19 @@ def test_pairs_equal_those_of_a_dense_solver(spark, shape, normalized):
     assert spectrum.residuals == pytest.approx(residuals, abs=1e-4)
 
 
+@pytest.mark.parametrize("tail, links", [(1, 300), (2, 25), (2, 45), (3, 15)])
+def test_eigenvectors_on_weakly_attached_tails_are_not_missed(spark, tail, links):
+    """Ten dense groups give smooth eigenvectors, but those of twelve identical tails lie lower."""
+    rng = np.random.default_rng(tail)
+    pairs = [tuple(pair) for group in range(10) for pair in (100 * group + rng.integers(100, size=(1500, 2))).tolist()]
+    pairs += map(tuple, rng.integers(1000, size=(15 * links, 2)).tolist())
+    for first in range(1000, 1000 + 12 * tail, tail):
+        pairs += pairwise([0, *range(first, first + tail)])
+    pairs += [(2000 + leaf, leaf) for leaf in range(0, 1000, 2) if tail > 1]
+    spectrum = lowest_eigenpairs(graph_of(spark, pairs), 10, goal=span_within(0.01))
+    assert spectrum.values == pytest.approx(DenseGraph(pairs).eigenvalues()[:10], rel=1e-3, abs=1e-6)
+
+
 def test_largest_gap_suggests_the_cluster_count(spark):
     table = records(lowest_eigenpairs(graph_of(spark, BARBELL), 20, goal=values_within(1e-3)).table())
     assert [row["eigenvalue"] for row in table] == pytest.approx([0, 0.354249, 4, 4, 4, 4, 4, 5.645751], abs=1e-6)
@@ -54,10 +67,10 @@ def test_a_hubs_edges_are_spread_over_the_blocks(spark, tight_limits):
 
     def keep(block, product):
         block.state["product"] = product
-        return np.eye(count)[block.number] * len(block.end_vertex)
+        return np.eye(count)[block.number] * sum(table.size for table in block.ends_by_vertex[0])
 
     count = blocks.count
-    loads = blocks.advance(lambda block: block.ids[None] * 1.0, keep)
+    loads = blocks.advance(lambda block: block.ids[:, None] * 1.0, keep)
     assert count >= 8 and loads.max() < 2 * loads.mean()
     dense = DenseGraph(pairs)
     product = dense.column(records(blocks.vectors(lambda block: block.state["product"])), "vector")
