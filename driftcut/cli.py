@@ -20,6 +20,7 @@ from driftcut.streaming.job import StreamJob
 from driftcut.workspace import results_folder
 
 SEPARATOR_NAMES = {"tab": "\t", "space": " ", "comma": ","}
+PRESETS = {"coauthor": datasets.COAUTHOR, "friend": datasets.FRIEND, "protein": datasets.PROTEIN}
 SCORE_TRIGGER_SECONDS = 1
 
 
@@ -109,7 +110,9 @@ def _follow(
 
 def _settings(options: argparse.Namespace) -> datasets.Dataset:
     """The dataset's standard settings, if it has any, under those given as options."""
-    if options.dataset in datasets.DATASETS or options.clusters is None:
+    if options.preset:
+        standard = PRESETS[options.preset]
+    elif options.dataset in datasets.DATASETS or options.clusters is None:
         standard = datasets.settings_for(options.dataset)
     else:
         standard = datasets.Dataset(",", 0, options.clusters, options.clusters)
@@ -145,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     for option in command("partition", _partition), command("eigengaps", _eigengaps):
         option("data_folder", help="folder that holds the edge file")
         option("dataset", help=f"its name; {', '.join(datasets.DATASETS)} have standard settings")
+        option("--preset", choices=PRESETS, help="use standard settings for a file of another name")
         option("--separator", choices=SEPARATOR_NAMES)
         option("--min-degree", type=int, help="prune vertices of lower degree")
         option("--clusters", type=int, help="required for a dataset without standard settings")

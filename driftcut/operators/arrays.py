@@ -36,7 +36,8 @@ def grouping(rows: np.ndarray, groups: np.ndarray, group_count: int) -> tuple:
     by_size, members = sizes.argsort(kind="stable"), rows[groups.argsort(kind="stable")].astype(np.int32)
     starts = (sizes.cumsum() - sizes)[by_size]
     distinct, firsts = np.unique(sizes[by_size], return_index=True)
-    tables = [members[at + np.arange(size)[:, None]] for size, at in zip(distinct, np.split(starts, firsts[1:]))]
+    runs = zip(distinct, np.split(starts, firsts[1:]))
+    tables = [members[run + np.arange(size)[:, None]] for size, run in runs]
     return tables, by_size.argsort().astype(np.int32)
 
 
@@ -44,8 +45,9 @@ def sum_groups(matrix: np.ndarray, prepared: tuple) -> np.ndarray:
     """One row per group: the sum of its rows of ``matrix``."""
     tables, places = prepared
     matrix = np.ascontiguousarray(matrix)
-    sums = [matrix.take(table, axis=0).sum(axis=0) for table in tables]
-    return np.concatenate([matrix[:0], *sums]).take(places, axis=0)
+    # Long sums would lose too many digits in single precision.
+    sums = [matrix.take(t, axis=0).sum(axis=0, dtype=float if len(t) > 64 else None) for t in tables]
+    return np.concatenate([matrix[:0], *sums], dtype=matrix.dtype).take(places, axis=0)
 
 
 def sum_partials(partials: DataFrame, parts: int) -> np.ndarray:

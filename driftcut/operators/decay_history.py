@@ -130,6 +130,8 @@ def packed_history(
         hot_keys(snapshots, [*keys, "period"], "cell_count"),
     )
     carried = _carry_forward(updates, snapshots, rate, threshold, keys)
+    # Lists do not shrink when built on the map side, so the rows are shuffled and sorted as they are.
+    carried = carried.repartition(*keys, "serial").sortWithinPartitions(*keys, "serial", "item")
     lists = carried.groupBy(*keys, "serial").agg(
         F.expr("sort_array(collect_list(struct(item, score, newest))) AS entries")
     )

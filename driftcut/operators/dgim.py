@@ -222,4 +222,6 @@ def _per_stretch(compute: Callable, result_type: str, horizon: int, *arguments:
         rows = zip(*map(values, columns))
         return pa.array([compute(Stretch(*row[:4], horizon), *row[4:]) for row in rows], arrow_type)
 
-    return F.arrow_udf(apply, spark_type)("start", "stop", "ones", "stored_sizes", *map(F.expr, arguments))
+    columns = ["start", "stop", "ones", "stored_sizes", *map(F.expr, arguments)]
+    # The function is deterministic; saying otherwise keeps Spark from copying it into filters.
+    return F.arrow_udf(apply, spark_type).asNondeterministic()(*columns)

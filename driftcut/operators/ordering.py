@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from driftcut.operators.skew import split_hot
 from driftcut.settings import STRETCH_ROWS
-from driftcut.workspace import materialize
+from driftcut.workspace import materialize_with
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 ROW_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"
@@ -34,23 +34,25 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], keys: Sequence[str] =
 
 def number_and_count(rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, int]:
     """Number a whole table as one stream, and return its row count as well."""
-    pieces = _sorted_pieces(rows, order_by)
-    sizes = dict(pieces.groupBy("_piece").count().collect())
-    offsets = [0, *accumulate(sizes.get(piece, 0) for piece in range(max(sizes, default=0) + 1))]
+    pieces, extent = _sorted_pieces(rows, order_by)
+    sizes = dict(pieces.groupBy("_piece").count().collect()) if extent["last"] else {0: extent["size"]}
+    offsets = [0, *accumulate(sizes.get(piece, 0) for piece in range(max(sizes) + 1))]
     position = f"array({', '.join(f'{offset}L' for offset in offsets)})[_piece] + _row + 1"
     numbered = pieces.selectExpr("*", f"{position} AS position").drop("_piece", "_row")
     return numbered.selectExpr("*", f"{offsets[-1]}L - position AS age"), offsets[-1]
 
 
-def _sorted_pieces(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def _sorted_pieces(rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, dict]:
     """Sort by range, and count the rows within each partition.
 
     Range boundaries come from a sample, so the result is checkpointed before anything relies on it.
     """
-    return materialize(
+    return materialize_with(
         rows.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
-        .selectExpr("*", "spark_partition_id() AS _piece", f"{ROW_IN_PARTITION} AS _row")
+        .selectExpr("*", "spark_partition_id() AS _piece", f"{ROW_IN_PARTITION} AS _row"),
+        last="max(_piece)",
+        size="count(1)",
     )
 
 
@@ -65,7 +67,7 @@ def _number_short_streams(rows: DataFrame, order_by: Sequence[str], keys: Sequen
 
 def _number_long_streams(rows: DataFrame, order_by: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Number the rows of hot keys. The broadcast has a row per partition plus one per hot key."""
-    pieces = _sorted_pieces(rows, [*keys, *order_by])
+    pieces, _ = _sorted_pieces(rows, [*keys, *order_by])
     stream = f"PARTITION BY {', '.join(keys)} ORDER BY _piece"
     offsets = (
         pieces.groupBy(*keys, "_piece")

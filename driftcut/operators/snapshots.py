@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from driftcut.defaults import HORIZON, PLACES, WINDOW
 from driftcut.functions.buckets import buckets_within, estimate_by_size, stored_buckets, violations
+from driftcut.functions.evaluation import once
 from driftcut.functions.scores import best_entries, ranked_entries, usable_entries
 from driftcut.operators.ordering import with_previous
 from driftcut.operators.skew import hot_keys, lookup
@@ -37,7 +38,7 @@ def audit_buckets(history: DataFrame, horizon: int = HORIZON) -> DataFrame:
     flags = {"has_nulls": F.expr("size(buckets) < size(computed_buckets)")}
     flags |= violations("buckets", horizon)
     return (
-        history.withColumn("buckets", stored_buckets("computed_buckets"))
+        history.withColumn("buckets", once(stored_buckets("computed_buckets")))
         .withColumns(flags)
         .withColumn("sound", F.expr(f"NOT ({' OR '.join(flags)})"))
         .drop("computed_buckets")
@@ -47,7 +48,7 @@ def audit_buckets(history: DataFrame, horizon: int = HORIZON) -> DataFrame:
 def top_entries(history: DataFrame, key: str, places: int = PLACES) -> DataFrame:
     """For each row of a score history, ``top``: its best entries, best first."""
     ranked = history.withColumn("ranked", ranked_entries("computed_counts"))
-    return ranked.select(key, "processing_ts", best_entries("ranked", places).alias("top"))
+    return ranked.select(key, "processing_ts", once(best_entries("ranked", places)).alias("top"))
 
 
 def top_item_lists(history: DataFrame, key: str, places: int = PLACES) -> DataFrame:

@@ -40,8 +40,7 @@ def exact_sliding_ones(spark: SparkSession, data_dir: str) -> DataFrame:
 def dgim_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The DGIM buckets that each sensor is left with after its last reading."""
     summaries = dgim.summarize(_readings(spark, data_dir, SENSOR), HORIZON, SENSOR)
-    # An outer inline keeps Spark from computing the buckets once more just to skip empty lists.
-    buckets = summaries.select("sensor_id", F.inline_outer("buckets")).where("age IS NOT NULL")
+    buckets = summaries.select("sensor_id", F.inline("buckets"))
     return buckets.select("sensor_id", "age", "bucket_size")
 
 

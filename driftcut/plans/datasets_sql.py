@@ -5,7 +5,8 @@ from driftcut.plans.common_sql import BLANKS
 PARSED_EDGE_LINES = f"""
     split AS (
         SELECT file_name, trim(raw_line, {BLANKS}) AS text,
-               CASE file_name WHEN 'coauthor.txt.gz' THEN chr(9) WHEN 'friend.txt.gz' THEN ' ' ELSE ',' END AS sep
+               CASE file_name WHEN 'coauthor.txt.gz' THEN chr(9) WHEN 'friend.txt.gz' THEN ' '
+                              ELSE ',' END AS sep
         FROM edge_lines),
     parsed AS (
         SELECT file_name, text = '' OR text LIKE '#%' AS skipped,

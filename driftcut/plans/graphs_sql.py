@@ -13,7 +13,8 @@ def graph_tables(name: str) -> str:
     kept AS (SELECT vertex_id FROM degrees WHERE degree >= 7),
     arcs AS (FROM ends WHERE vertex_id != other AND vertex_id IN (FROM kept) AND other IN (FROM kept)),
     pruned AS (
-        SELECT vertex_id, count(other) AS neighbours FROM kept LEFT JOIN arcs USING (vertex_id) GROUP BY ALL)"""
+        SELECT vertex_id, count(other) AS neighbours
+        FROM kept LEFT JOIN arcs USING (vertex_id) GROUP BY ALL)"""
 
 
 GRAPH_BUILD = f"WITH {graph_tables('coauthor')} SELECT *, 1::double AS weight FROM edges"
@@ -79,7 +80,8 @@ DEGREE_CORE = f"""
         SELECT 0, vertex_id, other FROM ends
         UNION ALL
         SELECT pass + 1, vertex_id, other
-        FROM (SELECT *, least(count(*) OVER (PARTITION BY vertex_id), count(*) OVER (PARTITION BY other)) AS weaker
+        FROM (SELECT *, least(count(*) OVER (PARTITION BY vertex_id),
+                              count(*) OVER (PARTITION BY other)) AS weaker
               FROM passes)
         QUALIFY weaker >= 7 AND min(weaker) OVER () < 7),
     final AS (

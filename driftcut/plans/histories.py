@@ -32,8 +32,7 @@ def latest_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = snapshots.latest(load(spark, data_dir, "count_snapshots"), "feed_id")
     return (
         snapshots.top_entries(newest, "feed_id")
-        .selectExpr("feed_id", "processing_ts", "posexplode_outer(top) AS (index, entry)")
-        .where("index IS NOT NULL")
+        .selectExpr("feed_id", "processing_ts", "posexplode(top) AS (index, entry)")
         .selectExpr("feed_id", "index + 1 AS place", "processing_ts", "entry.item", "entry.score")
     )
 

@@ -51,8 +51,9 @@ _PLACES = """
         FROM (SELECT feed_id, processing_ts, unnest(computed_counts) AS e FROM count_snapshots)
         WHERE e.item IS NOT NULL AND isfinite(e.score) GROUP BY ALL),
     places AS (
-        SELECT *, (row_number() OVER (PARTITION BY feed_id, processing_ts ORDER BY score DESC, item))::int AS place
-        FROM scores QUALIFY place <= 5)"""
+        SELECT *, (row_number() OVER best_first)::int AS place FROM scores
+        WINDOW best_first AS (PARTITION BY feed_id, processing_ts ORDER BY score DESC, item)
+        QUALIFY place <= 5)"""
 
 LATEST_TOP_ITEMS = f"""
     WITH {_PLACES}

@@ -38,7 +38,9 @@ def compare_rankings(lines: DataFrame, seconds: int = SAMPLE_SECONDS) -> DataFra
     )
 
 
-def top_items_accuracy_report(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+def top_items_accuracy_report(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None
+) -> DataFrame:
     """How well the decayed top five follows the exact one; publishes ``rankings_over_time``."""
     results = results_folder(spark, results_dir, "top_items_accuracy_report")
     report = compare_rankings(load(spark, data_dir, "event_log_lines"))

@@ -72,7 +72,9 @@ def stream_frequent_items(spark: SparkSession, data_dir: str, results_dir: str |
     return job.current().where(f"score >= {THRESHOLD}")
 
 
-def stream_tracked_item_churn(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+def stream_tracked_item_churn(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None
+) -> DataFrame:
     """How many items each batch adds to the decaying window, forgets and leaves tracked."""
     results = results_folder(spark, results_dir, "stream_tracked_item_churn")
     job = DecayedScores(results, "event_id", rate=1e-4, monitor=True)

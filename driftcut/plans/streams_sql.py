@@ -13,7 +13,8 @@ def _watermarked(source: str) -> str:
                    - INTERVAL 1 HOUR AS watermark_ts,
                row_number() OVER (ORDER BY batch_no) AS step
         FROM source GROUP BY batch_no),
-    marked AS (SELECT *, coalesce(ts < watermark_ts, false) AS late FROM source JOIN batches USING (batch_no))"""
+    marked AS (
+        SELECT *, coalesce(ts < watermark_ts, false) AS late FROM source JOIN batches USING (batch_no))"""
 
 
 def _decaying(source: str, rate: float, keep_late: bool) -> str:

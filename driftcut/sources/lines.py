@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftcut.functions.evaluation import once
 from driftcut.functions.times import parse_time
 
 SOCKET = "socket://"
@@ -26,12 +27,9 @@ def parse_items(lines: DataFrame) -> DataFrame:
 
     Works on tables and on streams. A line without a valid time gets a null ``ts``.
     """
-    return lines.withColumns(
-        {
-            "item": F.expr("substring_index(raw_line, ',', 1)"),
-            "ts": parse_time(F.expr("substr(raw_line, nullif(instr(raw_line, ','), 0) + 1)")),
-        }
-    ).drop("raw_line")
+    item = F.expr("substring_index(raw_line, ',', 1) AS item")
+    rest = F.expr("substr(raw_line, nullif(instr(raw_line, ','), 0) + 1)")
+    return lines.select("*", item, once(parse_time(rest)).alias("ts")).drop("raw_line")
 
 
 def is_one(item: str = "item") -> Column:

@@ -1,5 +1,6 @@
 """Durable Parquet tables that are safe to write twice. Nothing is changed in place."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -32,33 +33,46 @@ def read_table(folder: Folder) -> DataFrame:
 
 
 class BatchLog:
-    """An append-only table, partitioned by ``batch_id``, that takes each batch exactly once."""
+    """An append-only table, partitioned by ``batch_id``, that takes each batch exactly once.
+
+    Batches are numbered from 0 without gaps.
+    """
 
     def __init__(self, folder: Folder, schema: str):
         self.folder = folder
-        self.schema = schema
+        self._schema = f"{schema}, batch_id bigint"
+
+    def append(self, rows: DataFrame, batch_id: int) -> bool:
+        """Store the batch unless it is there already; tell whether it was new."""
+        return self.folder.publish(f"{BATCH}{batch_id}", rows)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        self.folder.publish(f"{BATCH}{batch_id}", rows)
+    def has(self, batch_id: int) -> bool:
+        return (self.folder / f"{BATCH}{batch_id}").exists()
 
-    def batch_ids(self) -> list[int]:
-        return self.folder.numbers(BATCH)
+    def size(self) -> int:
+        """The number of batches. A live job has too many to list them at every trigger."""
+        bound = 1
+        while self.has(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2, key=lambda batch_id: not self.has(batch_id))
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The given batches (all by default), with their ``batch_id``."""
-        spark, schema = self.folder.spark, f"{self.schema}, batch_id bigint"
-        batch_ids = self.batch_ids() if batch_ids is None else batch_ids
-        if not batch_ids:
-            return spark.createDataFrame([], schema).limit(0)
-        paths = [(self.folder / f"{BATCH}{batch_id}").path for batch_id in batch_ids]
-        return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+        spark = self.folder.spark
+        if batch_ids is None:
+            paths = [self.folder.path] if self.has(0) else []
+        else:
+            paths = [(self.folder / f"{BATCH}{batch_id}").path for batch_id in batch_ids]
+        if not paths:
+            return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{self._schema}>>)) LIMIT 0")
+        return spark.read.schema(self._schema).option("basePath", self.folder.path).parquet(*paths)
 
     def previous(self, batch_id: int) -> DataFrame:
-        """The batch just before ``batch_id``; empty for the first."""
+        """The rows of the batch just before ``batch_id``; none for the first."""
         return self.read([batch_id - 1] if batch_id else []).drop("batch_id")
 
     def latest(self) -> DataFrame:
-        return self.read(self.batch_ids()[-1:])
+        return self.previous(self.size())
 
 
 class KeyedTable:
@@ -66,7 +80,8 @@ class KeyedTable:
 
     A batch writes only its changed rows, to ``changes``. Every ``compact_every`` batches the whole
     table goes to ``compacted``, which bounds the number of batches that a reader has to merge.
-    A row for which the SQL condition ``deleted_if`` holds deletes its key.
+    A row for which the SQL condition ``deleted_if`` holds deletes its key. Without keys the table
+    has one row, which every batch must replace.
     """
 
     def __init__(
@@ -86,19 +101,21 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch of rows with distinct keys, unless that batch was applied before."""
         self.changes.append(rows, batch_id)
-        if (batch_id + 1) % self._compact_every == 0:
-            self._compacted.append(self.read(before=batch_id + 1), batch_id)
+        compactions, pending = divmod(batch_id + 1, self._compact_every)
+        if self._keys and not pending:
+            self._compacted.append(self.read(before=batch_id + 1), compactions - 1)
 
-    def read(self, before: float = float("inf")) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that the batch ``before`` found."""
-        compacted = [batch_id for batch_id in self._compacted.batch_ids() if batch_id < before]
-        base = max(compacted, default=-1)
-        recent = [batch_id for batch_id in self.changes.batch_ids() if base < batch_id < before]
+        before = self.changes.size() if before is None else before
+        if not self._keys:
+            return self.changes.previous(before)
+        compactions = min(before // self._compact_every, self._compacted.size())
+        recent = range(compactions * self._compact_every, before)
         rows = self.changes.read(recent)
-        if compacted:
-            rows = rows.unionByName(self._compacted.read([base]))
-        if len(recent) + bool(compacted) > 1:
-            values = [name for name in rows.columns if name not in self._keys]
-            newest = F.max_by(F.struct(*values), "batch_id").alias("newest")
-            rows = rows.groupBy(*self._keys).agg(newest).select(*self._keys, "newest.*")
+        if compactions:
+            rows = rows.unionByName(self._compacted.previous(compactions).withColumn("batch_id", F.lit(-1)))
+        if len(recent) + bool(compactions) > 1:
+            values = rows.drop(*self._keys, "batch_id").columns
+            rows = rows.groupBy(*self._keys).agg(*(F.expr(f"max_by({v}, batch_id) AS {v}") for v in values))
         return rows.where(f"NOT ({self._deleted_if})").drop("batch_id")

@@ -19,8 +19,8 @@ class DegreeTracker(StreamJob):
         self.degrees = KeyedTable(folder / "degrees", "vertex_id bigint, degree bigint", ["vertex_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.edges.read(range(batch_id))
-        self.edges.append(undirected(batch).join(known, ["src", "dst"], "left_anti"), batch_id)
+        unseen = undirected(batch).join(self.edges.read(), ["src", "dst"], "left_anti")
+        self.edges.append(unseen, batch_id)
         gains = degrees(self.edges.read([batch_id])).selectExpr("vertex_id", "degree AS gain")
         changed = gains.join(self.degrees.read(before=batch_id), "vertex_id", "left").selectExpr(
             "vertex_id", "coalesce(degree, 0) + gain AS degree"

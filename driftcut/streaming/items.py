@@ -130,7 +130,7 @@ class ItemCounter(StreamJob):
         return items.agg(F.expr("count(1) AS occurrences"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.counts.changes.batch_ids():
+        if self.counts.changes.has(batch_id):
             # The state store only takes in a batch that is read, even if the table already has it.
             batch.write.format("noop").mode("append").save()
         self.counts.upsert(batch, batch_id)

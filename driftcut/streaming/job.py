@@ -15,6 +15,7 @@ from driftcut.defaults import LATENESS_SECONDS
 from driftcut.functions.times import MICROS_PER_SECOND
 from driftcut.sources.folders import Folder
 from driftcut.sources.tables import BatchLog
+from driftcut.workspace import observed
 
 
 def trigger_every(seconds: float | None) -> dict:
@@ -65,6 +66,7 @@ class Watermark:
             "watermark_ts timestamp, newest_ts timestamp, "
             "accepted_rows bigint, late_rows bigint, untimed_rows bigint",
         )
+        self._newest_before: dict[int, int | None] = {0: None}
 
     def classify(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Add each row's ``status``."""
@@ -78,7 +80,9 @@ class Watermark:
             f"greatest(max(ts), timestamp_micros(bigint({newest}))) AS newest_ts",
             *(f"count_if(status = '{kind}') AS {kind}_rows" for kind in ("accepted", "late", "untimed")),
         )
-        self.log.append(counts, batch_id)
+        counts, logged = observed(counts, newest="max(unix_micros(newest_ts))")
+        if self.log.append(counts, batch_id):
+            self._newest_before = {batch_id + 1: logged.get["newest"]}
         return classified
 
     def accept(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -88,8 +92,11 @@ class Watermark:
         return self.classify(batch, batch_id).where("status = 'accepted'").drop("status")
 
     def _newest_micros(self, batch_id: int) -> int | str:
-        previous = self.log.previous(batch_id).selectExpr("unix_micros(newest_ts)").collect()
-        return next((micros for (micros,) in previous if micros is not None), "NULL")
+        if batch_id not in self._newest_before:
+            previous = self.log.previous(batch_id).selectExpr("unix_micros(newest_ts)")
+            self._newest_before = {batch_id: previous.first()[0]}
+        newest = self._newest_before[batch_id]
+        return "NULL" if newest is None else newest
 
 
 def in_arrival_order(rows: DataFrame, tie_breaker: str | None) -> tuple[DataFrame, list[str]]:

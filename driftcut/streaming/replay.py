@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from driftcut.streaming.job import StreamJob
 
@@ -16,7 +17,7 @@ def replay(
     """Feed ``recorded`` through ``parse`` to the job, one micro-batch per ``batch_no``, ascending.
 
     The recording is split once, without a shuffle. Each batch then moves, with however many files
-    it has, into the folder that the job reads, and the job runs until it has caught up. A replay
+    it has, into the folder that the job reads, once the job has finished the one before. A replay
     that was interrupted continues where it stopped.
 
     Returns the expression that turns the ``batch_id`` of the job's tables into ``batch_no``.
@@ -27,10 +28,19 @@ def replay(
     reader = recorded.sparkSession.readStream.schema(recorded.drop("batch_no").schema)
     stream = parse(reader.option("recursiveFileLookup", True).parquet(inbox.path))
 
-    if inbox.numbers(_DELIVERED):
-        job.start(stream).awaitTermination()
-    for batch_no in waiting.numbers(_WAITING):
-        (waiting / f"{_WAITING}{batch_no}").move_to(inbox / f"{_DELIVERED}{batch_no}")
-        job.start(stream).awaitTermination()
+    query = job.start(stream, trigger_seconds=0)
+    try:
+        _catch_up(query)
+        for batch_no in waiting.numbers(_WAITING):
+            (waiting / f"{_WAITING}{batch_no}").move_to(inbox / f"{_DELIVERED}{batch_no}")
+            _catch_up(query)
+    finally:
+        query.stop()
     numbers = ", ".join(map(str, inbox.numbers(_DELIVERED)))
     return F.expr(f"CAST(array({numbers}) AS array<int>)[int(batch_id)] AS batch_no")
+
+
+def _catch_up(query: StreamingQuery) -> None:
+    # The first wait can be ended by a look at the folder that began before the delivery.
+    query.processAllAvailable()
+    query.processAllAvailable()

@@ -34,17 +34,51 @@ COLUMNS = {
 }
 
 # The last two sort differently by code point than by UTF-16 unit.
-ITEMS = ["A"] * 8 + ["B"] * 3 + ["C", "D", "E", "F", "a", "", " A", "A ", "é", "x" * 300, "Ａ", "\U0001f600"]
+ITEMS = [*"AAAAAAAABBBCDEFa", "", " A", "A ", "é", "x" * 300, "Ａ", "\U0001f600"]
 BATCHES = [-3, 0, 2, 10]
 BAD_TIMES = [
-    "", "x", "2025", "2025-03-01", "12:00:00", "2025-02-30 10:00:00", "2025-03-01 24:00:00",
-    "2025-03-01 12:00:60", "2025-03-01 12:00:00.", "2025-03-01 12:00:00.1234567", "2025-3-1 12:00:00",
-    "2025-03-01 12:00:00+18:01", "2025-03-01 12:00:00 UTC", "2025-03-01t12:00:00", "2025-03-01 12:00:00\u2028",
-    "２０２５-03-01 12:00:00", "?" * 5000,
+    "",
+    "x",
+    "2025",
+    "2025-03-01",
+    "12:00:00",
+    "2025-02-30 10:00:00",
+    "2025-03-01 24:00:00",
+    "2025-03-01 12:00:60",
+    "2025-03-01 12:00:00.",
+    "2025-03-01 12:00:00.1234567",
+    "2025-3-1 12:00:00",
+    "2025-03-01 12:00:00+18:01",
+    "2025-03-01 12:00:00 UTC",
+    "2025-03-01t12:00:00",
+    "2025-03-01 12:00:00\u2028",
+    "２０２５-03-01 12:00:00",
+    "?" * 5000,
 ]
 BAD_EDGE_LINES = [
-    "", "  ", "# 1|2", " #", "7", "7|", "|7", "1|2|3", "1||2", "+1|2", "1.0|2", "1;2", "a|b", "-|1", "１|2",
-    "9223372036854775808|1", "1|2\u2028", "1|2\n3|4", "1\r|2", "9" * 4000,
+    "",
+    "  ",
+    "# 1|2",
+    " #",
+    "7",
+    "7|",
+    "|7",
+    "1|2|3",
+    "1||2",
+    "+1|2",
+    "1.0|2",
+    "1.5",
+    "1-2",
+    "1e3",
+    "1;2",
+    "a|b",
+    "-|1",
+    "１|2",
+    "9223372036854775808|1",
+    "1|2\u2028",
+    "1|2\n3|4",
+    "1\r|2",
+    "9" * 4000,
 ]
 ODD_EDGE_LINES = [" 900|901\r", "\t0900|-0\n", "-9223372036854775808|9223372036854775807"]
 
@@ -74,8 +108,7 @@ def rows(seed: int = 7) -> dict[str, list[tuple]]:
         ],
         "bucket_snapshots": _history(rng, _bucket_list),
         "count_snapshots": _history(rng, _score_list),
-        "events": [(5, at(0), "copy")] * 150
-        + [(rng.randrange(40), rng.choice([None, *map(at, range(-4, 5))]), rng.choice([*ITEMS, None])) for _ in range(300)],
+        "events": [(5, at(0), "copy")] * 150 + [_plain_event(rng) for _ in range(300)],
         "embeddings": list(enumerate(_embeddings(rng), -5)),
     }
 
@@ -107,7 +140,12 @@ def _time_text(rng: random.Random, ts: datetime | None) -> str:
         return rng.choice(BAD_TIMES)
     plain = ts.replace(tzinfo=None)
     shifted = plain + (at(5.5 * 3600) - at(0))
-    return rng.choice([f"{plain}", f"{plain.isoformat()}Z", f" {plain}\r", f"{shifted}+05:30", f"{plain}-00:00"])
+    forms = [f"{plain}", f"{plain.isoformat()}Z", f" {plain}\r", f"{shifted}+05:30", f"{plain}-00:00"]
+    return rng.choice(forms)
+
+
+def _plain_event(rng: random.Random) -> tuple:
+    return rng.randrange(40), rng.choice([None, *map(at, range(-4, 5))]), rng.choice([*ITEMS, None])
 
 
 def _lines(rng: random.Random, stream: list[tuple]) -> list[tuple]:
@@ -178,17 +216,19 @@ def _history(rng: random.Random, entries) -> list[tuple]:
 def _bucket_list(rng: random.Random) -> list:
     sizes = [1 << level for level in range(rng.choice([0, 1, 4, 9, 31])) for _ in range(rng.randint(1, 2))]
     buckets = list(zip(sizes, sorted(rng.sample(range(1, 1001), len(sizes)))))
-    flaws = [None, (None, 5), (1, None), (3, 900), (0, 7), (-3, 899), (1, 0), (2, 1001), (2**31 - 1, 900), *buckets]
+    flaws = [None, (None, 5), (1, None), (3, 900), (0, 7), (-3, 899), (1, 0), (2, 1001), (2**31 - 1, 900)]
+    flaws += buckets
     buckets += rng.sample(flaws, rng.choice([0, 0, 0, 1, 2]))
     return rng.sample(buckets, len(buckets))
 
 
 def _score_list(rng: random.Random) -> list:
     scores = [0.5, 0.5000001, 0.4, 2.0, 2.0, 0.0, -0.0, -1.0, None, float("nan"), float("inf"), float("-inf")]
-    return [
-        rng.choices([(rng.choice([*ITEMS, None]), rng.choice([*scores, rng.uniform(0, 9)])), None], [19, 1])[0]
+    entries = (
+        (rng.choice([*ITEMS, None]), rng.choice([*scores, rng.uniform(0, 9)]))
         for _ in range(rng.choice([0, 1, 6, 40]))
-    ]
+    )
+    return [rng.choices([entry, None], [19, 1])[0] for entry in entries]
 
 
 def _embeddings(rng: random.Random) -> list:

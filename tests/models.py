@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import combinations, groupby
+from itertools import combinations
 
 import numpy as np
 
@@ -44,7 +44,8 @@ def packed(buckets: list[tuple[int, int]]) -> list[dict]:
 def timely_batches(rows: list[dict], row_id: str) -> dict[int, list[dict]]:
     """The rows of each batch that pass a one-hour watermark, in order."""
     batches, times = {}, []
-    for batch_no, batch in groupby(sorted(rows, key=lambda row: row["batch_no"]), lambda row: row["batch_no"]):
+    for batch_no in sorted({row["batch_no"] for row in rows}):
+        batch = [row for row in rows if row["batch_no"] == batch_no]
         timed = sorted((row for row in batch if row["ts"]), key=lambda row: (row["ts"], row[row_id]))
         watermark = max(times) - timedelta(hours=1) if times else None
         batches[batch_no] = [row for row in timed if watermark is None or row["ts"] >= watermark]

@@ -35,8 +35,9 @@ def write_lines(path, items: str, second: int = 0) -> None:
 
 def test_partition_and_eigengaps(run, inputs, folder):
     (inputs / "own.txt.gz").write_bytes(gzip.compress("".join(f"{a}\t{b}\n" for a, b in BARBELL).encode()))
-    options = [inputs, "own.txt.gz", "--separator", "tab", "--clusters", 2]
-    assert [row[1:] for row in run("partition", *options)[1:]] == [["0", "4"], ["4", "4"]] * 3
+    options = [inputs, "own.txt.gz", "--preset", "coauthor", "--min-degree", 0, "--clusters", 2]
+    sizes = run("partition", inputs, "own.txt.gz", "--separator", "tab", "--clusters", 2)
+    assert [row[1:] for row in sizes[1:]] == [["0", "4"], ["4", "4"]] * 3
     assert read_table(folder / "labels").count() == 24
     assert [row[0] for row in run("eigengaps", *options, "--components", 5) if row[-1] == "true"] == ["2"]
 

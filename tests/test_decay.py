@@ -18,8 +18,12 @@ def letters(spark, text: str):
 def drifting_events() -> list[tuple]:
     """Items that come and go, with a burst that fills one interval with hundreds of rows."""
     rng = random.Random(5)
+
+    def item(row: int) -> str | None:
+        return rng.choice([None, "A", *(f"i{row // 60 + n}" for n in range(9))])
+
     return [
-        (row, rng.choice([1, 1, 1, 2]), rng.choice([None, "A", *(f"i{row // 60 + n}" for n in range(9))]), at(second))
+        (row, rng.choice([1, 1, 1, 2]), item(row), at(second))
         for row, second in enumerate([*range(700), *[700] * 600, *range(900, 4000, 4)])
     ]
 
@@ -31,14 +35,15 @@ def scores_over_time(events: list[tuple], rate: float, threshold: float) -> dict
         for known in scores:
             scores[known] *= 1 - rate
         scores[item] += 1
-        entries = [{"item": name, "score": score} for name, score in scores.items() if name and score >= threshold]
+        tracked = sorted(name for name in scores if name and scores[name] >= threshold)
+        entries = [{"item": name, "score": scores[name]} for name in tracked]
         snapshots[at((ts - at(0)).total_seconds() // 10 * 10 + 10)] = seen, entries
     return snapshots
 
 
 def test_worked_example(spark):
     numbered = number_rows(letters(spark, "ABACA"), ["ts"])
-    assert tuples(decay.decayed_counts(numbered, 0.5, threshold=0)) == [("A", 1.3125), ("B", 0.125), ("C", 0.5)]
+    assert dict(tuples(decay.decayed_counts(numbered, 0.5, 0))) == {"A": 1.3125, "B": 0.125, "C": 0.5}
     assert tuples(decay.decayed_counts(numbered, 0.5)) == [("A", 1.3125), ("C", 0.5)]
 
 
@@ -57,7 +62,7 @@ def test_a_batch_forgets_before_it_adds(spark):
 def test_top_history_far_beyond_the_range_of_doubles(spark, drifting_events, rate):
     numbered = number_rows(spark.createDataFrame(drifting_events, EVENTS), ["ts", "id"])
     expected = [
-        {"snapshot_ts": end, "rows_seen": seen, "leaders": sorted(entries, key=lambda e: (-e["score"], e["item"]))[:5]}
+        {"snapshot_ts": end, "rows_seen": seen, "leaders": sorted(entries, key=lambda e: -e["score"])[:5]}
         for end, (seen, entries) in scores_over_time(drifting_events, rate, 0.003).items()
     ]
     assert_same_rows(decay_history.top_history(numbered, 10, rate, 0.003), expected)
@@ -66,10 +71,11 @@ def test_top_history_far_beyond_the_range_of_doubles(spark, drifting_events, rat
 @pytest.mark.parametrize("rate, threshold", [(0.01, 0.5), (0.01, 3.0), (0.3, 0.003), (0.9, 0.5)])
 def test_packed_history_drops_items_as_they_fade(spark, drifting_events, rate, threshold):
     numbered = number_rows(spark.createDataFrame(drifting_events, EVENTS), ["ts", "id"], ["feed"])
+    feeds = {feed: [event for event in drifting_events if event[1] == feed] for feed in (1, 2)}
     expected = [
-        {"feed": feed, "snapshot_ts": end, "rows_seen": seen, "computed_counts": sorted(entries, key=lambda e: e["item"])}
-        for feed in (1, 2)
-        for end, (seen, entries) in scores_over_time([e for e in drifting_events if e[1] == feed], rate, threshold).items()
+        {"feed": feed, "snapshot_ts": end, "rows_seen": seen, "computed_counts": entries}
+        for feed, events in feeds.items()
+        for end, (seen, entries) in scores_over_time(events, rate, threshold).items()
     ]
     assert_same_rows(decay_history.packed_history(numbered, 10, ["feed"], rate, threshold), expected)
 

@@ -131,22 +131,25 @@ def test_accuracy_report(spark, data_dir):
 
 
 def test_resume_from_sound_snapshots_only(spark, data_dir, folder):
-    broken = {(row["sensor_id"], row["processing_ts"]) for row in run_sql(data_dir, histories_sql.BUCKET_SNAPSHOT_AUDIT)}
+    audit = run_sql(data_dir, histories_sql.BUCKET_SNAPSHOT_AUDIT)
+    broken = {(row["sensor_id"], row["processing_ts"]) for row in audit}
     stored = {}
     for row in run_sql(data_dir, "FROM bucket_snapshots ORDER BY processing_ts"):
         sound = (row["sensor_id"], row["processing_ts"]) not in broken
         stored[row["sensor_id"]] = row["computed_buckets"] if sound else None
     sensors, expected = bits_by_sensor(run_sql(data_dir, READINGS)), []
     for sensor in sorted({*stored, *sensors}):
-        start = sorted(((b["bucket_size"], b["end_timestamp"] - 1) for b in stored.get(sensor) or []), reverse=True)
+        entries = sorted(stored.get(sensor) or [], key=lambda entry: -entry["end_timestamp"])
+        start = [(entry["bucket_size"], entry["end_timestamp"] - 1) for entry in entries]
         final = dgim_states(sensors[sensor], 1000, start)[-1]
         expected.append((sensor, stored.get(sensor) is not None, len(sensors[sensor]), packed(final)))
     assert tuples(bits.dgim_resume(spark, data_dir, folder.path)) == expected
 
 
 def test_item_counts_keep_the_error_bound(spark, data_dir, folder):
-    stream = [row["item"] for row in run_sql(data_dir, "FROM item_events WHERE ts IS NOT NULL ORDER BY ts, event_id")]
-    exact = Counter((k, item) for k in (1000, 100_000, 10_000_000) for item in stream[-k:] if item is not None)
+    rows = run_sql(data_dir, "FROM item_events WHERE ts IS NOT NULL ORDER BY ts, event_id")
+    windows = (1000, 100_000, 10_000_000)
+    exact = Counter((k, row["item"]) for k in windows for row in rows[-k:] if row["item"] is not None)
     estimates = tuples(items.dgim_item_counts(spark, data_dir, folder.path))
     assert [row[:2] for row in estimates] == sorted(exact)
     assert all(abs(estimate - exact[k, item]) <= exact[k, item] / 2 for k, item, estimate in estimates)

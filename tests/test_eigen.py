@@ -13,7 +13,7 @@ SHAPES = {
     "single loop": [(9, 9)],
     "only loops": [(vertex, vertex) for vertex in range(30)],
     "barbell and loop": [*BARBELL, (9, 9)],
-    "more triangles than pairs": [(3 * t + a, 3 * t + b) for t in range(15) for a, b in combinations(range(3), 2)],
+    "many triangles": [(3 * t + a, 3 * t + b) for t in range(15) for a, b in combinations(range(3), 2)],
     "star": [(0, leaf) for leaf in range(1, 400)],
     "path": [(vertex, vertex + 1) for vertex in range(150)],
     "complete": list(combinations(range(40), 2)),
@@ -38,7 +38,8 @@ def test_pairs_equal_those_of_a_dense_solver(spark, shape, normalized):
 def test_eigenvectors_on_weakly_attached_tails_are_not_missed(spark, tail, links):
     """Ten dense groups give smooth eigenvectors, but those of twelve identical tails lie lower."""
     rng = np.random.default_rng(tail)
-    pairs = [tuple(pair) for group in range(10) for pair in (100 * group + rng.integers(100, size=(1500, 2))).tolist()]
+    groups = np.vstack([100 * group + rng.integers(100, size=(1500, 2)) for group in range(10)])
+    pairs = list(map(tuple, groups.tolist()))
     pairs += map(tuple, rng.integers(1000, size=(15 * links, 2)).tolist())
     for first in range(1000, 1000 + 12 * tail, tail):
         pairs += pairwise([0, *range(first, first + tail)])
@@ -49,7 +50,8 @@ def test_eigenvectors_on_weakly_attached_tails_are_not_missed(spark, tail, links
 
 def test_largest_gap_suggests_the_cluster_count(spark):
     table = records(lowest_eigenpairs(graph_of(spark, BARBELL), 20, goal=values_within(1e-3)).table())
-    assert [row["eigenvalue"] for row in table] == pytest.approx([0, 0.354249, 4, 4, 4, 4, 4, 5.645751], abs=1e-6)
+    expected = [0, 0.354249, 4, 4, 4, 4, 4, 5.645751]
+    assert [row["eigenvalue"] for row in table] == pytest.approx(expected, abs=1e-6)
     assert [row["idx"] for row in table if row["suggested"]] == [2]
     assert table[-1]["gap"] is None
 

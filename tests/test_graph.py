@@ -42,7 +42,14 @@ def test_equal_components_go_to_the_smallest_id(spark):
 
 @pytest.mark.parametrize(
     "first, second, index",
-    [("aabb", "yyxx", 1), ("aaaa", "xxxx", 1), ("abcd", "wxyz", 1), ("a", "x", 1), ("aabb", "xyxy", -0.5), ("aaaa", "wxyz", 0)],
+    [
+        ("aabb", "yyxx", 1),
+        ("aaaa", "xxxx", 1),
+        ("abcd", "wxyz", 1),
+        ("a", "x", 1),
+        ("aabb", "xyxy", -0.5),
+        ("aaaa", "wxyz", 0),
+    ],
 )
 def test_adjusted_rand_at_its_limits(spark, first, second, index):
     labels = spark.createDataFrame(zip(first, second), "a string, b string")

@@ -61,7 +61,7 @@ def test_summaries_resume_after_a_crash(spark, awkward_dir, folder, monkeypatch,
         (streams.stream_vertex_degrees, "protein_edges", "edges"),
     ],
 )
-def test_a_growing_table_is_read_exactly_once(spark, awkward_dir, folder, monkeypatch, query, table, crash_at):
+def test_a_growing_table_is_read_once(spark, awkward_dir, folder, monkeypatch, query, table, crash_at):
     growing, results = folder / "input", folder / "results"
     for index, part in enumerate(load(spark, awkward_dir, table).randomSplit([1.0, 1.0, 1.0], seed=1)):
         part.write.mode("append").parquet((growing / f"{table}.parquet").path)

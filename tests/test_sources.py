@@ -62,8 +62,10 @@ def test_an_unknown_dataset_needs_settings(spark):
 
 def test_each_log_follows_its_own_header(spark, tmp_path_factory, folder):
     data = tmp_path_factory.mktemp("logs")
-    (data / "a.csv").write_bytes(b'timestamp,event\r\n2025-03-01 12:00:00,"A,""1"""\r\nsoon,B\r\n\r\nshort\r\n')
-    (data / "b.csv.gz").write_bytes(gzip.compress(b'note,"event",timestamp\n"x,y",,2025-03-01T12:00:01Z,more\n'))
+    plain = b'timestamp,event\r\n2025-03-01 12:00:00,"A,""1"""\r\nsoon,B\r\n\r\nshort\r\n'
+    packed = b'note,"event",timestamp\n"x,y",,2025-03-01T12:00:01Z,more\n'
+    (data / "a.csv").write_bytes(plain)
+    (data / "b.csv.gz").write_bytes(gzip.compress(packed))
     (data / "c.csv").write_bytes(b"time,kind\n2025-03-01 12:00:00,C\n")
     events = event_logs.load_events(event_logs.read_log_lines(spark, str(data)), folder)
     assert tuples(events.drop("file_id")) == [("", at(1)), ('A,"1"', at(0))]
@@ -76,7 +78,8 @@ def test_each_log_follows_its_own_header(spark, tmp_path_factory, folder):
 
 def test_a_log_that_is_read_in_splits_keeps_its_order(spark, tmp_path, tight_limits):
     seconds = [*range(300), 5, *range(300, 400)]
-    (tmp_path / "log.csv").write_text("event,timestamp\n" + "".join(f"A,{at(second)}\n" for second in seconds))
+    lines = ["event,timestamp", *(f"A,{at(second)}" for second in seconds)]
+    (tmp_path / "log.csv").write_text("\n".join(lines))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
         report = event_logs.check_order(event_logs.read_log_lines(spark, str(tmp_path)))
     assert tuples(report.drop("file_id")) == [(401, 0, at(0), at(399), 1, False)]
