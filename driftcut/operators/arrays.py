@@ -18,7 +18,7 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def uniform_by_id(ids: np.ndarray, count: int, seed: int) -> np.ndarray:
+def uniform_by_id(ids: np.ndarray, count: int, seed: int | tuple[int, ...]) -> np.ndarray:
     """A row of ``count`` numbers in [0, 1) per id, fixed by the id and the seed (SplitMix64)."""
     salts = np.random.default_rng(seed).integers(2**64, size=count, dtype=np.uint64)
     bits = ids.astype(np.uint64)[:, None] * 0x9E3779B97F4A7C15 + salts

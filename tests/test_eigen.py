@@ -1,4 +1,4 @@
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -6,7 +6,8 @@ import pytest
 from driftcut.operators.arrays import sum_partials
 from driftcut.operators.blocks import BlockGraph
 from driftcut.operators.eigen import ConvergenceWarning, lowest_eigenpairs, span_within, values_within
-from tests.helpers import BARBELL, graph_of, records
+from driftcut.settings import HOT_KEY_ROWS
+from tests.helpers import BARBELL, configured, graph_of, records
 from tests.models import DenseGraph
 
 SHAPES = {
@@ -17,6 +18,8 @@ SHAPES = {
     "star": [(0, leaf) for leaf in range(1, 400)],
     "path": [(vertex, vertex + 1) for vertex in range(150)],
     "complete": list(combinations(range(40), 2)),
+    "complete bipartite": list(product(range(8), range(8, 400))),
+    "tree beside a clique": [(v // 2, v) for v in range(2, 600)] + list(combinations(range(600, 700), 2)),
 }
 
 
@@ -48,6 +51,17 @@ def test_eigenvectors_on_weakly_attached_tails_are_not_missed(spark, tail, links
     assert spectrum.values == pytest.approx(DenseGraph(pairs).eigenvalues()[:10], rel=1e-3, abs=1e-6)
 
 
+def test_a_hub_with_a_third_of_the_edges_costs_few_iterations(spark):
+    rng = np.random.default_rng(2)
+    groups = [1000 * group + rng.integers(1000, size=(10_000, 2)) for group in range(6)]
+    star = np.column_stack([np.zeros(30_000, dtype=int), np.arange(6000, 36_000)])
+    pairs = np.vstack([*groups, rng.integers(6000, size=(300, 2)), star]).tolist()
+    with configured(spark, {HOT_KEY_ROWS.key: 1000}):
+        spectrum = lowest_eigenpairs(graph_of(spark, pairs), 7)
+    assert spectrum.converged and spectrum.iterations <= 6
+    assert spectrum.values[-1] < 0.2
+
+
 def test_largest_gap_suggests_the_cluster_count(spark):
     table = records(lowest_eigenpairs(graph_of(spark, BARBELL), 20, goal=values_within(1e-3)).table())
     expected = [0, 0.354249, 4, 4, 4, 4, 4, 5.645751]
