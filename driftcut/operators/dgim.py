@@ -41,16 +41,15 @@ def summarize(
     horizon: int = HORIZON,
     keys: Sequence[str] = (),
     stored: DataFrame | None = None,
-    keep_idle: bool = True,
 ) -> DataFrame:
     """Each stream's final ``buckets``, and ``rows_added``, the number of its rows.
 
-    ``stored`` holds ``buckets`` to start from, at most one sound summary per stream. With
-    ``keep_idle`` its streams appear in the result even if they have no new rows. ``one_ages`` lists
-    the new ones within the horizon, for comparing estimates with the truth.
+    ``stored`` holds ``buckets`` to start from, at most one sound summary per stream. Its streams
+    appear in the result even if they have no new rows. ``one_ages`` lists the new ones within the
+    horizon, for comparing estimates with the truth.
     """
     check_window(horizon, horizon)
-    last = _stretches(numbered, horizon, keys, stored, keep_idle).where("stop = stream_rows")
+    last = _stretches(numbered, horizon, keys, stored).where("stop = stream_rows")
     buckets = _per_stretch(
         lambda stretch, overhang, stop: stretch.buckets_at(overhang, stop)[0],
         BUCKETS,
@@ -152,11 +151,7 @@ def _stretch_rows(numbered: DataFrame, horizon: int) -> int:
 
 
 def _stretches(
-    numbered: DataFrame,
-    horizon: int,
-    keys: Sequence[str],
-    stored: DataFrame | None = None,
-    keep_idle: bool = True,
+    numbered: DataFrame, horizon: int, keys: Sequence[str], stored: DataFrame | None = None
 ) -> DataFrame:
     """One row per stretch, with the arguments of ``Stretch`` and the ``overhang`` it starts from."""
     length = _stretch_rows(numbered, horizon)
@@ -182,7 +177,6 @@ def _stretches(
             F.expr("max(stream_rows) AS stream_rows"),
             F.expr("flatten(collect_list(buckets)) AS stored"),
         )
-        .where("true" if keep_idle else "stream_rows > 0")
         .selectExpr(
             *keys,
             "stretch",

@@ -90,12 +90,11 @@ def dgim_resume(spark: SparkSession, data_dir: str, results_dir: str | None = No
     )
     state.upsert(validated, batch_id=0)
 
-    stored = state.read(before=1)
-    advanced = dgim.summarize(_readings(spark, data_dir, SENSOR), HORIZON, SENSOR, stored, keep_idle=False)
-    changed = advanced.join(stored.select("sensor_id", "resumed"), SENSOR, "left").selectExpr(
-        "sensor_id", "coalesce(resumed, false) AS resumed", "rows_added", "buckets"
-    )
-    state.upsert(changed, batch_id=1)
+    # A sensor whose readings all lack a time gets a state too.
+    reporting = load(spark, data_dir, "bit_readings").select("sensor_id").distinct()
+    starts = reporting.join(state.read(before=1), SENSOR, "left").fillna(False, "resumed")
+    advanced = dgim.summarize(_readings(spark, data_dir, SENSOR), HORIZON, SENSOR, starts)
+    state.upsert(starts.select("sensor_id", "resumed").join(advanced.drop("one_ages"), SENSOR), batch_id=1)
     return state.read()
 
 

@@ -1,7 +1,6 @@
 """Live counts of recent ones. Streams have ``item`` and ``ts``; only the item ``1`` is a one."""
 
 from abc import abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ class _BitWindows(StreamJob):
         self, folder: Folder, key: str | None, tie_breaker: str | None, lateness_seconds: int | None
     ):
         super().__init__(folder)
-        self.keys: Sequence[str] = [key] if key else []
+        self.keys = [key] if key else []
         self.tie_breaker = tie_breaker
         self.watermark = Watermark(folder, lateness_seconds)
         columns = [*(f"{key} bigint" for key in self.keys), self.state_columns, "processing_ts timestamp"]
@@ -33,12 +32,16 @@ class _BitWindows(StreamJob):
 
     @abstractmethod
     def advance(self, previous: DataFrame, numbered: DataFrame) -> DataFrame:
-        """The new state rows, given all earlier ones and the batch's numbered bits."""
+        """The new state rows, given the previous ones of the streams in the numbered batch."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows, order = in_arrival_order(self.watermark.accept(batch, batch_id), self.tie_breaker)
         numbered = number_rows(rows.select(*self.keys, *order, is_one().alias("bit")), order, self.keys)
-        changed = self.advance(self.state.read(before=batch_id), numbered)
+        previous = self.state.read(before=batch_id)
+        if self.keys:
+            # Spark broadcasts the keys of a small batch, so idle streams' state is never shuffled.
+            previous = previous.join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
+        changed = self.advance(previous, numbered)
         self.state.upsert(changed.withColumn("processing_ts", F.current_timestamp()), batch_id)
 
     def history(self) -> DataFrame:
@@ -72,7 +75,7 @@ class OnesEstimator(_BitWindows):
         self.horizon, self.window = horizon, window
 
     def advance(self, previous: DataFrame, numbered: DataFrame) -> DataFrame:
-        summaries = dgim.summarize(numbered, self.horizon, self.keys, previous, keep_idle=not self.keys)
+        summaries = dgim.summarize(numbered, self.horizon, self.keys, previous)
         earlier_rows = previous.selectExpr(*self.keys, "rows_seen AS rows_added")
         return (
             summaries.drop("one_ages")
@@ -82,7 +85,6 @@ class OnesEstimator(_BitWindows):
                 F.expr("coalesce(sum(rows_added), 0) AS rows_seen"),
                 F.expr("any_value(buckets, true) AS buckets"),
             )
-            .where("buckets IS NOT NULL" if self.keys else "true")
             .withColumn("buckets", F.expr("coalesce(buckets, array())"))
             .withColumn("total_ones", estimate_by_size("buckets", self.window))
         )

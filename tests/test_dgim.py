@@ -138,7 +138,8 @@ def test_resume_from_sound_snapshots_only(spark, data_dir, folder):
         sound = (row["sensor_id"], row["processing_ts"]) not in broken
         stored[row["sensor_id"]] = row["computed_buckets"] if sound else None
     sensors, expected = bits_by_sensor(run_sql(data_dir, READINGS)), []
-    for sensor in sorted({*stored, *sensors}):
+    reporting = {row["sensor_id"] for row in run_sql(data_dir, "FROM bit_readings")}
+    for sensor in sorted({*stored, *reporting}):
         entries = sorted(stored.get(sensor) or [], key=lambda entry: -entry["end_timestamp"])
         start = [(entry["bucket_size"], entry["end_timestamp"] - 1) for entry in entries]
         final = dgim_states(sensors[sensor], 1000, start)[-1]
