@@ -4,10 +4,19 @@ from pathlib import Path
 import pytest
 
 from driftcut.session import local_session
-from driftcut.settings import BLOCK_CELLS, HOT_KEY_ROWS, STRETCH_ROWS
 from driftcut.sources.folders import Folder
 from tests import awkward_tables
-from tests.helpers import configured
+from tests.helpers import TIGHT_LIMITS, configured, thorough
+
+
+def pytest_addoption(parser):
+    parser.addoption("--thorough", action="store_true", help="also repeat slow tests on further inputs")
+
+
+def pytest_collection_modifyitems(config, items):
+    if not config.getoption("--thorough"):
+        config.hook.pytest_deselected(items=[item for item in items if item.get_closest_marker("thorough")])
+        items[:] = [item for item in items if not item.get_closest_marker("thorough")]
 
 
 @pytest.fixture(scope="session")
@@ -39,20 +48,11 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def tight_limits(spark):
-    """Limits so low that small tables take the paths meant for hot keys and long streams."""
-    limits = {
-        HOT_KEY_ROWS.key: 12,
-        STRETCH_ROWS.key: 16,
-        BLOCK_CELLS.key: 20_000,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
-    }
-    with configured(spark, limits):
+    with configured(spark, TIGHT_LIMITS):
         yield
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=["awkward", thorough("sample"), thorough("empty")])
 def data_dir(request) -> str:
     """Each folder of tables in turn; the awkward one comes with tight limits."""
     if request.param == "awkward":

@@ -6,17 +6,34 @@ from datetime import UTC, datetime, timedelta
 from itertools import combinations
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from driftcut.operators.graph import Graph
+from driftcut.settings import BLOCK_CELLS, HOT_KEY_ROWS, STRETCH_ROWS
 from driftcut.sources.catalog import SCHEMAS
 
 # Two cliques of four, joined by one edge.
 BARBELL = [*combinations(range(4), 2), *combinations(range(4, 8), 2), (3, 4)]
 
+# Limits so low that small tables take the paths meant for hot keys and long streams.
+TIGHT_LIMITS = {
+    HOT_KEY_ROWS.key: 12,
+    STRETCH_ROWS.key: 16,
+    BLOCK_CELLS.key: 20_000,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
+
 NOON = datetime(2025, 3, 1, 12, tzinfo=UTC)
 
 
+def thorough(*values):
+    """A further case of a slow test, which only runs with ``--thorough``."""
+    return pytest.param(*values, marks=pytest.mark.thorough)
+
+
 def at(seconds: float) -> datetime:
     return NOON + timedelta(seconds=seconds)
 
@@ -72,8 +89,11 @@ def _close(actual, expected) -> bool:
 
 
 def assert_same_rows(actual: DataFrame, expected: list[dict]) -> None:
+    assert_same_records(records(actual), expected)
+
+
+def assert_same_records(found: list[dict], expected: list[dict]) -> None:
     """The same columns and rows, in any row order, with floats equal up to rounding."""
-    found = records(actual)
     assert len(found) == len(expected)
     for got, wanted in zip(sorted(found, key=_sort_key), sorted(expected, key=_sort_key)):
         assert _close(got, wanted), f"{got} != {wanted}"

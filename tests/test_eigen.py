@@ -7,7 +7,7 @@ from driftcut.operators.arrays import sum_partials
 from driftcut.operators.blocks import BlockGraph
 from driftcut.operators.eigen import ConvergenceWarning, lowest_eigenpairs, span_within, values_within
 from driftcut.settings import HOT_KEY_ROWS
-from tests.helpers import BARBELL, configured, graph_of, records
+from tests.helpers import BARBELL, configured, graph_of, records, thorough
 from tests.models import DenseGraph
 
 SHAPES = {
@@ -24,7 +24,7 @@ SHAPES = {
 
 
 @pytest.mark.parametrize("normalized", [False, True])
-@pytest.mark.parametrize("shape", SHAPES)
+@pytest.mark.parametrize("shape", [name if "loop" in name else thorough(name) for name in SHAPES])
 def test_pairs_equal_those_of_a_dense_solver(spark, shape, normalized):
     dense = DenseGraph(SHAPES[shape])
     spectrum = lowest_eigenpairs(graph_of(spark, SHAPES[shape]), 6, normalized)

@@ -9,7 +9,7 @@ from driftcut.plans import bits, histories, items, items_sql, streams, streams_s
 from driftcut.sources.catalog import load
 from driftcut.sources.folders import Folder
 from driftcut.sources.tables import read_table
-from tests.helpers import assert_same_rows, run_sql, tuples
+from tests.helpers import assert_same_rows, run_sql, thorough, tuples
 
 
 def crash_once(monkeypatch, table: str, batch_id: int, written: bool) -> None:
@@ -31,10 +31,10 @@ def crash_once(monkeypatch, table: str, batch_id: int, written: bool) -> None:
     "query, table, written",
     [
         (streams.stream_late_rows, "accepted", True),
-        (streams.stream_exact_ones, "changes", False),
+        thorough(streams.stream_exact_ones, "changes", False),
         (streams.stream_decayed_by_feed, "changes", True),
         (streams.stream_tracked_item_churn, "scores", True),
-        (streams.live_top_items, "scores", False),
+        thorough(streams.live_top_items, "scores", False),
     ],
 )
 def test_a_replay_resumes_after_a_crash(spark, awkward_dir, folder, monkeypatch, query, table, written):
@@ -45,7 +45,7 @@ def test_a_replay_resumes_after_a_crash(spark, awkward_dir, folder, monkeypatch,
     assert_same_rows(query(spark, awkward_dir, folder.path), expected)
 
 
-@pytest.mark.parametrize("query", [streams.stream_dgim_by_sensor, streams.live_ones_count])
+@pytest.mark.parametrize("query", [streams.live_ones_count, thorough(streams.stream_dgim_by_sensor)])
 def test_summaries_resume_after_a_crash(spark, awkward_dir, folder, monkeypatch, query):
     crash_once(monkeypatch, "changes", 2, written=True)
     with pytest.raises(StreamingQueryException, match="simulated crash"):
