@@ -69,7 +69,7 @@ def _rank_logs(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _count_ones(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow a stream of bit lines and show the estimated number of recent ones."""
-    job = OnesEstimator(options.results, horizon=options.horizon, window=options.window)
+    job = OnesEstimator(options.results, None, _tie_breaker(options), options.horizon, options.window)
 
     def answer() -> DataFrame:
         return job.current().select("processing_ts", "rows_seen", "total_ones")
@@ -79,7 +79,7 @@ def _count_ones(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _top_items(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow a stream of event lines and show the five most popular items."""
-    job = DecayedScores(options.results, rate=options.decay, threshold=options.threshold)
+    job = DecayedScores(options.results, _tie_breaker(options), options.decay, options.threshold)
     _follow(spark, options, job, SCORE_TRIGGER_SECONDS, job.current_top)
 
 
@@ -90,6 +90,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     write_table(result, options.results / "result").show()
 
 
+def _tie_breaker(options: argparse.Namespace) -> str | None:
+    return "line_id" if options.csv_logs else None
+
+
 def _follow(
     spark: SparkSession,
     options: argparse.Namespace,
@@ -97,8 +101,11 @@ def _follow(
     trigger_seconds: float,
     answer: Callable[[], DataFrame],
 ) -> None:
-    stream = parse_items(read_line_stream(spark, options.source))
-    query = job.start(stream, None if options.once else trigger_seconds)
+    trigger = None if options.once else trigger_seconds
+    if options.csv_logs:
+        query = job.start(event_logs.read_log_stream(spark, options.source), trigger, event_logs.batch_events)
+    else:
+        query = job.start(parse_items(read_line_stream(spark, options.source)), trigger)
     try:
         finished = False
         while not finished:
@@ -160,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     ones, top = command("count-ones", _count_ones), command("top-items", _top_items)
     for option in ones, top:
         option("--source", default=DEFAULT_SOURCE, help="socket://host:port or a folder of text files")
+        option("--csv-logs", action="store_true", help="the folder holds CSV event logs with headers")
         option("--interval", type=float, default=defaults.DISPLAY_SECONDS, help="seconds between answers")
         option("--once", action="store_true", help="stop when all available lines are processed")
     ones("--horizon", type=int, default=defaults.HORIZON, help="rows that the summary covers")

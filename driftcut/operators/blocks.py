@@ -189,7 +189,7 @@ def _receive(batches: Batches) -> Iterator[tuple[Block, np.ndarray]]:
     batches = list(batches)
     if not batches:
         return
-    rows = pa.Table.from_batches(batches).sort_by("channel").combine_chunks()
+    rows = pa.Table.from_batches(batches).cast(_MESSAGE).sort_by("channel").combine_chunks()
     data, own = rows["data"].chunk(0), np.count_nonzero(rows["channel"].to_numpy() < 0)
     block = Block(**pickle.loads(data[0].as_buffer()))
     if own > 1:

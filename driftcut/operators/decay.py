@@ -109,13 +109,14 @@ def apply_batch(
     (null if it is gone), whether it was ``forgotten`` on the way, and whether its stream was
     ``touched`` by the batch.
     """
+    drop = [name for name in order_by if name != "item"]
     if keys:
-        numbered = number_rows(batch, order_by, keys)
+        numbered = number_rows(batch, order_by, keys, drop)
         sizes = batch.groupBy(*keys).agg(F.expr("count(1) AS batch_rows"))
         hot = hot_keys(scores.groupBy(*keys).count(), keys, "count")
         scores = lookup(scores, sizes, keys, hot, "left").fillna(0, "batch_rows")
     else:
-        numbered, size = number_and_count(batch, order_by)
+        numbered, size = number_and_count(batch, order_by, drop)
         scores = scores.withColumn("batch_rows", F.lit(size))
 
     carried = scores.selectExpr(

@@ -11,30 +11,35 @@ from driftcut.settings import STRETCH_ROWS
 from driftcut.workspace import materialize_with
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
-ROW_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"
+_ROW_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"
 
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order_by: Sequence[str], keys: Sequence[str] = (), drop: Sequence[str] = ()
+) -> DataFrame:
     """Add ``position`` (the oldest row is 1) and ``age`` (the newest is 0) within each stream.
 
     A stream is the rows that share their ``keys``, which must not be null; without keys it is the
     whole table. ``order_by`` should tell all rows of a stream apart. Every row is shuffled once:
-    short streams by key, long ones by range.
+    short streams by key, long ones by range. Name order columns that are of no further use in
+    ``drop``, and they stay out of the checkpoint that long streams need.
     """
     if not keys:
-        return number_and_count(rows, order_by)[0]
+        return number_and_count(rows, order_by, drop)[0]
     short, long = split_hot(rows, keys)
-    numbered = _number_short_streams(short, order_by, keys)
+    numbered = _number_short_streams(short, order_by, keys).drop(*drop)
     if long is None:
         return numbered
-    return numbered.unionByName(_number_long_streams(long, order_by, keys))
+    return numbered.unionByName(_number_long_streams(long, order_by, keys, drop))
 
 
-def number_and_count(rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, int]:
+def number_and_count(
+    rows: DataFrame, order_by: Sequence[str], drop: Sequence[str] = ()
+) -> tuple[DataFrame, int]:
     """Number a whole table as one stream, and return its row count as well."""
-    pieces, extent = _sorted_pieces(rows, order_by)
+    pieces, extent = _sorted_pieces(rows, order_by, drop)
     sizes = dict(pieces.groupBy("_piece").count().collect()) if extent["last"] else {0: extent["size"]}
     offsets = [0, *accumulate(sizes.get(piece, 0) for piece in range(max(sizes) + 1))]
     position = f"array({', '.join(f'{offset}L' for offset in offsets)})[_piece] + _row + 1"
@@ -42,7 +47,7 @@ def number_and_count(rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFram
     return numbered.selectExpr("*", f"{offsets[-1]}L - position AS age"), offsets[-1]
 
 
-def _sorted_pieces(rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, dict]:
+def _sorted_pieces(rows: DataFrame, order_by: Sequence[str], drop: Sequence[str]) -> tuple[DataFrame, dict]:
     """Sort by range, and count the rows within each partition.
 
     Range boundaries come from a sample, so the result is checkpointed before anything relies on it.
@@ -50,7 +55,8 @@ def _sorted_pieces(rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame,
     return materialize_with(
         rows.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
-        .selectExpr("*", "spark_partition_id() AS _piece", f"{ROW_IN_PARTITION} AS _row"),
+        .drop(*drop)
+        .selectExpr("*", "spark_partition_id() AS _piece", f"{_ROW_IN_PARTITION} AS _row"),
         last="max(_piece)",
         size="count(1)",
     )
@@ -65,9 +71,11 @@ def _number_short_streams(rows: DataFrame, order_by: Sequence[str], keys: Sequen
     )
 
 
-def _number_long_streams(rows: DataFrame, order_by: Sequence[str], keys: Sequence[str]) -> DataFrame:
+def _number_long_streams(
+    rows: DataFrame, order_by: Sequence[str], keys: Sequence[str], drop: Sequence[str] = ()
+) -> DataFrame:
     """Number the rows of hot keys. The broadcast has a row per partition plus one per hot key."""
-    pieces, _ = _sorted_pieces(rows, [*keys, *order_by])
+    pieces, _ = _sorted_pieces(rows, [*keys, *order_by], drop)
     stream = f"PARTITION BY {', '.join(keys)} ORDER BY _piece"
     offsets = (
         pieces.groupBy(*keys, "_piece")

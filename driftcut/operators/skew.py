@@ -9,18 +9,19 @@ from driftcut.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
 
 def hot_keys(sizes: DataFrame, keys: Sequence[str], size: str) -> DataFrame | None:
-    """The keys that are too large for one task, or None if there are none.
+    """The keys that are too large for one task, with their number of ``_salts``; None if there are none.
 
     ``sizes`` has one row per key, with its row count in the column ``size``. At most four keys per
     shuffle partition are returned, so the result can always be broadcast. Any other key then has
     less than a quarter of an average partition's rows and needs no special care.
     """
     spark = sizes.sparkSession
+    limit, partitions = HOT_KEY_ROWS.get(spark), SHUFFLE_PARTITIONS.get(spark)
     largest = (
-        sizes.where(f"{size} > {HOT_KEY_ROWS.get(spark)}")
+        sizes.where(f"{size} > {limit}")
         .orderBy(F.desc(size), *keys)
-        .limit(4 * SHUFFLE_PARTITIONS.get(spark))
-        .select(*keys)
+        .limit(4 * partitions)
+        .selectExpr(*keys, f"least(4 * {size} div {limit}, {partitions}) AS _salts")
     )
     found = largest.toArrow()
     return spark.createDataFrame(found) if found.num_rows else None
@@ -50,8 +51,7 @@ def lookup(
     keys = list(keys)
     if hot is None:
         return rows.join(table, keys, how)
-    salts = SHUFFLE_PARTITIONS.get(rows.sparkSession)
-    spread = F.broadcast(hot.toDF(*keys).withColumn("_salts", F.lit(salts)))
+    spread = F.broadcast(hot.toDF(*keys, "_salts"))
     salt = F.pmod(F.xxhash64(*rows.columns), F.expr("coalesce(_salts, 1)"))
     every_salt = F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1L))")
     salted = rows.join(spread, keys, "left").withColumn("_salt", salt).drop("_salts")

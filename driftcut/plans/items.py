@@ -21,17 +21,17 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "item_events").where("ts IS NOT NULL")
 
 
-def _numbered(spark: SparkSession, data_dir: str, keys: Sequence[str] = ()) -> DataFrame:
-    return number_rows(_events(spark, data_dir).select(*keys, *ORDER, "item"), ORDER, keys)
+def _numbered(spark: SparkSession, data_dir: str, keys: Sequence[str] = (), timed: bool = False) -> DataFrame:
+    events = _events(spark, data_dir).select(*keys, *ORDER, "item")
+    return number_rows(events, ORDER, keys, drop=["event_id"] if timed else ORDER)
 
 
 def row_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events came after each one, overall and in its feed."""
-    overall = number_rows(_events(spark, data_dir).select(*FEED, *ORDER), ORDER).selectExpr(
-        "event_id", "feed_id", "position AS overall_position", "age AS overall_age"
-    )
-    return number_rows(overall, ["overall_position"], FEED).selectExpr(
-        "event_id", "feed_id", "overall_age AS age", "age AS feed_age"
+    overall = number_rows(_events(spark, data_dir).select(*FEED, *ORDER), ORDER, drop=["ts"])
+    newest_first = overall.selectExpr("event_id", "feed_id", "age AS overall_age")
+    return number_rows(newest_first, ["overall_age"], FEED).selectExpr(
+        "event_id", "feed_id", "overall_age AS age", "position - 1 AS feed_age"
     )
 
 
@@ -58,7 +58,8 @@ def decayed_top_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decayed_top_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five items of highest decayed score, every ten seconds."""
-    return one_row_per_place(decay_history.top_history(_numbered(spark, data_dir), DISPLAY_SECONDS))
+    history = decay_history.top_history(_numbered(spark, data_dir, timed=True), DISPLAY_SECONDS)
+    return one_row_per_place(history)
 
 
 def decay_rate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def dgim_item_counts(spark: SparkSession, data_dir: str, results_dir: str | None
 def count_snapshot_backfill(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """Each feed's decayed counts at the end of every hour; publishes ``count_history``."""
     results = results_folder(spark, results_dir, "count_snapshot_backfill")
-    history = decay_history.packed_history(_numbered(spark, data_dir, FEED), 3600, FEED)
+    history = decay_history.packed_history(_numbered(spark, data_dir, FEED, timed=True), 3600, FEED)
     return write_table(history, results / "count_history")
 
 

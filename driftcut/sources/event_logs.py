@@ -18,18 +18,31 @@ from driftcut.workspace import materialize
 ITEM_COLUMN = "event"
 TIME_COLUMN = "timestamp"
 
+_REJECTED = "kind NOT IN ('header', 'blank', 'event')"
+
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of plain or compressed log files. A file's id is its path."""
-    return (
-        spark.read.schema("raw_line string")
-        .text(path)
-        .selectExpr(
-            "_metadata.file_path AS file_id",
-            "struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS line) AS line_id",
-            "raw_line",
-        )
-    )
+    return _with_line_ids(_with_origin(spark.read.schema("raw_line string").text(path)))
+
+
+def read_log_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of log files as they appear in a folder. ``batch_events`` parses each micro-batch."""
+    return _with_origin(spark.readStream.schema("raw_line string").text(folder))
+
+
+def batch_events(batch: DataFrame) -> DataFrame:
+    """The events in a micro-batch of ``read_log_stream``, which always holds whole files."""
+    return log_events(_with_line_ids(batch))
+
+
+def _with_origin(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("_metadata.file_path AS file_id", "_metadata.file_block_start AS split", "*")
+
+
+def _with_line_ids(lines: DataFrame) -> DataFrame:
+    line_id = "struct(split, monotonically_increasing_id() AS line) AS line_id"
+    return lines.selectExpr("file_id", line_id, "raw_line")
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
@@ -72,9 +85,6 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-_REJECTED = "kind NOT IN ('header', 'blank', 'event')"
-
-
 def _parsed_once(lines: DataFrame) -> DataFrame:
     """Parsed lines for several readers. Only rejected lines keep their text."""
     text = F.expr(f"if({_REJECTED}, raw_line, NULL)")

@@ -17,32 +17,28 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     @cached_property
-    def _location(self):
+    def location(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
-    def _file_system(self):
-        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def file_system(self):
+        return self.location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
-        return self._file_system.exists(self._location)
+        return self.file_system.exists(self.location)
 
     def create(self) -> None:
-        self._file_system.mkdirs(self._location)
+        self.file_system.mkdirs(self.location)
 
     def numbers(self, prefix: str) -> list[int]:
         """The numbers of the entries named ``<prefix><number>``, ascending."""
-        entries = self._file_system.globStatus((self / f"{prefix}*")._location) or []
+        entries = self.file_system.globStatus((self / f"{prefix}*").location) or []
         return sorted(int(entry.getPath().getName().removeprefix(prefix)) for entry in entries)
 
     def move_to(self, target: "Folder") -> None:
-        if target.exists() or not self._file_system.rename(self._location, target._location):
+        if target.exists() or not self.file_system.rename(self.location, target.location):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def remove(self) -> None:
-        """Delete the folder. Only for folders that the caller made in this run."""
-        self._file_system.delete(self._location, True)
-
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> bool:
         """Write ``rows`` as the subfolder ``name`` unless it exists; tell whether they were.
 

@@ -36,7 +36,8 @@ class _BitWindows(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows, order = in_arrival_order(self.watermark.accept(batch, batch_id), self.tie_breaker)
-        numbered = number_rows(rows.select(*self.keys, *order, is_one().alias("bit")), order, self.keys)
+        bits = rows.select(*self.keys, *order, is_one().alias("bit"))
+        numbered = number_rows(bits, order, self.keys, drop=order)
         previous = self.state.read(before=batch_id)
         if self.keys:
             # Spark broadcasts the keys of a small batch, so idle streams' state is never shuffled.

@@ -7,6 +7,7 @@ repeats the unfinished batch, which finds the same state as before and completes
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -41,13 +42,19 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch. Doing so again must change nothing."""
 
-    def start(self, stream: DataFrame, trigger_seconds: float | None = None) -> StreamingQuery:
+    def start(
+        self,
+        stream: DataFrame,
+        trigger_seconds: float | None = None,
+        parse_batch: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    ) -> StreamingQuery:
+        """Follow the stream. ``parse_batch`` is for parsing that cannot be done on the stream itself."""
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**trigger_every(trigger_seconds))
-            .foreachBatch(self.process)
+            .foreachBatch(lambda batch, batch_id: self.process(parse_batch(batch), batch_id))
             .start()
         )
 

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -77,13 +78,14 @@ class LoopState:
     def __init__(self, spark: SparkSession, purpose: str, parquet_options: dict[str, str] | None = None):
         self._folder = new_folder(spark, purpose)
         self._options = parquet_options or {}
-        self._version = 0
+        self._versions = count(1)
+        self._written: Folder | None = None
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows``. DataFrames returned by earlier calls can no longer be read."""
-        self._version += 1
-        target = self._folder / str(self._version)
+        target = self._folder / str(next(self._versions))
         rows.write.options(**self._options).parquet(target.path)
-        if self._version > 1:
-            (self._folder / str(self._version - 1)).remove()
+        if self._written:
+            self._written.file_system.delete(self._written.location, True)
+        self._written = target
         return rows.sparkSession.read.schema(rows.schema).parquet(target.path)

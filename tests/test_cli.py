@@ -57,6 +57,14 @@ def test_top_items(run, inputs):
     assert shown[-3:] == [["1", "A", "1.3125"], ["2", "C", "0.5"], ["3", "B", "0.125"]]
 
 
+def test_top_items_of_arriving_csv_logs(run, inputs):
+    options = ["top-items", "--source", inputs, "--csv-logs", "--once", "--decay", 0.5]
+    (inputs / "first.csv").write_text(f"event,timestamp\nB,{at(1)}\nA,{at(1)}\n")
+    assert run(*options)[-2:] == [["1", "A", "1.0"], ["2", "B", "0.5"]]
+    (inputs / "second.csv.gz").write_bytes(gzip.compress(f"timestamp,event\n{at(2)},C\n".encode()))
+    assert run(*options)[-2:] == [["1", "C", "1.0"], ["2", "A", "0.5"]]
+
+
 def test_a_running_job_can_be_queried(spark, inputs, folder):
     job = DecayedScores(folder, rate=0.5)
     assert job.current_top().isEmpty()
