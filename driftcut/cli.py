@@ -2,6 +2,9 @@
 
 import argparse
 import inspect
+import signal
+import threading
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from importlib import import_module
@@ -22,11 +25,12 @@ from driftcut.workspace import results_folder
 SEPARATOR_NAMES = {"tab": "\t", "space": " ", "comma": ","}
 PRESETS = {"coauthor": datasets.COAUTHOR, "friend": datasets.FRIEND, "protein": datasets.PROTEIN}
 SCORE_TRIGGER_SECONDS = 1
+POLL_SECONDS = 0.25
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = _parser().parse_args(arguments)
-    spark = spark or build_session(f"driftcut {options.command}")
+    spark = spark or build_session(f"driftcut {options.command}", {"spark.log.level": "WARN"})
     options.results = results_folder(spark, options.results, options.command)
     print(f"Results folder: {options.results.path}")
     options.run(spark, options)
@@ -69,7 +73,9 @@ def _rank_logs(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _count_ones(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow a stream of bit lines and show the estimated number of recent ones."""
-    job = OnesEstimator(options.results, None, _tie_breaker(options), options.horizon, options.window)
+    job = OnesEstimator(
+        options.results, tie_breaker=_tie_breaker(options), horizon=options.horizon, window=options.window
+    )
 
     def answer() -> DataFrame:
         return job.current().select("processing_ts", "rows_seen", "total_ones")
@@ -106,13 +112,19 @@ def _follow(
         query = job.start(event_logs.read_log_stream(spark, options.source), trigger, event_logs.batch_events)
     else:
         query = job.start(parse_items(read_line_stream(spark, options.source)), trigger)
+    # An interrupt must not break into a call to the JVM, so it only raises a flag.
+    interrupted = threading.Event()
+    usual_handler = signal.signal(signal.SIGINT, lambda *_: interrupted.set())
     try:
         finished = False
-        while not finished:
-            finished = query.awaitTermination(options.interval)
+        while not finished and not interrupted.is_set():
+            due = time.monotonic() + options.interval
+            while not finished and not interrupted.is_set() and time.monotonic() < due:
+                finished = query.awaitTermination(POLL_SECONDS)
             answer().show(truncate=False)
     finally:
         query.stop()
+        signal.signal(signal.SIGINT, usual_handler)
 
 
 def _settings(options: argparse.Namespace) -> datasets.Dataset:

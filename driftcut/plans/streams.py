@@ -36,7 +36,7 @@ def stream_late_rows(spark: SparkSession, data_dir: str, results_dir: str | None
 def stream_dgim_by_sensor(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """Each sensor's estimated ones in its last 900 readings, from a summary kept live."""
     results = results_folder(spark, results_dir, "stream_dgim_by_sensor")
-    job = OnesEstimator(results, "sensor_id", tie_breaker="reading_id")
+    job = OnesEstimator(results, "sensor_id bigint", tie_breaker="reading_id")
     replay(load(spark, data_dir, "bit_readings"), job)
     return job.current().selectExpr("sensor_id", "rows_seen", "size(buckets) AS bucket_count", "total_ones")
 
@@ -44,14 +44,14 @@ def stream_dgim_by_sensor(spark: SparkSession, data_dir: str, results_dir: str |
 def stream_exact_ones(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """Each sensor's exact ones in its last 900 readings, after every batch that brings it one."""
     results = results_folder(spark, results_dir, "stream_exact_ones")
-    job = OnesCounter(results, "sensor_id", tie_breaker="reading_id")
+    job = OnesCounter(results, "sensor_id bigint", tie_breaker="reading_id")
     batch_no = replay(load(spark, data_dir, "bit_readings"), job)
     return job.history().select("sensor_id", batch_no, "rows_seen", "total_ones", "window_ones")
 
 
 def stream_item_counts(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """The exact count of every item in every feed, kept live."""
-    job = ItemCounter(results_folder(spark, results_dir, "stream_item_counts"), "feed_id")
+    job = ItemCounter(results_folder(spark, results_dir, "stream_item_counts"), "feed_id bigint")
     job.start(load_stream(spark, data_dir, "item_events")).awaitTermination()
     return job.current()
 
@@ -59,7 +59,7 @@ def stream_item_counts(spark: SparkSession, data_dir: str, results_dir: str | No
 def stream_decayed_by_feed(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """Fast-decaying item scores for every feed, kept live. Late rows count as new."""
     results = results_folder(spark, results_dir, "stream_decayed_by_feed")
-    job = KeyedDecayedScores(results, "feed_id", "event_id", rate=1e-3, lateness_seconds=None)
+    job = KeyedDecayedScores(results, "feed_id bigint", "event_id", rate=1e-3, lateness_seconds=None)
     replay(load(spark, data_dir, "item_events"), job)
     return job.current().where(f"score >= {THRESHOLD}")
 

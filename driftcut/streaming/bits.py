@@ -12,11 +12,11 @@ from driftcut.operators.ordering import number_rows
 from driftcut.sources.folders import Folder
 from driftcut.sources.lines import is_one
 from driftcut.sources.tables import KeyedTable
-from driftcut.streaming.job import StreamJob, Watermark, in_arrival_order
+from driftcut.streaming.job import StreamJob, Watermark, in_arrival_order, key_name
 
 
 class _BitWindows(StreamJob):
-    """One state row per value of the bigint column ``key``, or a single one without a key."""
+    """One state row per value of ``key``, a column and its type, or a single one without a key."""
 
     state_columns: str
 
@@ -24,10 +24,10 @@ class _BitWindows(StreamJob):
         self, folder: Folder, key: str | None, tie_breaker: str | None, lateness_seconds: int | None
     ):
         super().__init__(folder)
-        self.keys = [key] if key else []
+        self.keys = [key_name(key)] if key else []
         self.tie_breaker = tie_breaker
         self.watermark = Watermark(folder, lateness_seconds)
-        columns = [*(f"{key} bigint" for key in self.keys), self.state_columns, "processing_ts timestamp"]
+        columns = filter(None, [key, self.state_columns, "processing_ts timestamp"])
         self.state = KeyedTable(folder / "snapshots", ", ".join(columns), self.keys)
 
     @abstractmethod

@@ -8,7 +8,7 @@ from driftcut.operators.decay import apply_batch
 from driftcut.operators.ranking import top_items
 from driftcut.sources.folders import Folder
 from driftcut.sources.tables import BatchLog, KeyedTable
-from driftcut.streaming.job import StreamJob, Watermark, in_arrival_order
+from driftcut.streaming.job import StreamJob, Watermark, in_arrival_order, key_name
 
 
 class DecayedScores(StreamJob):
@@ -72,7 +72,7 @@ class DecayedScores(StreamJob):
 
 
 class KeyedDecayedScores(StreamJob):
-    """Keeps a decaying window per value of the bigint column ``key``.
+    """Keeps a decaying window per value of ``key``, a column and its type.
 
     A batch publishes the scores of the keys it brings rows for, with null for forgotten items.
     """
@@ -87,12 +87,13 @@ class KeyedDecayedScores(StreamJob):
         lateness_seconds: int | None = LATENESS_SECONDS,
     ):
         super().__init__(folder)
-        self.key, self.tie_breaker, self.rate, self.threshold = key, tie_breaker, rate, threshold
+        self.key = key_name(key)
+        self.tie_breaker, self.rate, self.threshold = tie_breaker, rate, threshold
         self.watermark = Watermark(folder, lateness_seconds)
         self.scores = KeyedTable(
             folder / "scores",
-            f"{key} bigint, item string, score double, processing_ts timestamp",
-            [key, "item"],
+            f"{key}, item string, score double, processing_ts timestamp",
+            [self.key, "item"],
             deleted_if="score IS NULL",
         )
 
@@ -111,7 +112,7 @@ class KeyedDecayedScores(StreamJob):
 
 
 class ItemCounter(StreamJob):
-    """Keeps the exact ``occurrences`` of each non-null item per value of the bigint column ``key``.
+    """Keeps the exact ``occurrences`` of each non-null item per value of ``key``, a column and its type.
 
     Counts need no order, so they live in Spark's state store; each batch upserts those it changed.
     """
@@ -120,9 +121,9 @@ class ItemCounter(StreamJob):
 
     def __init__(self, folder: Folder, key: str):
         super().__init__(folder)
-        self.key = key
+        self.key = key_name(key)
         self.counts = KeyedTable(
-            folder / "counts", f"{key} bigint, item string, occurrences bigint", [key, "item"]
+            folder / "counts", f"{key}, item string, occurrences bigint", [self.key, "item"]
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -26,6 +26,14 @@ def trigger_every(seconds: float | None) -> dict:
     return {"processingTime": f"{round(seconds * 1000)} milliseconds"}
 
 
+def key_name(key: str) -> str:
+    """The column name in a job's ``key``, which is given with its type, as in ``sensor_id bigint``."""
+    name, _, key_type = key.partition(" ")
+    if not key_type:
+        raise ValueError(f"give the key with its type, as in '{name} bigint'")
+    return name
+
+
 class StreamJob(ABC):
     """A job that keeps its checkpoint and tables in ``folder``, and resumes from there."""
 
