@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 _USABLE = "e -> e.item IS NOT NULL AND abs(e.score) < double('inf')"
 
 
+def double_sql(value: float) -> str:
+    """A SQL literal of exactly this value; without its suffix it would be a decimal."""
+    return f"{float(value)!r}D"
+
+
 def weight_sql(rate: float, age: str) -> str:
     """SQL for what is left of a weight of 1 after ``age`` more rows."""
     if not 0 <= rate < 1:
         raise ValueError(f"the decay rate must be at least 0 and below 1, not {rate}")
-    return f"pow({1.0 - rate!r}D, {age})"
+    return f"pow({double_sql(1 - rate)}, {age})"
 
 
 def usable_entries(entries: str) -> Column:

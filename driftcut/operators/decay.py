@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftcut.defaults import DECAY_RATE, PLACES, THRESHOLD
-from driftcut.functions.scores import weight_sql
+from driftcut.functions.scores import double_sql, weight_sql
 from driftcut.operators.ordering import number_and_count, number_rows
 from driftcut.operators.ranking import top_items, top_places
 from driftcut.operators.skew import hot_keys, lookup
@@ -30,7 +30,7 @@ def decayed_counts(
 ) -> DataFrame:
     """The final ``score`` of every item that reaches ``threshold``."""
     scores = numbered.where("item IS NOT NULL").groupBy(*keys, "item")
-    return scores.agg(_score(rate).alias("score")).where(f"score >= {threshold!r}D")
+    return scores.agg(_score(rate).alias("score")).where(f"score >= {double_sql(threshold)}")
 
 
 def rising_items(numbered: DataFrame, rate: float, threshold: float = THRESHOLD) -> DataFrame:
@@ -44,8 +44,8 @@ def rising_items(numbered: DataFrame, rate: float, threshold: float = THRESHOLD)
             F.expr("max(position + age) AS all_rows"),
         )
     )
-    all_weight = f"(1 - {weight_sql(rate, 'all_rows')}) / {rate!r}D" if rate else "all_rows"
-    return scores.where(f"score >= {threshold!r}D").selectExpr(
+    all_weight = f"(1 - {weight_sql(rate, 'all_rows')}) / {double_sql(rate)}" if rate else "all_rows"
+    return scores.where(f"score >= {double_sql(threshold)}").selectExpr(
         "item", "score", "occurrences", f"score / ({all_weight}) / (occurrences / all_rows) AS lift"
     )
 
@@ -68,7 +68,7 @@ def rate_sweep(
         )
     )
     tracked = items.selectExpr("item", "posexplode(scores) AS (trial, score)").where(
-        f"score >= {threshold!r}D"
+        f"score >= {double_sql(threshold)}"
     )
     totals = tracked.groupBy("trial").agg(F.expr("count(1) AS items"), F.expr("sum(score) AS total"))
     most_frequent = top_places(items, [F.desc("occurrences"), "first_seen"], places)
@@ -134,8 +134,8 @@ def apply_batch(
         .groupBy(*keys, "item")
         .agg(
             F.expr("max(old_score) AS old_score"),
-            F.expr(f"sum(if(aged >= {threshold!r}D, aged, gain)) AS new_score"),
-            F.expr(f"count_if(aged < {threshold!r}D) > 0 AS forgotten"),
+            F.expr(f"sum(if(aged >= {double_sql(threshold)}, aged, gain)) AS new_score"),
+            F.expr(f"count_if(aged < {double_sql(threshold)}) > 0 AS forgotten"),
             F.expr("any(touched) AS touched"),
         )
     )

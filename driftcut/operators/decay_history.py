@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftcut.defaults import DECAY_RATE, PLACES, THRESHOLD
-from driftcut.functions.scores import weight_sql
+from driftcut.functions.scores import double_sql, weight_sql
 from driftcut.functions.times import interval_end, interval_number
 from driftcut.operators.ranking import leaders_over_time
 from driftcut.operators.skew import hot_keys, lookup
@@ -97,7 +97,7 @@ def top_history(
     return leaders_over_time(updates, periods.select("period", "row_count"), places, rate).select(
         interval_end("period", seconds).alias("snapshot_ts"),
         "rows_seen",
-        F.expr(f"filter(leaders, e -> e.score >= {threshold!r}D) AS leaders"),
+        F.expr(f"filter(leaders, e -> e.score >= {double_sql(threshold)}) AS leaders"),
     )
 
 
@@ -136,7 +136,7 @@ def packed_history(
         F.expr("sort_array(collect_list(struct(item, score, newest))) AS entries")
     )
     now = f"struct(e.item AS item, e.score * {weight_sql(rate, 'rows_seen - e.newest')} AS score)"
-    scoring = f"filter(transform(entries, e -> {now}), e -> e.score >= {threshold!r}D)"
+    scoring = f"filter(transform(entries, e -> {now}), e -> e.score >= {double_sql(threshold)})"
     return snapshots.join(lists, [*keys, "serial"], "left").select(
         *keys,
         interval_end("period", seconds).alias("snapshot_ts"),
@@ -165,7 +165,7 @@ def _carry_forward(
         .where("own <= until")
         .selectExpr(*keys, "explode(sequence(own, until)) AS fades_in", "last_serial")
     )
-    lifetime = f"ceil(ln(score / {threshold!r}D) / {-math.log1p(-rate)!r}D)"
+    lifetime = f"ceil(ln(score / {double_sql(threshold)}) / {double_sql(-math.log1p(-rate))})"
     return (
         updates.selectExpr(
             "*",

@@ -1,6 +1,7 @@
 """Undirected graphs as a vertex table and an edge table, and their sparse matrices."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -119,13 +120,11 @@ def degree_distribution(graphs: dict[str, DataFrame]) -> DataFrame:
 
     A graph with m edges has at most 2 * sqrt(m) different degrees, so the windows stay small.
     """
-    first, *others = (
+    counts = (
         degrees(edges).groupBy("degree").count().withColumn("graph_name", F.lit(name))
         for name, edges in graphs.items()
     )
-    for other in others:
-        first = first.unionByName(other)
-    return first.selectExpr(
+    return reduce(DataFrame.union, counts).selectExpr(
         "graph_name",
         "degree",
         "count AS vertices",

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftcut.workspace import materialize
+
 FAN_IN = 128
 
 
@@ -35,6 +37,8 @@ def running_fold(
     if last_step < fan_in:
         groups = groups.withColumn("before", F.expr(nothing))
     else:
+        # Every level reads its groups twice, which would double the plan with each further one.
+        groups = materialize(groups) if last_step >= fan_in**2 else groups
         total = f"aggregate(members.value, {nothing}, (total, v) -> {extend('total', 'v')})"
         totals = groups.selectExpr(*keys, "parent AS step", f"{total} AS value")
         above = running_fold(totals, combine, last_step // fan_in, keys, fan_in)
