@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftcut.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from driftcut.workspace import materialize_with
 
 
 def hot_keys(sizes: DataFrame, keys: Sequence[str], size: str) -> DataFrame | None:
@@ -23,8 +24,8 @@ def hot_keys(sizes: DataFrame, keys: Sequence[str], size: str) -> DataFrame | No
         .limit(4 * partitions)
         .selectExpr(*keys, f"least(4 * {size} div {limit}, {partitions}) AS _salts")
     )
-    found = largest.toArrow()
-    return spark.createDataFrame(found) if found.num_rows else None
+    largest, found = materialize_with(largest, size="count(1)")
+    return largest if found["size"] else None
 
 
 def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -57,3 +58,10 @@ def lookup(
     salted = rows.join(spread, keys, "left").withColumn("_salt", salt).drop("_salts")
     copied = table.join(spread, keys, "left").withColumn("_salt", every_salt).drop("_salts")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_counted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], uses: str, how: str = "inner"
+) -> DataFrame:
+    """``lookup`` in a stored table whose column ``uses`` tells how many of the rows have each key."""
+    return lookup(rows, table, keys, hot_keys(table, keys, uses), how)

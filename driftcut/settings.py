@@ -1,5 +1,7 @@
 """Size limits, read from the Spark session so that a cluster can tune them with ``--conf``."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -24,3 +26,19 @@ STRETCH_ROWS = Setting("spark.driftcut.stretchRows", 32_768)
 BLOCK_CELLS = Setting("spark.driftcut.blockCells", 8_000_000)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict) -> Iterator[None]:
+    """Apply ``settings`` to the session inside a ``with`` block only."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -30,10 +30,14 @@ class Folder:
     def create(self) -> None:
         self.file_system.mkdirs(self.location)
 
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names of the entries that match a glob ``pattern``."""
+        entries = self.file_system.globStatus((self / pattern).location) or []
+        return [entry.getPath().getName() for entry in entries]
+
     def numbers(self, prefix: str) -> list[int]:
         """The numbers of the entries named ``<prefix><number>``, ascending."""
-        entries = self.file_system.globStatus((self / f"{prefix}*").location) or []
-        return sorted(int(entry.getPath().getName().removeprefix(prefix)) for entry in entries)
+        return sorted(int(name.removeprefix(prefix)) for name in self.names(f"{prefix}*"))
 
     def move_to(self, target: "Folder") -> None:
         if target.exists() or not self.file_system.rename(self.location, target.location):

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+import warnings
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from itertools import count
@@ -11,20 +12,30 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from driftcut.settings import configured
 from driftcut.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffles behind it again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+class LocalFolderWarning(UserWarning):
+    """A cluster was given a folder that its executors may not share."""
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
-    if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if folder is None:
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="driftcut-")
+        if Folder(spark, folder).file_system.getScheme() == "file":
+            warnings.warn(f"{folder} is a local path; every executor must mount it", LocalFolderWarning)
+    folder = folder or tempfile.mkdtemp(prefix="driftcut-")
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
@@ -67,6 +78,37 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
         return [future.result() for future in futures]
 
 
+def _write_table(rows: DataFrame, target: Folder) -> DataFrame:
+    with configured(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(target.path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(target.path)
+
+
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a compressed table in the shared folder, and read them from there.
+
+    Unlike a checkpoint, the table is read by column and tells Spark its true size.
+    """
+    return _write_table(rows, new_folder(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """Tables that a job needs only inside a ``with`` block, in a folder that is removed after it."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = new_folder(spark, purpose)
+        self._numbers = count(1)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return _write_table(rows, self._folder / str(next(self._numbers)))
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._folder.file_system.delete(self._folder.location, True)
+
+
 class LoopState:
     """The table that a loop replaces in every iteration.
 

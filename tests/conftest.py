@@ -4,9 +4,10 @@ from pathlib import Path
 import pytest
 
 from driftcut.session import local_session
+from driftcut.settings import configured
 from driftcut.sources.folders import Folder
 from tests import awkward_tables
-from tests.helpers import TIGHT_LIMITS, configured, thorough
+from tests.helpers import TIGHT_LIMITS, thorough
 
 
 def pytest_addoption(parser):

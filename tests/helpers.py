@@ -1,7 +1,6 @@
 """Comparing results, and reading tables without Spark."""
 
 import math
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import combinations
 
@@ -38,18 +37,6 @@ def at(seconds: float) -> datetime:
     return NOON + timedelta(seconds=seconds)
 
 
-@contextmanager
-def configured(spark, settings: dict):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def graph_of(spark, pairs) -> Graph:
     return Graph.from_pairs(spark.createDataFrame(pairs, "src bigint, dst bigint"))
 

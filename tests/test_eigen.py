@@ -6,8 +6,8 @@ import pytest
 from driftcut.operators.arrays import sum_partials
 from driftcut.operators.blocks import BlockGraph
 from driftcut.operators.eigen import ConvergenceWarning, lowest_eigenpairs, span_within, values_within
-from driftcut.settings import HOT_KEY_ROWS
-from tests.helpers import BARBELL, configured, graph_of, records, thorough
+from driftcut.settings import HOT_KEY_ROWS, configured
+from tests.helpers import BARBELL, graph_of, records, thorough
 from tests.models import DenseGraph
 
 SHAPES = {

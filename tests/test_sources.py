@@ -5,11 +5,12 @@ import gzip
 import pytest
 
 from driftcut.plans import datasets
+from driftcut.settings import configured
 from driftcut.sources import event_logs
 from driftcut.sources.lines import parse_items, read_line_stream
 from driftcut.sources.tables import read_table
 from tests.awkward_tables import BAD_TIMES
-from tests.helpers import at, configured, tuples
+from tests.helpers import at, tuples
 
 
 def test_lines_split_at_their_first_comma(spark, tight_limits):
