@@ -171,7 +171,7 @@ def write_archives(pages: DataFrame, path: str, layout: Layout | None = None) ->
 
 def _parse(archive: bytes) -> Iterator[Record]:
     stream = io.BytesIO(archive)
-    return formats.parse_records(io.BufferedReader(gzip.open(stream)) if archive[:2] == b"\x1f\x8b" else stream)
+    return formats.parse_records(gzip.open(stream) if archive[:2] == b"\x1f\x8b" else stream)
 
 
 def _describe(file: str, segments: list[Record]) -> dict:
