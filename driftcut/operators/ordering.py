@@ -94,10 +94,11 @@ def _number_long_streams(
     )
 
 
-def in_stretches(numbered: DataFrame, length: int, overlap: int) -> DataFrame:
+def in_stretches(numbered: DataFrame, length: int, overlap: int | str) -> DataFrame:
     """Add ``stretch``, which cuts each stream into runs of ``length`` rows, counted from 0.
 
-    The last ``overlap`` rows of a stretch appear a second time in the next one, if there is one.
+    The last ``overlap`` rows of a stretch appear a second time in the next one, if there is one. Given
+    as a SQL expression, it is how many rows ahead each row reaches.
     """
     own = f"(position - 1) div {length}"
     last = f"(position - 1 + least(age, {overlap})) div {length}"

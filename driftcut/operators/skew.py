@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftcut.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from driftcut.settings import BROADCAST_ROWS, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from driftcut.workspace import materialize_with
 
 
@@ -65,3 +65,14 @@ def lookup_counted(
 ) -> DataFrame:
     """``lookup`` in a stored table whose column ``uses`` tells how many of the rows have each key."""
     return lookup(rows, table, keys, hot_keys(table, keys, uses), how)
+
+
+def broadcast_if_few(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Broadcast narrow ``rows``, of which there are at most ``most_rows``, if that is few enough."""
+    return F.broadcast(rows) if most_rows <= BROADCAST_ROWS.get(rows.sparkSession) else rows
+
+
+def counted_keys(keys: DataFrame) -> DataFrame:
+    """Materialize and count ``keys``, so that a large table is filtered by a few without being shuffled."""
+    keys, found = materialize_with(keys, size="count(1)")
+    return broadcast_if_few(keys, found["size"])

@@ -1,4 +1,4 @@
-"""Size limits, read from the Spark session so that a cluster can tune them with ``--conf``."""
+"""Limits, read from the Spark session so that a cluster can tune them with ``--conf``."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,7 +13,10 @@ class Setting:
     default: int
 
     def get(self, spark: SparkSession) -> int:
-        return int(spark.conf.get(self.key, str(self.default)))
+        value = int(spark.conf.get(self.key, str(self.default)))
+        if value < 1:
+            raise ValueError(f"{self.key} must be positive, not {value}")
+        return value
 
 
 # A key with more rows than this is spread over several tasks.
@@ -25,6 +28,16 @@ STRETCH_ROWS = Setting("spark.driftcut.stretchRows", 32_768)
 # Numbers (edge ends times vectors) that one block of a graph handles in a matrix product.
 BLOCK_CELLS = Setting("spark.driftcut.blockCells", 8_000_000)
 
+# A table of keys is broadcast up to this many rows, and shuffled beyond.
+BROADCAST_ROWS = Setting("spark.driftcut.broadcastRows", 1_000_000)
+
+# The lines of a compressed file above this size are spread over tasks before they are parsed.
+SPREAD_FILE_BYTES = Setting("spark.driftcut.spreadFileBytes", 2**24)
+
+# The solvers stop here, with a warning, if they have not converged before.
+EIGEN_ITERATIONS = Setting("spark.driftcut.eigenIterations", 200)
+KMEANS_PASSES = Setting("spark.driftcut.kmeansPasses", 100)
+
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
 

@@ -6,7 +6,9 @@ import uuid
 import warnings
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from itertools import count
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +22,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Once a table is written, nothing reads the shuffles behind it again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_planning = Lock()
+
 
 class LocalFolderWarning(UserWarning):
     """A cluster was given a folder that its executors may not share."""
@@ -57,6 +61,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_in_place(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows`` so that later joins and groupings on their partitioning need not move them.
+
+    A checkpoint remembers partitioning and order only if its plan was not adaptive.
+    """
+    with _planning, configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return materialize(rows)
+
+
 def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
     """Attach SQL aggregates that the next action on the rows computes at no extra cost."""
     observation = Observation()
@@ -74,7 +87,7 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent Spark work at the same time, so that each fills the gaps of the others."""
     shared_folder(spark)
     with ThreadPoolExecutor(len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
 
 

@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 from itertools import combinations
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -37,6 +38,24 @@ def at(seconds: float) -> datetime:
     return NOON + timedelta(seconds=seconds)
 
 
+def shuffled_bytes(spark, action) -> int:
+    """How much Spark writes to shuffles while ``action`` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def total() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = total()
+    action()
+    return total() - before
+
+
+def stored_order(table: DataFrame, column: str) -> list:
+    """A column of a published table, in the order of its files and rows."""
+    return [value for file in sorted(table.inputFiles()) for value in pq.read_table(file)[column].to_pylist()]
+
+
 def graph_of(spark, pairs) -> Graph:
     return Graph.from_pairs(spark.createDataFrame(pairs, "src bigint, dst bigint"))
 
