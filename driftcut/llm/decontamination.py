@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftcut.functions.evaluation import once
-from driftcut.llm.documents import KEY, keyed, unpacked, with_findings
+from driftcut.llm.documents import KEY, keyed, sparse, unpacked, with_findings
 from driftcut.llm.expressions import ascii_lower, covered, cut_words, merge_spans, or_no_spans, span, word_count
 from driftcut.workspace import store
 
@@ -112,7 +112,8 @@ def decontaminate(
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
-    hits = store(_hits(docs, benchmark, window_words, max_broadcast_bytes), "contamination")
+    hits = store(_hits(docs, benchmark, window_words, max_broadcast_bytes).drop("item_ids"), "contamination")
     if remove == "documents":
-        return unpacked(with_findings(docs, hits, "left_anti"))
-    return unpacked(with_findings(docs, hits), cut_words(F.col("text"), SEPARATORS, F.col("spans")))
+        return unpacked(with_findings(docs, sparse(hits.select(KEY)), "left_anti"))
+    found = with_findings(docs, sparse(hits, "size(spans)"))
+    return unpacked(found, cut_words(F.col("text"), SEPARATORS, F.col("spans")))

@@ -8,6 +8,8 @@ of their own text, and repeated rows all get the same.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftcut.settings import BROADCAST_ROWS
+
 KEY = ["id", "variant"]
 KEY_SCHEMA = "id bigint, variant int"
 
@@ -23,6 +25,17 @@ def keyed(docs: DataFrame, *columns: Column | str, told_by: tuple[str, ...] = ()
     )
 
 
+def co_located(findings: DataFrame) -> DataFrame:
+    """Findings that grow with the corpus meet their documents by a shuffle at every size, unsorted."""
+    return findings.hint("shuffle_hash")
+
+
+def sparse(findings: DataFrame, values_per_row: str = "1") -> DataFrame:
+    """Stored findings that few documents should have: broadcast if a count confirms it, so no text moves."""
+    (values,) = findings.selectExpr(f"coalesce(sum({values_per_row}), 0)").first()
+    return F.broadcast(findings) if values <= BROADCAST_ROWS.get(findings.sparkSession) else co_located(findings)
+
+
 def with_findings(
     docs: DataFrame, findings: DataFrame, how: str = "left", told_by: tuple[str, ...] = ()
 ) -> DataFrame:

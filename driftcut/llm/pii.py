@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftcut.functions.evaluation import once
-from driftcut.llm.documents import KEY, keyed, unpacked, with_findings
+from driftcut.llm.documents import KEY, keyed, sparse, unpacked, with_findings
 from driftcut.llm.expressions import before, let, running
 from driftcut.llm.pii_patterns import DETECTORS, TERM_CHARACTER, Detector, locate, mentions
 from driftcut.operators.skew import lookup_counted
@@ -125,7 +125,7 @@ def _revealing_terms(docs: DataFrame, policy: Policy) -> DataFrame:
             .groupBy(*KEY)
             .agg(F.expr("collect_set(term) AS revealing"))
         )
-        return store(revealing, "revealing-terms")
+        return sparse(store(revealing, "revealing-terms"), "size(revealing) + length(array_join(revealing, '')) div 8")
 
 
 def _edits(text: Column, revealing: Column, policy: Policy) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftcut.llm.batches import Words, bounds_of, hash_strings, lists, ranges, segment_sums, slices
-from driftcut.llm.documents import KEY, KEY_SCHEMA, keyed, unpacked, with_findings
+from driftcut.llm.documents import KEY, KEY_SCHEMA, co_located, keyed, unpacked, with_findings
 from driftcut.llm.expressions import or_no_spans, span, without
 from driftcut.operators.skew import lookup_counted
 from driftcut.workspace import Scratch, store
@@ -170,4 +170,4 @@ def clean(docs: DataFrame, limits: Limits = Limits(), host: str = "source") -> D
     kept = _verdicts(docs, limits, host).where("kept").select(*KEY, "removed_lines").distinct()
     shortened = F.array_join(without(F.split("text", "\n"), F.col("removed_lines")), "\n")
     text = F.when(F.size("removed_lines") > 0, shortened).otherwise(F.col("text"))
-    return unpacked(with_findings(docs, kept, "inner", told_by=(host,)), text)
+    return unpacked(with_findings(docs, co_located(kept), "inner", told_by=(host,)), text)

@@ -24,7 +24,8 @@ def test_merged_spans_cover_and_cut_the_same_words(spark):
     merged = merge_spans(F.col("spans"))
     line = F.lit("  " + "".join(f"{word} " for word in range(25)))
     rows = spark.createDataFrame(cases, "spans array<struct<start: int, end: int>>")
-    for spans, union, size, rest in rows.select("spans", merged, covered(merged), cut_words(line, " ", merged)).collect():
+    found = rows.select("spans", merged, covered(merged), cut_words(line, " ", merged))
+    for spans, union, size, rest in found.collect():
         inside = {word for start, end in spans for word in range(start, end)}
         assert [word for start, end in union for word in range(start, end)] == sorted(inside)
         assert all(one.end < other.start for one, other in zip(union, union[1:]))

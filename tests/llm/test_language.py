@@ -48,7 +48,8 @@ def test_training_does_not_depend_on_partitioning(labelled, model):
 def test_a_prediction_is_the_softmax_of_the_mean_embedding(model):
     words = ["ta", "ne", "ta", "kata", "tasch"]
     features, _ = subwords(pa.array(words), SMALL.buckets)
-    odds = np.exp(model.embeddings[features].mean(axis=0) @ model.weights * model.sharpness * len(features) ** model.growth)
+    logits = model.embeddings[features].mean(axis=0) @ model.weights
+    odds = np.exp(logits * model.sharpness * len(features) ** model.growth)
     assert model.probabilities(pa.array(["Ta, ne 12 ta\nKATA tasch!"]))[0] == pytest.approx(odds / odds.sum(), abs=1e-4)
 
 

@@ -51,7 +51,8 @@ def test_repeats_equal_brute_force_however_prefixes_are_split(spark, tight_limit
         expected.append((doc_id, len(words), len(removed), [w for at, w in enumerate(words) if at not in removed]))
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         found = repeats.find_repeats(documents(spark, rows), subtree_leaves=leaves).collect()
-    assert in_order((r.doc_id, r.n_words, r.n_removed, r.remainder.encode().split()) for r in found) == in_order(expected)
+    kept = [(row.doc_id, row.n_words, row.n_removed, row.remainder.encode().split()) for row in found]
+    assert in_order(kept) == in_order(expected)
 
 
 def test_removal_keeps_columns_and_spacing(spark):

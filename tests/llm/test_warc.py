@@ -66,7 +66,8 @@ def segment(origin: str, number: int, block: bytes, total: int | None = None, **
 
 
 def test_damage_is_reported_record_by_record(spark, tmp_path):
-    block = b"HTTP/1.1 200 OK\r\ntransfer-encoding:\r\n Chunked\r\n\r\n3;x=y\r\nabc\r\nA\r\n0123456789\r\n0\r\nT: v\r\n\r\n"
+    block = b"HTTP/1.1 200 OK\r\ntransfer-encoding:\r\n Chunked\r\n\r\n"
+    block += b"3;x=y\r\nabc\r\nA\r\n0123456789\r\n0\r\nT: v\r\n\r\n"
     one, two, three, total = block[:55], block[55:70], block[70:], len(block)
     names = ("sound", "gap", "open", "short", "torn", "conflict")
     starts = [segment(name, 1, one) for name in names]
@@ -94,7 +95,7 @@ def test_damage_is_reported_record_by_record(spark, tmp_path):
 
 
 def test_a_record_above_16_mib_is_still_valid_gzip(spark, tmp_path):
-    page = spark.sql(f"SELECT 1 AS page_id, 'http://a.test/' AS url, repeat('x', {2**24} + int(id)) AS html FROM range(1)")
+    page = spark.range(1).selectExpr("id AS page_id", "'a' AS url", f"repeat('x', {2**24} + int(id)) AS html")
     warc.write_archives(page, str(tmp_path / "out"), warc.Layout(segment_bytes=2**25))
     archives = b"".join(file.read_bytes() for file in (tmp_path / "out").glob("*.warc.gz"))
     assert gzip.decompress(archives).endswith(b"x\r\n0\r\n\r\n\r\n\r\n")
