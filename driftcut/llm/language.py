@@ -55,8 +55,8 @@ def train(labelled: DataFrame, training: Training = Training()) -> LanguageModel
     return fit(list(sample["subwords"].to_numpy()), sample["lang"].to_pylist(), training)
 
 
-def _predict(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    model = shared.value
+def _predict(batches: Iterable[pa.RecordBatch], fields: Broadcast) -> Iterator[pa.RecordBatch]:
+    model = LanguageModel(**fields.value)
     for batch in slices(batches, max_bytes=_SLICE_BYTES):
         probabilities = model.probabilities(batch["text"])
         known = pc.match_substring_regex(batch["text"], _LETTER)
@@ -82,5 +82,6 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
     if model is None:
         return texts.selectExpr("doc_id", f"'{UNDETERMINED}' AS lang_pred", "0D AS score", "false AS accepted")
-    predict = partial(_predict, shared=docs.sparkSession.sparkContext.broadcast(model))
+    # A broadcast names classes instead of carrying them, and executors need not have this package.
+    predict = partial(_predict, fields=docs.sparkSession.sparkContext.broadcast(vars(model)))
     return texts.mapInArrow(predict, "doc_id bigint, lang_pred string, score double, accepted boolean")
