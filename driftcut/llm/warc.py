@@ -256,9 +256,10 @@ def index_captures(records: DataFrame) -> DataFrame:
 
     It has ``page_id``, the full payload's ``payload_bytes`` and ``payload_digest``, ``record_type``, and
     for a revisit the page that it ``refers_to``. Where a payload is damaged or absent, its size is null.
+    Damage that hides even a record's type gives a row without one.
     """
     captures = store(
-        records.where("record_type IN ('response', 'revisit')")
+        records.where("record_type IN ('response', 'revisit') OR error IS NOT NULL")
         .selectExpr(
             "record_id",
             "page_id",
@@ -270,7 +271,7 @@ def index_captures(records: DataFrame) -> DataFrame:
         .distinct(),
         "captures",
     )
-    responses = captures.where("record_type = 'response'")
+    responses = captures.where("record_type IS DISTINCT FROM 'revisit'")
     revisits = captures.where("record_type = 'revisit'").drop("payload_bytes")
     targets = responses.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", "payload_bytes")
     popular = hot_keys(revisits.groupBy("refers_to_record").count(), ["refers_to_record"], "count")
