@@ -4,6 +4,9 @@ Vertices are hashed into blocks of bounded size. One end of every edge is its pi
 that share a pivot and have their other ends in one block form a bundle. To multiply, each of a
 bundle's two blocks sums the values of its own ends and sends the sum across. A hub is always the
 pivot, so its edges stay spread over all blocks and its own block sees one bundle from each.
+
+The edges are checkpointed once, partitioned by block, and the messages of each product are cogrouped
+with them there. Only vectors are ever shuffled or written again.
 """
 
 import math
@@ -20,10 +23,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from driftcut.operators.arrays import grouping, sum_groups, sum_partials, to_vectors
 from driftcut.operators.graph import Graph
 from driftcut.settings import BLOCK_CELLS
-from driftcut.workspace import LoopState
+from driftcut.workspace import LoopState, materialize_in_place
 
 Batches = Iterator[pa.RecordBatch]
 
+_FIXED = pa.schema({"block": pa.int32(), "vertices": pa.binary(), "edges": pa.binary()})
 _STORED = pa.schema({"block": pa.int32(), "data": pa.binary(), "kept": pa.binary(), "partial": pa.binary()})
 
 # Packed floats gain nothing from Parquet's encodings.
@@ -34,16 +38,17 @@ _AS_IS = {
 }
 
 # Channel 2p of a block carries the sums of its bundles whose pivots lie in block p, and 2p + 1 of
-# those whose other ends do. The negative channels carry the block itself.
+# those whose other ends do. The negative channels carry the block's own vectors.
 _MESSAGE = pa.schema({"block": pa.int32(), "channel": pa.int32(), "data": pa.binary()})
-_ITSELF, _KEPT = -2, -1
+_STATE, _KEPT = -2, -1
 
 
 class Block(SimpleNamespace):
     """The vertices of one block, by rising id. Vectors are columns, with one row per vertex.
 
     ``state`` is for arrays that every step uses. ``kept`` is for large ones that only the first
-    and last step of a chain need; it bypasses the shuffles between them.
+    and last step of a chain need; it bypasses the shuffles between them. The edges, from
+    ``ends_by_bundle`` to ``channel_starts``, are there only in the steps that follow a product.
     """
 
     number: int
@@ -68,7 +73,24 @@ class BlockGraph:
         spread = min(spark.sparkContext.defaultParallelism, math.ceil(4 * load))
         self.count = max(2, spread, math.ceil(load))
         self._state = LoopState(spark, "blocks", _AS_IS)
-        self._rows = _cut(graph, self.count)
+        self._fixed = materialize_in_place(self._by_block(_cut(graph, self.count)).sortWithinPartitions("block"))
+        self._rows = self._fixed.selectExpr("block", "vertices AS data", "binary(NULL) AS kept")
+
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.count, "block")
+
+    def _at_blocks(self, messages: DataFrame, handle: Callable, schema: pa.Schema) -> DataFrame:
+        arriving = self._by_block(messages).groupBy("block")
+        return arriving.cogroup(self._fixed.groupBy("block")).applyInArrow(handle, from_arrow_schema(schema))
+
+    def chain(self, start: Callable, *steps: Callable, with_kept: bool = False) -> DataFrame:
+        """The plan that ``advance`` runs."""
+        rows = self._rows.mapInArrow(_first(start), from_arrow_schema(_MESSAGE))
+        for step in (None, *steps[:-1]):
+            rows = self._at_blocks(rows, _middle(step), _MESSAGE)
+        if with_kept:
+            rows = rows.union(self._rows.selectExpr("block", str(_KEPT), "kept"))
+        return self._at_blocks(rows, _last(steps[-1]), _STORED)
 
     def advance(self, start: Callable, *steps: Callable, with_kept: bool = False) -> np.ndarray:
         """Run a chain of products and store the blocks as the functions leave them.
@@ -77,14 +99,7 @@ class BlockGraph:
         the next. The last step returns any array instead; their flat sum over blocks is the result.
         It finds ``block.kept`` empty unless ``with_kept`` is set.
         """
-        message, destination = from_arrow_schema(_MESSAGE), F.col("block")
-        rows = self._rows.mapInArrow(_first(start), message)
-        for step in steps[:-1]:
-            rows = rows.repartitionById(self.count, destination).mapInArrow(_middle(step), message)
-        if with_kept:
-            rows = rows.union(self._rows.selectExpr("block", str(_KEPT), "kept"))
-        rows = rows.repartitionById(self.count, destination)
-        stored = self._state.replace(rows.mapInArrow(_last(steps[-1]), from_arrow_schema(_STORED)))
+        stored = self._state.replace(self.chain(start, *steps, with_kept=with_kept))
         self._rows = stored.drop("partial")
         return sum_partials(stored.selectExpr("block AS part", "partial"), self.count)
 
@@ -130,7 +145,7 @@ def _cut(graph: Graph, count: int) -> DataFrame:
         vertices.repartitionById(count, "number")
         .groupBy("number")
         .cogroup(far_ends.union(pivots).repartitionById(count, "block").groupBy("block"))
-        .applyInArrow(_assemble, from_arrow_schema(_STORED))
+        .applyInArrow(_assemble, from_arrow_schema(_FIXED))
     )
 
 
@@ -142,82 +157,83 @@ def _assemble(vertices: pa.Table, ends: pa.Table) -> pa.Table:
     opens_bundle[1:] = (channel[1:] != channel[:-1]) | (pivot[1:] != pivot[:-1])
     row, bundle, bundles = ids.searchsorted(vertex), opens_bundle.cumsum() - 1, opens_bundle.sum()
     channels, starts = np.unique(channel[opens_bundle], return_index=True)
-    block = Block(
-        number=int(number[0]),
-        ids=ids,
-        neighbours=neighbours[:, None].astype(float),
-        has_loop=has_loop[:, None],
+    packed_vertices = _pack(
+        number=int(number[0]), ids=ids, neighbours=neighbours[:, None].astype(float), has_loop=has_loop[:, None]
+    )
+    packed_edges = _pack(
         ends_by_bundle=grouping(row, bundle, bundles),
         ends_by_vertex=grouping(bundle, row, len(ids)),
         channels=channels,
         channel_starts=np.append(starts, bundles),
-        state={},
-        kept={},
     )
-    return pa.Table.from_batches([_to_store(block, b"")])
+    return pa.table([number[:1], [packed_vertices], [packed_edges]], schema=_FIXED)
 
 
-def _pack(block: Block, **extra) -> bytes:
-    return pickle.dumps(vars(block) | {"kept": {}} | extra, pickle.HIGHEST_PROTOCOL)
+def _pack(**fields) -> bytes:
+    return pickle.dumps(fields, pickle.HIGHEST_PROTOCOL)
 
 
-def _to_store(block: Block, partial: bytes) -> pa.RecordBatch:
-    kept = pickle.dumps(block.kept, pickle.HIGHEST_PROTOCOL)
-    return pa.record_batch([[block.number], [_pack(block)], [kept], [partial]], schema=_STORED)
+def _unpack(*parts: pa.BinaryScalar) -> Block:
+    block = Block(state={}, kept={})
+    for part in parts:
+        if part.is_valid:
+            vars(block).update(pickle.loads(part.as_buffer()))
+    return block
 
 
 def _stored_blocks(batches: Batches) -> Iterator[Block]:
     for batch in batches:
-        for data, kept in zip(batch["data"], batch["kept"]):
-            yield Block(**pickle.loads(data.as_buffer()) | {"kept": pickle.loads(kept.as_buffer())})
+        yield from map(_unpack, batch["data"], batch["kept"])
 
 
-def _send(block: Block, vectors: np.ndarray) -> Batches:
+def _send(block: Block, vectors: np.ndarray) -> pa.Table:
     """One row per channel. Both sides keep their bundles in the same order, so no ids are sent."""
     row_type = np.dtype((vectors.dtype, vectors.shape[1:]))
-    yield pa.record_batch([[block.number], [_ITSELF], [_pack(block, row_type=row_type)]], schema=_MESSAGE)
-
+    own = pa.table([[block.number], [_STATE], [_pack(state=block.state, row_type=row_type)]], schema=_MESSAGE)
     offsets = (block.channel_starts * row_type.itemsize).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(sum_groups(vectors, block.ends_by_bundle))]
     data = pa.Array.from_buffers(pa.binary(), len(block.channels), buffers)
     peer, side = np.divmod(block.channels, 2)
-    yield pa.record_batch([peer, 2 * block.number + 1 - side, data], schema=_MESSAGE)
+    return pa.concat_tables([own, pa.table([peer, 2 * block.number + 1 - side, data], schema=_MESSAGE)])
 
 
-def _receive(batches: Batches) -> Iterator[tuple[Block, np.ndarray]]:
-    """The block of one partition, unless it has no vertices, and its rows of the product."""
-    batches = list(batches)
-    if not batches:
-        return
-    rows = pa.Table.from_batches(batches).cast(_MESSAGE).sort_by("channel").combine_chunks()
+def _receive(messages: pa.Table, fixed: pa.Table) -> tuple[Block, pa.Buffer]:
+    """The block with its own vectors, and the sums that were sent to it."""
+    rows = messages.cast(_MESSAGE).sort_by("channel").combine_chunks()
     data, own = rows["data"].chunk(0), np.count_nonzero(rows["channel"].to_numpy() < 0)
-    block = Block(**pickle.loads(data[0].as_buffer()))
-    if own > 1:
-        block.kept = pickle.loads(data[1].as_buffer())
     _, offsets, values = data.buffers()
     begin, end = np.frombuffer(offsets, np.int32)[[own, len(data)]]
-    yield block, sum_groups(np.frombuffer(values[begin:end], block.row_type), block.ends_by_vertex)
+    return _unpack(fixed["vertices"][0], fixed["edges"][0], *data[:own]), values[begin:end]
+
+
+def _product(block: Block, sums: pa.Buffer) -> np.ndarray:
+    return sum_groups(np.frombuffer(sums, block.row_type), block.ends_by_vertex)
 
 
 def _first(start: Callable) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for block in _stored_blocks(batches):
-            yield from _send(block, start(block))
+            first = start(block)
+            yield pa.record_batch([[block.number], [_STATE], [_pack(state=block.state, first=first)]], schema=_MESSAGE)
 
     return run
 
 
-def _middle(step: Callable) -> Callable[[Batches], Batches]:
-    def run(batches: Batches) -> Batches:
-        for block, product in _receive(batches):
-            yield from _send(block, step(block, product))
+def _middle(step: Callable | None) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Send on what the step returns or, without a step, the first vectors of the chain."""
+
+    def run(messages: pa.Table, fixed: pa.Table) -> pa.Table:
+        block, sums = _receive(messages, fixed)
+        return _send(block, step(block, _product(block, sums)) if step else block.first)
 
     return run
 
 
-def _last(step: Callable) -> Callable[[Batches], Batches]:
-    def run(batches: Batches) -> Batches:
-        for block, product in _receive(batches):
-            yield _to_store(block, np.asarray(step(block, product), dtype=float).tobytes())
+def _last(step: Callable) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def run(messages: pa.Table, fixed: pa.Table) -> pa.Table:
+        block, sums = _receive(messages, fixed)
+        partial = np.asarray(step(block, _product(block, sums)), dtype=float).tobytes()
+        data = _pack(**pickle.loads(fixed["vertices"][0].as_buffer()), state=block.state)
+        return pa.table([[block.number], [data], [_pack(kept=block.kept)], [partial]], schema=_STORED)
 
     return run
