@@ -5,9 +5,10 @@ import pytest
 
 from driftcut.operators.arrays import sum_partials
 from driftcut.operators.blocks import BlockGraph
-from driftcut.operators.eigen import ConvergenceWarning, lowest_eigenpairs, span_within, values_within
+from driftcut.operators.convergence import ConvergenceWarning
+from driftcut.operators.eigen import lowest_eigenpairs, span_within, values_within
 from driftcut.settings import HOT_KEY_ROWS, configured
-from tests.helpers import BARBELL, graph_of, records, thorough
+from tests.helpers import BARBELL, graph_of, records, shuffled_bytes, thorough
 from tests.models import DenseGraph
 
 SHAPES = {
@@ -93,6 +94,17 @@ def test_a_hubs_edges_are_spread_over_the_blocks(spark, tight_limits):
     assert np.ravel(product).tolist() == (dense.adjacency @ dense.ids).tolist()
 
 
+def test_products_shuffle_vectors_but_no_edges(spark):
+    clique = graph_of(spark, list(combinations(range(300), 2)))
+    blocks = BlockGraph(clique, width=1)
+    steps = [lambda block: block.neighbours, *[lambda block, product: product] * 2, lambda _, product: product.sum()]
+    plan = blocks.chain(*steps)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("FlatMapCoGroupsInArrow") == len(steps)
+    totals = []
+    assert shuffled_bytes(spark, lambda: totals.extend(blocks.advance(*steps))) < clique.edge_count / 2
+    assert totals == [300 * 299**4]
+
+
 def test_partials_are_summed_as_a_tree(spark):
     rows = [(part, np.array([part, 1.0]).tobytes()) for part in range(5000)]
     total = sum_partials(spark.createDataFrame(rows, "part int, partial binary"), 5000)
