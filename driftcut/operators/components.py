@@ -1,18 +1,14 @@
 """Connected components and degree cores."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftcut.defaults import MIN_DEGREE
-from driftcut.operators.blocks import Block, BlockGraph
 from driftcut.operators.graph import Graph
-from driftcut.operators.skew import hot_keys, lookup
+from driftcut.operators.skew import broadcast_if_few, hot_keys, lookup
 from driftcut.settings import HOT_KEY_ROWS
 from driftcut.workspace import LoopState, materialize, observed
 
-PEELS_PER_CHECK = 6
-
 
 def component_labels(graph: Graph) -> DataFrame:
     """``vertex_id`` and ``component_id``, the smallest id that can be reached from it.
@@ -77,24 +73,24 @@ def largest_component(graph: Graph) -> Graph:
 def degree_core(graph: Graph, min_degree: int = MIN_DEGREE) -> DataFrame:
     """``vertex_id`` and final ``degree`` of what is left when pruning is repeated to the end.
 
-    The degrees among the remaining vertices are the adjacency matrix times their indicator, so
-    each removal is one product and no edge table is rewritten.
+    Each wave takes the vertices that have just fallen below ``min_degree`` and lowers the degrees of
+    their neighbours. As long as they have few edges, only those losses are shuffled.
     """
-
-    def remaining(block: Block) -> np.ndarray:
-        return block.state.setdefault("remaining", np.ones_like(block.neighbours))
-
-    def peel(block: Block, neighbours: np.ndarray) -> np.ndarray:
-        degree = (neighbours + 2 * block.has_loop) * block.state["remaining"]
-        block.state.update(degree=degree, remaining=(degree >= min_degree) * 1.0)
-        return block.state["remaining"]
-
-    def count_removed(block: Block, neighbours: np.ndarray) -> np.ndarray:
-        before = block.state["remaining"]
-        return (before - peel(block, neighbours)).sum(axis=0)
-
-    blocks = BlockGraph(graph, width=1)
-    while blocks.advance(remaining, *[peel] * (PEELS_PER_CHECK - 1), count_removed).any():
-        pass
-    final = blocks.vectors(lambda block: block.state["degree"])
-    return final.selectExpr("vertex_id", "bigint(vector[0]) AS degree").where(f"degree >= {min_degree}")
+    state = LoopState(graph.edges.sparkSession, "core")
+    arcs = graph.edges.where("src != dst").selectExpr("stack(2, src, dst, dst, src) AS (vertex_id, neighbour)")
+    left, weak = graph.vertices.drop("has_loop"), f"degree < {min_degree}"
+    while True:
+        left, frontier = observed(left, edges=f"sum(if({weak} AND degree > 0, neighbours, 0))")
+        left = state.replace(left)
+        edges, strong = frontier.get["edges"], left.where(f"NOT {weak}")
+        if not edges:
+            return strong.drop("neighbours")
+        removed = broadcast_if_few(left.where(f"{weak} AND degree > 0 AND neighbours > 0").select("vertex_id"), edges)
+        losses = (
+            arcs.join(removed, "vertex_id", "left_semi")
+            .groupBy(F.expr("neighbour AS vertex_id"))
+            .agg(F.expr("count(1) AS lost"))
+        )
+        left = strong.join(broadcast_if_few(losses, edges), "vertex_id", "left").selectExpr(
+            "vertex_id", "degree - coalesce(lost, 0) AS degree", "neighbours"
+        )

@@ -1,9 +1,10 @@
 import random
+from itertools import combinations
 
 import pytest
 
 from driftcut.operators import components, graph, partitions
-from tests.helpers import graph_of, tuples
+from tests.helpers import graph_of, shuffled_bytes, thorough, tuples
 
 
 def test_repeats_collapse_and_loops_count_twice(spark):
@@ -24,6 +25,20 @@ def test_the_core_peels_a_long_tail(spark):
     assert tuples(components.degree_core(graph_of(spark, lasso), 2)) == [(0, 2), (1, 2), (2, 2), (99, 2)]
 
 
+@pytest.mark.parametrize("length", [100, thorough(600)])
+def test_the_core_peels_a_band_from_both_ends(spark, length):
+    band = [(vertex, vertex + step) for vertex in range(length) for step in range(1, 5) if vertex + step < length]
+    clique = list(combinations(range(-8, 0), 2))
+    assert tuples(components.degree_core(graph_of(spark, band + clique))) == [(vertex, 7) for vertex in range(-8, 0)]
+
+
+def test_a_wave_shuffles_only_what_it_removes(spark, tight_limits):
+    kite = graph_of(spark, [*combinations(range(300), 2), (0, 300), (300, 301), (301, 302)])
+    core = []
+    assert shuffled_bytes(spark, lambda: core.extend(tuples(components.degree_core(kite, 2)))) < 1000
+    assert core == [(vertex, 299) for vertex in range(300)]
+
+
 @pytest.mark.parametrize("order", ["ascending", "shuffled", "zigzag"])
 def test_a_long_path_is_one_component(spark, order):
     path = {
