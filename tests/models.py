@@ -80,6 +80,10 @@ class DenseGraph:
         vectors = np.linalg.eigh(self.laplacian(normalized))[1][:, :components]
         return vectors * self.scaling[:, None] if normalized else vectors
 
+    def largest_component(self) -> np.ndarray:
+        reachable = np.linalg.matrix_power(self.adjacency + np.eye(len(self.ids)) > 0, len(self.ids))
+        return reachable[reachable.sum(axis=1).argmax()]
+
     def column(self, rows: list[dict], name: str) -> list:
         """A result column in vertex order; the rows must list every vertex once."""
         rows = sorted(rows, key=lambda row: row["vertex_id"])
