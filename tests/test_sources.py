@@ -5,8 +5,8 @@ import gzip
 import pytest
 
 from driftcut.plans import datasets
-from driftcut.settings import configured
-from driftcut.sources import event_logs
+from driftcut.settings import SPREAD_FILE_BYTES, configured
+from driftcut.sources import edge_files, event_logs
 from driftcut.sources.lines import parse_items, read_line_stream
 from driftcut.sources.tables import read_table
 from tests.awkward_tables import BAD_TIMES
@@ -56,6 +56,37 @@ def test_gzip_edge_files_in_three_formats(spark, tmp_path_factory, folder):
     ]
 
 
+def test_every_line_of_a_mixed_folder_keeps_its_true_name(spark, tmp_path_factory, folder):
+    names = {
+        "plain.csv": "plain.csv",
+        "my links+100%25 [a]#.csv.gz": "my links+100%25 [a]#.csv.gz",
+        "friend.txt.gz/part-0.gz": "friend.txt.gz",
+        "friend.txt.gz/day=2/part-1": "friend.txt.gz",
+        "007": "007",
+        "file_name=a%2Fb c/part-0": "a/b c",
+        "file_name=__HIVE_DEFAULT_PARTITION__/part-0": "",
+    }
+    data = tmp_path_factory.mktemp("edges") / "odd root%"
+    for number, (path, name) in enumerate(names.items()):
+        text = f"# note\n{number}{datasets.SEPARATORS.get(name, ',')}9\nbad {number}".encode()
+        (data / path).parent.mkdir(parents=True, exist_ok=True)
+        (data / path).write_bytes(gzip.compress(text) if path.endswith(".gz") else text)
+    (data / "_unread.csv").write_text("1,2")
+    with pytest.warns(edge_files.HiddenFileWarning, match="_unread.csv"):
+        edges = datasets.load_edge_folder(spark, str(data), folder.path)
+    numbered = sorted((name, number) for number, name in enumerate(names.values()))
+    assert tuples(edges) == [(name, number, 9, 1.0) for name, number in numbered]
+    assert tuples(read_table(folder / "rejected_lines")) == [(name, f"bad {number}") for name, number in numbered]
+
+
+def test_the_lines_of_a_large_gzip_file_are_spread(spark, tmp_path, tight_limits):
+    (tmp_path / "large.csv.gz").write_bytes(gzip.compress(b"1,2\n" * 800))
+    with configured(spark, {SPREAD_FILE_BYTES.key: 10}):
+        lines = edge_files.read_edge_lines(spark, str(tmp_path / "large.csv.gz"))
+    shares = lines.selectExpr("file_name", "spark_partition_id() AS task").groupBy("file_name", "task").count()
+    assert tuples(shares.drop("task")) == [("large.csv.gz", 100)] * 8
+
+
 def test_an_unknown_dataset_needs_settings(spark):
     with pytest.raises(ValueError, match="no settings"):
         datasets.partition_dataset(spark, "anywhere", "unknown.txt")
