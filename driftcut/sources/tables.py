@@ -2,6 +2,7 @@
 
 from bisect import bisect_left
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from driftcut.sources.folders import Folder
 
 VERSION = "version-"
 BATCH = "batch_id="
+VOLUME = "volume="
+
+_NEVER_FULL = 2**62
 
 
 def write_table(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -35,19 +39,42 @@ def read_table(folder: Folder) -> DataFrame:
 class BatchLog:
     """An append-only table, partitioned by ``batch_id``, that takes each batch exactly once.
 
-    Batches are numbered from 0 without gaps.
+    Batches are numbered from 0 without gaps. So that a live job does not pile up folders, older batches
+    are merged into volumes of ``volume_batches``, sorted by ``sort_by``, in the table ``<folder>_archive``.
+    The folders of merged batches are removed if this very object wrote them, and otherwise ignored.
     """
 
-    def __init__(self, folder: Folder, schema: str):
+    def __init__(self, folder: Folder, schema: str, volume_batches: int = 256, sort_by: Sequence[str] = ("batch_id",)):
         self.folder = folder
+        self._archive = Folder(folder.spark, f"{folder.path.rstrip('/')}_archive")
         self._schema = f"{schema}, batch_id bigint"
+        self._volume_batches, self._sort_by = volume_batches, sort_by
+        self._written: set[int] = set()
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Store the batch unless it is there already; tell whether it was new."""
-        return self.folder.publish(f"{BATCH}{batch_id}", rows)
+        new = not self.has(batch_id) and self.folder.publish(f"{BATCH}{batch_id}", rows)
+        if new:
+            self._written.add(batch_id)
+        # The newest full volume stays as it is, for readers that are still at it.
+        volumes, pending = divmod(batch_id + 1, self._volume_batches)
+        if volumes > 1 and not pending:
+            self._merge(volumes - 2)
+        return new
+
+    def _merge(self, volume: int) -> None:
+        batch_ids = range(volume * self._volume_batches, (volume + 1) * self._volume_batches)
+        self._archive.publish(f"{VOLUME}{volume}", self.read(batch_ids).orderBy(*self._sort_by))
+        for batch_id in self._written.intersection(batch_ids):
+            merged = self.folder / f"{BATCH}{batch_id}"
+            merged.file_system.delete(merged.location, True)
+            self._written.remove(batch_id)
+
+    def _volume_of(self, batch_id: int) -> Folder:
+        return self._archive / f"{VOLUME}{batch_id // self._volume_batches}"
 
     def has(self, batch_id: int) -> bool:
-        return (self.folder / f"{BATCH}{batch_id}").exists()
+        return (self.folder / f"{BATCH}{batch_id}").exists() or self._volume_of(batch_id).exists()
 
     def size(self) -> int:
         """The number of batches. A live job has too many to list them at every trigger."""
@@ -57,15 +84,24 @@ class BatchLog:
         return bisect_left(range(bound), True, lo=bound // 2, key=lambda batch_id: not self.has(batch_id))
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """The given batches (all by default), with their ``batch_id``."""
+        """The given consecutive batches (all by default), with their ``batch_id``."""
         spark = self.folder.spark
-        if batch_ids is None:
-            paths = [self.folder.path] if self.has(0) else []
-        else:
-            paths = [(self.folder / f"{BATCH}{batch_id}").path for batch_id in batch_ids]
-        if not paths:
+        batch_ids = range(self.size()) if batch_ids is None else batch_ids
+        if not batch_ids:
             return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{self._schema}>>)) LIMIT 0")
-        return spark.read.schema(self._schema).option("basePath", self.folder.path).parquet(*paths)
+        volumes, singles, parts = [], [], []
+        for start in range(batch_ids[0] - batch_ids[0] % self._volume_batches, batch_ids[-1] + 1, self._volume_batches):
+            if self._volume_of(start).exists():
+                volumes.append(self._volume_of(start).path)
+            else:
+                wanted = range(max(start, batch_ids[0]), min(start + self._volume_batches, batch_ids[-1] + 1))
+                singles += [(self.folder / f"{BATCH}{batch_id}").path for batch_id in wanted]
+        if volumes:
+            archived = spark.read.schema(self._schema).parquet(*volumes)
+            parts.append(archived.where(F.col("batch_id").between(batch_ids[0], batch_ids[-1])))
+        if singles:
+            parts.append(spark.read.schema(self._schema).option("basePath", self.folder.path).parquet(*singles))
+        return reduce(DataFrame.unionByName, parts)
 
     def previous(self, batch_id: int) -> DataFrame:
         """The rows of the batch just before ``batch_id``; none for the first."""
@@ -93,7 +129,7 @@ class KeyedTable:
         compact_every: int = 16,
     ):
         self.changes = BatchLog(folder / "changes", schema)
-        self._compacted = BatchLog(folder / "compacted", schema)
+        self._compacted = BatchLog(folder / "compacted", schema, volume_batches=_NEVER_FULL)
         self._keys = list(keys)
         self._deleted_if = deleted_if
         self._compact_every = compact_every
@@ -105,8 +141,12 @@ class KeyedTable:
         if self._keys and not pending:
             self._compacted.append(self.read(before=batch_id + 1), compactions - 1)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that the batch ``before`` found."""
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that the batch ``before`` found.
+
+        ``only`` has some of the key columns. Rows that match none of its rows are left out before the
+        versions are merged, so they are not shuffled if it is broadcast.
+        """
         before = self.changes.size() if before is None else before
         if not self._keys:
             return self.changes.previous(before)
@@ -115,6 +155,8 @@ class KeyedTable:
         rows = self.changes.read(recent)
         if compactions:
             rows = rows.unionByName(self._compacted.previous(compactions).withColumn("batch_id", F.lit(-1)))
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi").select(rows.columns)
         if len(recent) + bool(compactions) > 1:
             values = rows.drop(*self._keys, "batch_id").columns
             rows = rows.groupBy(*self._keys).agg(*(F.expr(f"max_by({v}, batch_id) AS {v}") for v in values))
