@@ -83,9 +83,10 @@ def find_contamination(
     ``doc_id``, ``n_words``, the word ``spans`` inside any occurrence of a window, their ``n_hit``
     words, and the distinct ``item_ids`` quoted.
 
-    Null and empty texts have no words on either side. An item without an id causes hits but is not
-    listed. Repeated rows and null or shared document ids are judged row by row. Other columns are
-    ignored. An empty benchmark hits nothing.
+    Null and empty texts have no words on either side, and long ones are searched to the end. An item
+    without an id causes hits but is not listed; a repeated one is listed once. Repeated rows and null or
+    shared document ids are judged row by row. Other columns are ignored. An empty benchmark hits
+    nothing, and no documents give no rows.
     """
     hits = _hits(docs, benchmark, window_words, max_broadcast_bytes)
     sizes = keyed(docs, "doc_id").select(*KEY, "doc_id", word_count(F.col("text"), SEPARATORS).alias("n_words"))

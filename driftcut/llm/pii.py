@@ -183,8 +183,9 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     marks each occurrence of a term that reveals an entity of the same document. It is generalised,
     or removed if its generalisation reveals too much as well. Documents without entities stay whole.
 
-    A null text is empty. Repeated rows count as documents, but equal texts lend support only once.
-    Null or shared ids are judged row by row. Other columns are ignored; no rows give no rows.
+    A null text is empty, and a long one is searched to the end. Repeated rows count as documents, but
+    equal texts lend support only once. Null or shared ids are judged row by row. Other columns are
+    ignored, and no rows give no rows.
     """
     spans = F.transform("edits", lambda one: one.dropFields("order", "byte_start", "byte_end"))
     return _with_edits(docs.select("doc_id", "text"), policy).select(

@@ -159,8 +159,9 @@ def assess(docs: DataFrame, limits: Limits = Limits(), host: str = "source") ->
 
     Across documents, lines are compared without case, punctuation, spacing or the value of numbers.
     Equal texts count as one document there, so copies and repeated rows do not deplete each other
-    and are left to deduplication. A null text is empty and fails. Null is a host of its own. Null or
-    shared ids are judged row by row. Other columns are ignored; no rows give no rows.
+    and are left to deduplication. A null text is empty and fails; a long one is measured whole. Null is
+    a host of its own. Null or shared ids are judged row by row. Other columns are ignored, and no rows
+    give no rows.
     """
     return _verdicts(docs, limits, host).drop(*KEY)
 

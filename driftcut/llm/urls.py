@@ -168,8 +168,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], settings: MarkovSettings
     the training data and decide where they fit; of equally long ones, one that blocks wins. Elsewhere
     the models decide, and they allow everything unless the rules gave examples of both verdicts.
 
-    A null URL, or one without ``://``, has an empty host and path. Repeated rows get the same verdict
-    and train once. Ids are passed through, nulls included. Other columns are ignored.
+    A null URL, or one without ``://``, has an empty host and path; a long one is scored whole. Repeated
+    rows get the same verdict and train once. Ids are passed through, nulls included. Other columns are
+    ignored, and no rows give no rows.
     """
     ruled = apply_rules(pages, rules)
     scores = score_addresses(ruled, settings)
