@@ -11,15 +11,25 @@ from pyspark.sql import functions as F
 from driftcut.defaults import HORIZON, PLACES
 from driftcut.functions.times import interval_end, interval_number
 from driftcut.operators.ordering import look_back
-from driftcut.operators.ranking import leaders_over_time
+from driftcut.operators.ranking import leaders_over_time, top_places
 
 
-def ones_totals(numbered: DataFrame, window: int = HORIZON, keys: Sequence[str] = ()) -> DataFrame:
-    """Each stream's rows, its ones, and the ones among its last ``window`` rows."""
-    return numbered.groupBy(*keys).agg(
-        F.expr("count(1) AS rows_seen"),
-        F.expr("count_if(bit) AS total_ones"),
-        F.expr(f"count_if(bit AND age < {window}) AS recent_ones"),
+def ones_totals(
+    bits: DataFrame, order_by: Sequence[str], window: int = HORIZON, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Each stream's rows, its ones, and the ones among its last ``window`` rows.
+
+    The rows need no numbers. Up to Spark's ``windowGroupLimitThreshold``, a task sends on only its newest.
+    """
+    newest = top_places(bits, [F.desc(name) for name in order_by], window, keys)
+    return (
+        bits.unionByName(newest, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            F.expr("count_if(place IS NULL) AS rows_seen"),
+            F.expr("count_if(place IS NULL AND bit) AS total_ones"),
+            F.expr("count_if(place IS NOT NULL AND bit) AS recent_ones"),
+        )
     )
 
 

@@ -10,6 +10,7 @@ from driftcut.functions.buckets import BUCKETS, buckets_within, estimate_by_half
 from driftcut.operators import dgim, dgim_unbounded, exact, snapshots
 from driftcut.operators.ordering import number_rows
 from driftcut.sources.catalog import load
+from driftcut.sources.deliveries import Deliveries
 from driftcut.sources.lines import is_one, parse_items
 from driftcut.sources.tables import KeyedTable, write_table
 from driftcut.workspace import materialize, results_folder
@@ -17,9 +18,12 @@ from driftcut.workspace import materialize, results_folder
 SENSOR = ["sensor_id"]
 
 
+def _bits(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.where("ts IS NOT NULL").select("ts", *columns, is_one().alias("bit"))
+
+
 def _numbered_bits(rows: DataFrame, row_id: str, keys: Sequence[str] = ()) -> DataFrame:
-    bits = rows.where("ts IS NOT NULL").select(*keys, "ts", row_id, is_one().alias("bit"))
-    return number_rows(bits, ["ts", row_id], keys)
+    return number_rows(_bits(rows, row_id, *keys), ["ts", row_id], keys)
 
 
 def _readings(spark: SparkSession, data_dir: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -28,7 +32,8 @@ def _readings(spark: SparkSession, data_dir: str, keys: Sequence[str] = ()) -> D
 
 def exact_ones_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's rows and ones, and the ones among its last 1000 rows."""
-    return exact.ones_totals(_readings(spark, data_dir, SENSOR), HORIZON, SENSOR)
+    readings = _bits(load(spark, data_dir, "bit_readings"), "reading_id", *SENSOR)
+    return exact.ones_totals(readings, ["ts", "reading_id"], HORIZON, SENSOR)
 
 
 def exact_sliding_ones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,26 +81,23 @@ def dgim_estimate_history(spark: SparkSession, data_dir: str, results_dir: str |
 def dgim_resume(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """Continue each sensor from its last stored snapshot, if that is sound; upserts ``bit_windows``.
 
-    The table is seeded with the validated snapshots, and the readings are one further batch, which
-    a rerun does not apply again.
+    Each delivery of snapshots and readings is one batch of that table. A rerun on the same input
+    changes nothing, and any other input is a new delivery.
     """
+    results = results_folder(spark, results_dir, "dgim_resume")
     state = KeyedTable(
-        results_folder(spark, results_dir, "dgim_resume") / "bit_windows",
-        f"sensor_id bigint, resumed boolean, rows_added bigint, buckets {BUCKETS}",
-        SENSOR,
+        results / "bit_windows", f"sensor_id bigint, resumed boolean, rows_added bigint, buckets {BUCKETS}", SENSOR
     )
-    latest = snapshots.latest(load(spark, data_dir, "bucket_snapshots"), "sensor_id")
-    validated = snapshots.audit_buckets(latest, HORIZON).selectExpr(
-        "sensor_id", "sound AS resumed", "0L AS rows_added", "if(sound, buckets, array()) AS buckets"
+    stored, readings = load(spark, data_dir, "bucket_snapshots"), load(spark, data_dir, "bit_readings")
+    batch_id = Deliveries(results / "deliveries", state.changes).first_batch(stored, readings)
+    validated = snapshots.audit_buckets(snapshots.latest(stored, "sensor_id"), HORIZON).selectExpr(
+        "sensor_id", "sound AS resumed", "if(sound, buckets, array()) AS buckets"
     )
-    state.upsert(validated, batch_id=0)
-
     # A sensor whose readings all lack a time gets a state too.
-    reporting = load(spark, data_dir, "bit_readings").select("sensor_id").distinct()
-    starts = reporting.join(state.read(before=1), SENSOR, "left").fillna(False, "resumed")
+    starts = materialize(readings.select(SENSOR).distinct().join(validated, SENSOR, "full").fillna(False, "resumed"))
     advanced = dgim.summarize(_readings(spark, data_dir, SENSOR), HORIZON, SENSOR, starts)
-    state.upsert(starts.select("sensor_id", "resumed").join(advanced.drop("one_ages"), SENSOR), batch_id=1)
-    return state.read()
+    state.upsert(starts.select("sensor_id", "resumed").join(advanced.drop("one_ages"), SENSOR), batch_id)
+    return state.changes.read([batch_id]).drop("batch_id")
 
 
 def ones_accuracy_report(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:

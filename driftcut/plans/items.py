@@ -9,6 +9,7 @@ from driftcut.operators import decay, decay_history, dgim_unbounded, exact, snap
 from driftcut.operators.ordering import number_rows
 from driftcut.operators.ranking import one_row_per_place, top_items
 from driftcut.sources.catalog import load
+from driftcut.sources.deliveries import Deliveries
 from driftcut.sources.tables import KeyedTable, write_table
 from driftcut.workspace import results_folder
 
@@ -103,23 +104,23 @@ def count_snapshot_backfill(spark: SparkSession, data_dir: str, results_dir: str
 def decayed_counts_upsert(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """Merge the events into each feed's last stored scores; upserts ``scores``, returns the changes.
 
-    The table is seeded with the stored scores, and the events are one further batch, which a rerun
-    does not apply again.
+    Each delivery of snapshots and events is two batches of that table: one sets it to the snapshots,
+    the next applies the events. A rerun on the same input changes nothing, and any other input is a
+    new delivery.
     """
+    results, key = results_folder(spark, results_dir, "decayed_counts_upsert"), [*FEED, "item"]
     scores = KeyedTable(
-        results_folder(spark, results_dir, "decayed_counts_upsert") / "scores",
-        "feed_id bigint, item string, score double, old_score double",
-        [*FEED, "item"],
-        deleted_if="score IS NULL",
+        results / "scores", "feed_id bigint, item string, score double, old_score double", key, "score IS NULL"
     )
-    latest = snapshots.latest(load(spark, data_dir, "count_snapshots"), "feed_id")
-    seed = snapshots.flat_scores(latest, "feed_id").selectExpr("*", "double(NULL) AS old_score")
-    scores.upsert(seed, batch_id=0)
-
-    events = _events(spark, data_dir).drop("batch_no")
-    changes = decay.apply_batch(scores.read(before=1).drop("old_score"), events, ORDER, keys=FEED)
-    scores.upsert(changes.selectExpr("feed_id", "item", "new_score AS score", "old_score"), batch_id=1)
-    return scores.changes.read([1]).selectExpr(
+    stored, events = load(spark, data_dir, "count_snapshots"), _events(spark, data_dir).drop("batch_no")
+    first = Deliveries(results / "deliveries", scores.changes).first_batch(stored, events)
+    seed = snapshots.flat_scores(snapshots.latest(stored, "feed_id"), "feed_id")
+    reset = seed.join(scores.read(before=first).select(key), key, "full")
+    scores.upsert(reset.selectExpr(*key, "score", "double(NULL) AS old_score"), first)
+
+    changes = decay.apply_batch(scores.read(before=first + 1).drop("old_score"), events, ORDER, keys=FEED)
+    scores.upsert(changes.selectExpr(*key, "new_score AS score", "old_score"), first + 1)
+    return scores.changes.read([first + 1]).selectExpr(
         "feed_id",
         "item",
         "old_score",

@@ -1,11 +1,14 @@
 """Running a streaming job over a recorded stream, with the batches in which it arrived."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from driftcut.sources.deliveries import fingerprint
+from driftcut.sources.folders import Folder
 from driftcut.streaming.job import StreamJob
 
 _WAITING, _DELIVERED = "batch_no=", "batch"
@@ -16,15 +19,16 @@ def replay(
 ) -> Column:
     """Feed ``recorded`` through ``parse`` to the job, one micro-batch per ``batch_no``, ascending.
 
-    The recording is split once, without a shuffle. Each batch then moves, with however many files
-    it has, into the folder that the job reads, once the job has finished the one before. A replay
-    that was interrupted continues where it stopped.
+    The batches that the job has not had yet are split off without a shuffle. Each then moves, with
+    however many files it has, into the folder that the job reads, once the job has finished the one
+    before. So a replay continues where it stopped, and takes in the batches recorded since. Earlier
+    batches may be gone from the recording, but it is an error if they differ from those delivered.
 
     Returns the expression that turns the ``batch_id`` of the job's tables into ``batch_no``.
     """
-    job.folder.publish("recorded", recorded, partition_by=["batch_no"])
-    waiting, inbox = job.folder / "recorded", job.folder / "inbox"
+    waiting, inbox = job.folder / f"_waiting-{uuid.uuid4().hex}", job.folder / "inbox"
     inbox.create()
+    _undelivered(recorded, inbox).write.parquet(waiting.path, partitionBy="batch_no")
     reader = recorded.sparkSession.readStream.schema(recorded.drop("batch_no").schema)
     stream = parse(reader.option("recursiveFileLookup", True).parquet(inbox.path))
 
@@ -36,10 +40,26 @@ def replay(
             _catch_up(query)
     finally:
         query.stop()
+        waiting.file_system.delete(waiting.location, True)
     numbers = ", ".join(map(str, inbox.numbers(_DELIVERED)))
     return F.expr(f"CAST(array({numbers}) AS array<int>)[int(batch_id)] AS batch_no")
 
 
+def _undelivered(recorded: DataFrame, inbox: Folder) -> DataFrame:
+    numbers = inbox.numbers(_DELIVERED)
+    if not numbers:
+        return recorded
+    schema = recorded.drop("batch_no").schema
+    files = recorded.sparkSession.read.schema(schema).option("recursiveFileLookup", True).parquet(inbox.path)
+    batch_no = F.expr(f"int(regexp_extract(_metadata.file_path, '/{_DELIVERED}([^/]+)/[^/]+$')) AS batch_no")
+    delivered = files.groupBy(batch_no).agg(fingerprint(*schema.names))
+    earlier = recorded.where(f"batch_no <= {numbers[-1]}").groupBy("batch_no").agg(fingerprint(*schema.names))
+    changed = earlier.subtract(delivered).orderBy("batch_no").first()
+    if changed:
+        raise ValueError(f"batch {changed.batch_no} is not as it was when batch {numbers[-1]} was delivered")
+    return recorded.where(f"batch_no > {numbers[-1]}")
+
+
 def _catch_up(query: StreamingQuery) -> None:
     # The first wait can be ended by a look at the folder that began before the delivery.
     query.processAllAvailable()
