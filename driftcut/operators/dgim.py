@@ -5,7 +5,8 @@ The result is that of applying these steps row by row: all buckets age by one an
 
 No task sees a whole stream. Each stream is cut into stretches. A stretch first works out the state
 it would hand on for every state it might be handed; a parallel scan composes those tables into the
-true state at each cut; then all stretches finish independently.
+true state at each cut; then all stretches finish independently. A stretch is at least a horizon
+long, so a task needs memory for that many positions; ``dgim_unbounded`` needs none for any horizon.
 
 ``numbered`` is the result of ``number_rows`` and has a boolean column ``bit``.
 """
@@ -27,13 +28,10 @@ from driftcut.operators.scan import running_fold
 from driftcut.settings import STRETCH_ROWS
 from driftcut.workspace import materialize_with
 
-# A stretch holds a horizon's ones in one row. Longer windows are the work of dgim_unbounded.
-MAX_HORIZON = 100_000
-
 
 def check_window(window: int, horizon: int) -> None:
-    if not 1 <= window <= horizon <= MAX_HORIZON:
-        raise ValueError(f"need 1 <= window <= horizon <= {MAX_HORIZON}, got {window} and {horizon}")
+    if not 1 <= window <= horizon:
+        raise ValueError(f"need 1 <= window <= horizon, got {window} and {horizon}")
 
 
 def summarize(

@@ -1,16 +1,17 @@
-"""DGIM summaries in which nothing expires, for windows of any length.
+"""DGIM summaries in which nothing expires while they are built, for windows of any length.
 
 Without expiry the layout depends only on the number of ones, so each one can tell from its own
 rank whether it ends a bucket. Everything stays in the JVM.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftcut.functions.buckets import buckets_within, estimate_by_half
-from driftcut.operators.ordering import number_rows
+from driftcut.operators.ordering import number_rows, renumber
 
 
 def summarize(ones: DataFrame, keys: Sequence[str] = (), *also: Column) -> DataFrame:
@@ -20,24 +21,44 @@ def summarize(ones: DataFrame, keys: Sequence[str] = (), *also: Column) -> DataF
     separate summaries that share the stream's clock. Aggregates find each age in ``one_age``.
     """
     ones = ones.selectExpr(*keys, "age AS one_age", "position + age AS stream_rows")
-    newest_first = number_rows(ones, ["one_age"], keys)
+    rows_seen = F.expr("coalesce(max(stream_rows), 0) AS rows_seen")
+    return _with_buckets(number_rows(ones, ["one_age"], keys)).groupBy(*keys).agg(rows_seen, _buckets(), *also)
 
+
+def _with_buckets(ones: DataFrame) -> DataFrame:
+    """Add the ``bucket`` that each one ends, if any. The ones are numbered from the newest."""
     # With m ones, the buckets of size s begin at rank s + (m + 1) mod s from the newest. Counted
     # from the oldest, a bucket of size s ends at a multiple of s.
     size = "if(position >= power + (position + age + 1) % power, power, power div 2)"
-    bucket = "if((age + 1) % bucket_size = 0, struct(bucket_size, one_age AS age), NULL)"
     return (
-        newest_first.selectExpr("*", "shiftleft(1L, length(bin(position)) - 1) AS power")
+        ones.selectExpr("*", "shiftleft(1L, length(bin(position)) - 1) AS power")
         .selectExpr("*", f"{size} AS bucket_size")
-        .groupBy(*keys)
-        .agg(
-            F.expr("coalesce(max(stream_rows), 0) AS rows_seen"),
-            F.expr(f"sort_array(collect_list({bucket}), false) AS buckets"),
-            *also,
-        )
+        .selectExpr("*", "if((age + 1) % bucket_size = 0, struct(bucket_size, one_age AS age), NULL) AS bucket")
     )
 
 
+def _buckets(condition: str = "true") -> Column:
+    return F.expr(f"sort_array(collect_list(bucket) FILTER (WHERE {condition}), false) AS buckets")
+
+
+def extend(summary: DataFrame, numbered: DataFrame, horizon: int) -> DataFrame:
+    """Add bits, numbered as one stream, to a ``summary`` of at most one row. Then drop the buckets beyond the horizon.
+
+    Merging never moves the end of a bucket, so of the ones behind the summary only those that end its
+    buckets can end a new one. They take their ranks behind the new ones.
+    """
+    rows_seen, buckets = summary.select("rows_seen", "buckets").first() or (0, [])
+    (rows,) = numbered.selectExpr("position + age").first() or (0,)
+    ordinals = list(accumulate(bucket.bucket_size for bucket in buckets))
+    old = ordinals[-1] if buckets else 0
+    ones, new = renumber(numbered.where("bit").selectExpr("age AS one_age"))
+    ones = ones.selectExpr("one_age", "age + 1 AS position", f"position - 1 + {old}L AS age")
+    if buckets:
+        ends = (f"({b.age + rows}L, {old + new + 1 - nth}L, {nth - 1}L)" for b, nth in zip(buckets, ordinals))
+        ones = ones.union(ones.sparkSession.sql(f"VALUES {', '.join(ends)}").coalesce(1))
+    return _with_buckets(ones).agg(F.expr(f"{rows_seen + rows}L AS rows_seen"), _buckets(f"one_age < {horizon}"))
+
+
 def item_summaries(numbered: DataFrame, longest_window: int) -> DataFrame:
     """One summary per ``item`` of the last ``longest_window`` rows; its rows are its ones."""
     return summarize(numbered.where(f"item IS NOT NULL AND age < {longest_window}"), ["item"])

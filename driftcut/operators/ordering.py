@@ -41,7 +41,21 @@ def number_and_count(
     """Number a whole table as one stream, and return its row count as well."""
     pieces, extent = _sorted_pieces(rows, order_by, drop)
     sizes = dict(pieces.groupBy("_piece").count().collect()) if extent["last"] else {0: extent["size"]}
-    offsets = [0, *accumulate(sizes.get(piece, 0) for piece in range(max(sizes) + 1))]
+    return _number_pieces(pieces, sizes)
+
+
+def renumber(subset: DataFrame) -> tuple[DataFrame, int]:
+    """Number and count what a filter left of a table numbered as one stream. The rows are not shuffled."""
+    pieces = _with_places(subset.drop("position", "age"))
+    return _number_pieces(pieces, dict(pieces.groupBy("_piece").count().collect()))
+
+
+def _with_places(ordered: DataFrame) -> DataFrame:
+    return ordered.selectExpr("*", "spark_partition_id() AS _piece", f"{_ROW_IN_PARTITION} AS _row")
+
+
+def _number_pieces(pieces: DataFrame, sizes: dict[int, int]) -> tuple[DataFrame, int]:
+    offsets = [0, *accumulate(sizes.get(piece, 0) for piece in range(max(sizes, default=0) + 1))]
     position = f"array({', '.join(f'{offset}L' for offset in offsets)})[_piece] + _row + 1"
     numbered = pieces.selectExpr("*", f"{position} AS position").drop("_piece", "_row")
     return numbered.selectExpr("*", f"{offsets[-1]}L - position AS age"), offsets[-1]
@@ -52,14 +66,8 @@ def _sorted_pieces(rows: DataFrame, order_by: Sequence[str], drop: Sequence[str]
 
     Range boundaries come from a sample, so the result is checkpointed before anything relies on it.
     """
-    return materialize_with(
-        rows.repartitionByRange(*order_by)
-        .sortWithinPartitions(*order_by)
-        .drop(*drop)
-        .selectExpr("*", "spark_partition_id() AS _piece", f"{_ROW_IN_PARTITION} AS _row"),
-        last="max(_piece)",
-        size="count(1)",
-    )
+    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by).drop(*drop)
+    return materialize_with(_with_places(ordered), last="max(_piece)", size="count(1)")
 
 
 def _number_short_streams(rows: DataFrame, order_by: Sequence[str], keys: Sequence[str]) -> DataFrame:

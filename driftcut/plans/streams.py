@@ -1,18 +1,24 @@
-"""The streaming jobs, run over recorded tables. Given the same ``results_dir``, each one resumes."""
+"""The streaming jobs, run over recorded tables.
+
+Given the same ``results_dir``, each one resumes, and takes in the batches that were added since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftcut.defaults import THRESHOLD
 from driftcut.operators.ranking import top_items
 from driftcut.sources.catalog import load, load_stream
 from driftcut.sources.lines import parse_items
-from driftcut.streaming.bits import OnesCounter, OnesEstimator
+from driftcut.streaming.bits import OnesCounter, OnesEstimator, RecentOnes
 from driftcut.streaming.edges import DegreeTracker
 from driftcut.streaming.ingest import LateRowRouter, append_to_table
 from driftcut.streaming.items import DecayedScores, ItemCounter, KeyedDecayedScores
 from driftcut.streaming.replay import replay
 from driftcut.workspace import results_folder
 
+LONG_WINDOWS = tuple(10**power for power in range(3, 8))
+
 
 def stream_parse_lines(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """Parse a stream of event lines into a durable table of items and times."""
@@ -91,9 +97,18 @@ def stream_vertex_degrees(spark: SparkSession, data_dir: str, results_dir: str |
 
 def live_ones_count(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """The summary and the estimated ones in the last 900 bit lines, after every batch."""
-    job = OnesEstimator(results_folder(spark, results_dir, "live_ones_count"), tie_breaker="line_id")
+    job = RecentOnes(results_folder(spark, results_dir, "live_ones_count"), "line_id")
     batch_no = replay(load(spark, data_dir, "bit_lines"), job, parse_items)
-    return job.history().select(batch_no, "rows_seen", "buckets", "total_ones")
+    return job.estimates(job.history()).select(batch_no, "rows_seen", "buckets", "total_ones")
+
+
+def live_long_window_ones(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+    """After every batch, the estimated ones in the last thousand to ten million readings of all sensors."""
+    results = results_folder(spark, results_dir, "live_long_window_ones")
+    job = RecentOnes(results, "reading_id", horizon=max(LONG_WINDOWS), windows=LONG_WINDOWS)
+    batch_no = replay(load(spark, data_dir, "bit_readings").drop("sensor_id"), job)
+    within = F.expr("filter(buckets, b -> b.age < window_rows) AS buckets")
+    return job.estimates(job.history()).select(batch_no, "window_rows", "rows_seen", within, "total_ones")
 
 
 def live_top_items(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:

@@ -1,14 +1,16 @@
 """Live counts of recent ones. Streams have ``item`` and ``ts``; only the item ``1`` is a one."""
 
 from abc import abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftcut.defaults import HORIZON, LATENESS_SECONDS, WINDOW
 from driftcut.functions.buckets import BUCKETS, estimate_by_size
-from driftcut.operators import dgim, exact
+from driftcut.operators import dgim, dgim_unbounded, exact
 from driftcut.operators.ordering import number_rows
+from driftcut.operators.skew import counted_keys
 from driftcut.sources.folders import Folder
 from driftcut.sources.lines import is_one
 from driftcut.sources.tables import KeyedTable
@@ -38,11 +40,8 @@ class _BitWindows(StreamJob):
         rows, order = in_arrival_order(self.watermark.accept(batch, batch_id), self.tie_breaker)
         bits = rows.select(*self.keys, *order, is_one().alias("bit"))
         numbered = number_rows(bits, order, self.keys, drop=order)
-        previous = self.state.read(before=batch_id)
-        if self.keys:
-            # Spark broadcasts the keys of a small batch, so idle streams' state is never shuffled.
-            previous = previous.join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
-        changed = self.advance(previous, numbered)
+        active = counted_keys(rows.select(*self.keys).distinct()) if self.keys else None
+        changed = self.advance(self.state.read(batch_id, only=active), numbered)
         self.state.upsert(changed.withColumn("processing_ts", F.current_timestamp()), batch_id)
 
     def history(self) -> DataFrame:
@@ -54,9 +53,42 @@ class _BitWindows(StreamJob):
         return self.state.read()
 
 
+class RecentOnes(_BitWindows):
+    """Keeps one DGIM summary of a whole stream, over a ``horizon`` of any length, and publishes it after every batch.
+
+    Buckets expire at the end of a batch. Nothing grows with the horizon but their number, by its logarithm.
+    """
+
+    state_columns = f"rows_seen bigint, buckets {BUCKETS}"
+
+    def __init__(
+        self,
+        folder: Folder,
+        tie_breaker: str | None = None,
+        horizon: int = HORIZON,
+        windows: Sequence[int] = (WINDOW,),
+        lateness_seconds: int | None = LATENESS_SECONDS,
+    ):
+        for window in windows:
+            dgim.check_window(window, horizon)
+        super().__init__(folder, None, tie_breaker, lateness_seconds)
+        self.horizon, self.windows = horizon, windows
+
+    def advance(self, previous: DataFrame, numbered: DataFrame) -> DataFrame:
+        return dgim_unbounded.extend(previous, numbered, self.horizon)
+
+    def estimates(self, snapshots: DataFrame) -> DataFrame:
+        """Add ``window_rows`` and ``total_ones`` for each window to the ``history`` or the ``current`` snapshot."""
+        lengths = F.explode(F.lit(list(self.windows)).cast("array<bigint>"))
+        return snapshots.withColumn("window_rows", lengths).withColumn(
+            "total_ones", estimate_by_size("buckets", "window_rows")
+        )
+
+
 class OnesEstimator(_BitWindows):
     """Keeps a DGIM summary per stream and publishes ``total_ones``, its estimate for ``window``.
 
+    Buckets expire row by row, so the summaries do not depend on the cuts between batches.
     A keyed stream publishes a snapshot whenever it has a row; the single one, after every batch.
     """
 

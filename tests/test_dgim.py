@@ -167,10 +167,30 @@ def test_streamed_summaries_by_sensor(spark, data_dir):
     assert tuples(streams.stream_dgim_by_sensor(spark, data_dir)) == sorted(expected)
 
 
+def summaries_after_batches(batches: dict[int, list[dict]], horizon: int):
+    """Each batch's number, all bits so far, and their buckets, which expire between batches."""
+    buckets, stream = [], []
+    for batch_no, batch in batches.items():
+        new = [row["item"] == "1" for row in batch]
+        stream += new
+        buckets = [(size, age) for size, age in dgim_states(new, len(stream), buckets)[-1] if age < horizon]
+        yield batch_no, stream, buckets
+
+
 def test_live_count_after_every_batch(spark, data_dir):
-    buckets, seen, expected = [], 0, []
-    for batch_no, batch in timely_batches(run_sql(data_dir, parsed_lines("bit_lines")), "line_id").items():
-        buckets = dgim_states([row["item"] == "1" for row in batch], 1000, buckets)[-1]
-        seen += len(batch)
-        expected.append((batch_no, seen, packed(buckets), dgim_estimate(buckets, 900)))
+    batches, expected = timely_batches(run_sql(data_dir, parsed_lines("bit_lines")), "line_id"), []
+    for batch_no, stream, buckets in summaries_after_batches(batches, 1000):
+        assert sum(size for size, _ in buckets) >= sum(stream[-1000:])
+        assert sum(stream[-900:]) / 2 <= dgim_estimate(buckets, 900) <= 2 * sum(stream[-900:])
+        expected.append((batch_no, len(stream), packed(buckets), dgim_estimate(buckets, 900)))
     assert tuples(streams.live_ones_count(spark, data_dir)) == expected
+
+
+def test_live_long_windows_after_every_batch(spark, data_dir):
+    batches = timely_batches(run_sql(data_dir, "FROM bit_readings"), "reading_id")
+    expected = [
+        (batch_no, window, len(stream), packed([b for b in buckets if b[1] < window]), dgim_estimate(buckets, window))
+        for batch_no, stream, buckets in summaries_after_batches(batches, 10**7)
+        for window in streams.LONG_WINDOWS
+    ]
+    assert tuples(streams.live_long_window_ones(spark, data_dir)) == expected

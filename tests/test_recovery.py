@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,7 +10,10 @@ from driftcut.plans import bits, histories, items, items_sql, streams, streams_s
 from driftcut.sources.catalog import load
 from driftcut.sources.folders import Folder
 from driftcut.sources.tables import read_table
-from tests.helpers import assert_same_rows, run_sql, thorough, tuples
+from driftcut.streaming.ingest import LateRowRouter
+from driftcut.streaming.replay import replay
+from tests.awkward_tables import BATCHES
+from tests.helpers import assert_same_rows, at, records, run_sql, tuples
 
 
 def crash_once(monkeypatch, table: str, batch_id: int, written: bool) -> None:
@@ -27,30 +31,76 @@ def crash_once(monkeypatch, table: str, batch_id: int, written: bool) -> None:
     monkeypatch.setattr(Folder, "move_to", failing)
 
 
+def with_batches(data_dir: str, target: Path, last: int) -> str:
+    """A copy of the tables as they were when batch ``last`` was the newest."""
+    target.mkdir()
+    for file in Path(data_dir).glob("*.parquet"):
+        recorded = [("batch_no", "<=", last)] if "batch_no" in pq.read_schema(file).names else None
+        pq.write_table(pq.read_table(file, filters=recorded), target / file.name)
+    return str(target)
+
+
+def fresh_rows(spark, query, data_dir: str) -> list[dict]:
+    sql = getattr(streams_sql, query.__name__.upper(), None) or getattr(items_sql, query.__name__.upper(), None)
+    return run_sql(data_dir, sql) if sql else records(query(spark, data_dir))
+
+
+def stored_files(folder: Folder) -> list[Path]:
+    return sorted(Path(folder.path).rglob("*.parquet"))
+
+
 @pytest.mark.parametrize(
     "query, table, written",
     [
         (streams.stream_late_rows, "accepted", True),
-        thorough(streams.stream_exact_ones, "changes", False),
+        (streams.stream_exact_ones, "changes", False),
+        (streams.stream_dgim_by_sensor, "changes", True),
         (streams.stream_decayed_by_feed, "changes", True),
+        (streams.stream_frequent_items, "scores", False),
         (streams.stream_tracked_item_churn, "scores", True),
-        thorough(streams.live_top_items, "scores", False),
+        (streams.live_ones_count, "changes", True),
+        (streams.live_long_window_ones, "changes", False),
+        (streams.live_top_items, "scores", False),
     ],
 )
-def test_a_replay_resumes_after_a_crash(spark, awkward_dir, folder, monkeypatch, query, table, written):
+def test_a_replay_resumes_after_a_crash_and_takes_in_new_batches(
+    spark, awkward_dir, tmp_path, folder, monkeypatch, query, table, written
+):
+    early, results = with_batches(awkward_dir, tmp_path / "early", BATCHES[1]), folder / "results"
+    query(spark, early, results.path)
     crash_once(monkeypatch, table, 3, written)
     with pytest.raises(StreamingQueryException, match="simulated crash"):
-        query(spark, awkward_dir, folder.path)
-    expected = run_sql(awkward_dir, getattr(streams_sql, query.__name__.upper()))
-    assert_same_rows(query(spark, awkward_dir, folder.path), expected)
-
-
-@pytest.mark.parametrize("query", [streams.live_ones_count, thorough(streams.stream_dgim_by_sensor)])
-def test_summaries_resume_after_a_crash(spark, awkward_dir, folder, monkeypatch, query):
-    crash_once(monkeypatch, "changes", 2, written=True)
-    with pytest.raises(StreamingQueryException, match="simulated crash"):
-        query(spark, awkward_dir, folder.path)
-    assert tuples(query(spark, awkward_dir, folder.path)) == tuples(query(spark, awkward_dir))
+        query(spark, awkward_dir, results.path)
+    expected = fresh_rows(spark, query, awkward_dir)
+    assert_same_rows(query(spark, awkward_dir, results.path), expected)
+    files = stored_files(results)
+    assert_same_rows(query(spark, awkward_dir, results.path), expected)
+    assert stored_files(results) == files
+
+
+@pytest.mark.parametrize("query", [bits.dgim_resume, items.decayed_counts_upsert])
+def test_a_new_delivery_is_applied_and_the_same_one_is_not(spark, awkward_dir, tmp_path, folder, query):
+    results = folder / "results"
+    first = records(query(spark, with_batches(awkward_dir, tmp_path / "early", BATCHES[1]), results.path))
+    expected = fresh_rows(spark, query, awkward_dir)
+    assert any(row not in first for row in expected)
+    assert_same_rows(query(spark, awkward_dir, results.path), expected)
+    files = stored_files(results)
+    assert_same_rows(query(spark, awkward_dir, results.path), expected)
+    assert stored_files(results) == files
+
+
+def test_delivered_batches_may_vanish_but_not_change(spark, folder):
+    def run(*rows: tuple) -> int:
+        job = LateRowRouter(folder, "ts timestamp")
+        replay(spark.createDataFrame(rows, "batch_no int, ts timestamp"), job)
+        return job.accepted.read().count()
+
+    assert run((2, at(0))) == 1
+    assert run((4, at(1))) == 2
+    for changed in (1, 2, 4):
+        with pytest.raises(ValueError, match=f"batch {changed} is not as it was"):
+            run((4, at(1)), (changed, at(1)))
 
 
 @pytest.mark.parametrize(
