@@ -106,8 +106,7 @@ def apply_batch(
     """Age ``scores`` by a batch of rows, forget those below ``threshold``, then add the batch.
 
     One row per key and item in either input: ``old_score`` (null if it had none), ``new_score``
-    (null if it is gone), whether it was ``forgotten`` on the way, and whether its stream was
-    ``touched`` by the batch.
+    (null if it is gone), and whether it was ``forgotten`` on the way.
     """
     drop = [name for name in order_by if name != "item"]
     if keys:
@@ -119,16 +118,9 @@ def apply_batch(
         numbered, size = number_and_count(batch, order_by, drop)
         scores = scores.withColumn("batch_rows", F.lit(size))
 
-    carried = scores.selectExpr(
-        *keys,
-        "item",
-        "score AS old_score",
-        f"score * {weight_sql(rate, 'batch_rows')} AS aged",
-        "batch_rows > 0 AS touched",
-    )
-    arrived = numbered.where("item IS NOT NULL").selectExpr(
-        *keys, "item", f"{weight_sql(rate, 'age')} AS gain", "true AS touched"
-    )
+    aged = f"score * {weight_sql(rate, 'batch_rows')} AS aged"
+    carried = scores.selectExpr(*keys, "item", "score AS old_score", aged)
+    arrived = numbered.where("item IS NOT NULL").selectExpr(*keys, "item", f"{weight_sql(rate, 'age')} AS gain")
     return (
         carried.unionByName(arrived, allowMissingColumns=True)
         .groupBy(*keys, "item")
@@ -136,6 +128,5 @@ def apply_batch(
             F.expr("max(old_score) AS old_score"),
             F.expr(f"sum(if(aged >= {double_sql(threshold)}, aged, gain)) AS new_score"),
             F.expr(f"count_if(aged < {double_sql(threshold)}) > 0 AS forgotten"),
-            F.expr("any(touched) AS touched"),
         )
     )

@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame
 
 from driftcut.defaults import MIN_DEGREE
 from driftcut.operators.graph import degrees, undirected
+from driftcut.operators.skew import broadcast_if_few
 from driftcut.sources.folders import Folder
 from driftcut.sources.tables import BatchLog, KeyedTable
 from driftcut.streaming.job import StreamJob
+from driftcut.workspace import materialize_with
+
+EDGE = ["src", "dst"]
 
 
 class DegreeTracker(StreamJob):
@@ -15,14 +19,17 @@ class DegreeTracker(StreamJob):
     def __init__(self, folder: Folder, min_degree: int = MIN_DEGREE):
         super().__init__(folder)
         self.min_degree = min_degree
-        self.edges = BatchLog(folder / "edges", "src bigint, dst bigint")
+        self.edges = BatchLog(folder / "edges", "src bigint, dst bigint", volume_batches=32, sort_by=EDGE)
         self.degrees = KeyedTable(folder / "degrees", "vertex_id bigint, degree bigint", ["vertex_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = undirected(batch).join(self.edges.read(), ["src", "dst"], "left_anti")
-        self.edges.append(unseen, batch_id)
+        arrived, found = materialize_with(undirected(batch), size="count(1)")
+        # The history is narrowed to the batch first, so that it is scanned but never shuffled for a small one.
+        known = self.edges.read().join(broadcast_if_few(arrived, found["size"]), EDGE, "left_semi")
+        self.edges.append(arrived.join(known, EDGE, "left_anti"), batch_id)
         gains = degrees(self.edges.read([batch_id])).selectExpr("vertex_id", "degree AS gain")
-        changed = gains.join(self.degrees.read(before=batch_id), "vertex_id", "left").selectExpr(
+        previous = self.degrees.read(batch_id, only=broadcast_if_few(gains.select("vertex_id"), 2 * found["size"]))
+        changed = gains.join(previous, "vertex_id", "left").selectExpr(
             "vertex_id", "coalesce(degree, 0) + gain AS degree"
         )
         self.degrees.upsert(changed, batch_id)

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from driftcut.defaults import DECAY_RATE, LATENESS_SECONDS, PLACES, THRESHOLD
 from driftcut.operators.decay import apply_batch
 from driftcut.operators.ranking import top_items
+from driftcut.operators.skew import counted_keys
 from driftcut.sources.folders import Folder
 from driftcut.sources.tables import BatchLog, KeyedTable
 from driftcut.streaming.job import StreamJob, Watermark, in_arrival_order, key_name
+from driftcut.workspace import materialize
 
 
 class DecayedScores(StreamJob):
@@ -39,8 +41,12 @@ class DecayedScores(StreamJob):
             "batch_rows bigint, forgotten_items bigint, added_items bigint, tracked_items bigint",
         )
 
+    def in_order(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """A batch's accepted rows, and the columns that order them."""
+        return in_arrival_order(rows, self.tie_breaker)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows, order = in_arrival_order(self.watermark.accept(batch, batch_id), self.tie_breaker)
+        rows, order = self.in_order(self.watermark.accept(batch, batch_id))
         previous = self._scores.previous(batch_id).where("score IS NOT NULL")
         changes = apply_batch(previous, rows.select("item", *order), order, self.rate, self.threshold)
         scores = changes.selectExpr(
@@ -71,6 +77,23 @@ class DecayedScores(StreamJob):
         return top_items(self.current(), places)
 
 
+class LogScores(DecayedScores):
+    """One decaying window over CSV logs, for the events of ``event_logs.batch_events``.
+
+    Logs count one after the other: as they arrive, and by path if they arrive together. Within a log,
+    events are ordered by time and line. None is too late.
+    """
+
+    def __init__(self, folder: Folder, rate: float = DECAY_RATE, threshold: float = THRESHOLD):
+        super().__init__(folder, rate=rate, threshold=threshold, lateness_seconds=None, monitor=True)
+
+    def in_order(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        return rows, ["file_id", "ts", "line_id"]
+
+    def rows_seen(self) -> int:
+        return self.churn.read().selectExpr("coalesce(sum(batch_rows), 0)").first()[0]
+
+
 class KeyedDecayedScores(StreamJob):
     """Keeps a decaying window per value of ``key``, a column and its type.
 
@@ -99,12 +122,11 @@ class KeyedDecayedScores(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows, order = in_arrival_order(self.watermark.accept(batch, batch_id), self.tie_breaker)
-        previous = self.scores.read(before=batch_id).drop("processing_ts")
+        active = counted_keys(rows.select(self.key).distinct())
+        previous = materialize(self.scores.read(batch_id, only=active).drop("processing_ts"))
         rows = rows.select(self.key, "item", *order)
         changes = apply_batch(previous, rows, order, self.rate, self.threshold, [self.key])
-        scores = changes.where("touched").selectExpr(
-            self.key, "item", "new_score AS score", "current_timestamp() AS processing_ts"
-        )
+        scores = changes.selectExpr(self.key, "item", "new_score AS score", "current_timestamp() AS processing_ts")
         self.scores.upsert(scores, batch_id)
 
     def current(self) -> DataFrame:

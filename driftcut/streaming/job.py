@@ -57,12 +57,20 @@ class StreamJob(ABC):
         parse_batch: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     ) -> StreamingQuery:
         """Follow the stream. ``parse_batch`` is for parsing that cannot be done on the stream itself."""
+
+        def process_once_parsed(batch: DataFrame, batch_id: int) -> None:
+            parsed = parse_batch(batch).persist()
+            try:
+                self.process(parsed, batch_id)
+            finally:
+                parsed.unpersist()
+
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**trigger_every(trigger_seconds))
-            .foreachBatch(lambda batch, batch_id: self.process(parse_batch(batch), batch_id))
+            .foreachBatch(process_once_parsed)
             .start()
         )
 

@@ -1,10 +1,13 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from driftcut.streaming.bits import OnesCounter, OnesEstimator
+from driftcut.streaming.bits import OnesCounter, OnesEstimator, RecentOnes
+from driftcut.streaming.edges import DegreeTracker
+from driftcut.streaming.items import DecayedScores, KeyedDecayedScores
 from driftcut.streaming.replay import replay
-from tests.helpers import at, thorough, tuples
+from tests.helpers import at, shuffled_bytes, thorough, tuples
 from tests.models import dgim_states, packed
 
 READINGS = "batch_no int, site string, item string, ts timestamp"
@@ -34,6 +37,48 @@ def test_an_emptied_summary_is_published_too(spark, folder):
     ]
 
 
+def test_buckets_of_a_single_stream_expire_at_the_horizon(spark, folder):
+    batches = ["1111111", "0000", "00"]
+    rows = [(number, "a", bit, at(number)) for number, bits in enumerate(batches) for bit in bits]
+    job = RecentOnes(folder, horizon=6, windows=[6])
+    replay(spark.createDataFrame(rows, READINGS), job)
+    assert tuples(job.estimates(job.history()).select("rows_seen", "buckets", "total_ones")) == [
+        (7, packed([(4, 3), (2, 1), (1, 0)]), 5),
+        (11, packed([(2, 5), (1, 4)]), 2),
+        (13, [], 0),
+    ]
+
+
+def test_a_one_row_batch_shuffles_only_its_own_keys_scores(spark, folder):
+    events = spark.range(200_000).selectExpr("id % 4000 AS feed", "md5(string(id)) AS item", "now() AS ts", "id")
+    job = KeyedDecayedScores(folder, "feed bigint", "id")
+    assert shuffled_bytes(spark, lambda: job.process(events.where("id < 100000"), 0)) > 2_000_000
+    job.process(events.where("id >= 100000"), 1)
+    assert shuffled_bytes(spark, lambda: job.process(events.where("id = 7"), 2)) < 30_000
+    assert job.scores.changes.read([2]).count() == 50 and job.current().count() == 200_000
+
+
+def test_a_small_batch_of_edges_shuffles_no_history(spark, folder, tight_limits):
+    pairs = spark.range(100_002).selectExpr("xxhash64(id) AS src", "xxhash64(id + 1) AS dst", "id")
+    job = DegreeTracker(folder)
+    assert shuffled_bytes(spark, lambda: job.process(pairs.where("id < 50000"), 0)) > 500_000
+    job.process(pairs.where("id BETWEEN 40000 AND 100000"), 1)
+    assert shuffled_bytes(spark, lambda: job.process(pairs.where("id >= 100000"), 2)) < 5_000
+    assert tuples(job.current().groupBy("degree").count()) == [(1, 2), (2, 100_001)]
+
+
+def test_a_batch_is_parsed_once(spark, folder):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        calls.add(1)
+        return value
+
+    rows = spark.createDataFrame([(0, "a", item, at(0)) for item in "ABCAB"], READINGS)
+    replay(rows, DecayedScores(folder), lambda stream: stream.withColumn("ts", F.udf(counted, "timestamp")("ts")))
+    assert calls.value == 5
+
+
 def test_a_key_needs_its_type(folder):
     with pytest.raises(ValueError, match="site bigint"):
         OnesCounter(folder, "site")
