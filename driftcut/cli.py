@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from driftcut import defaults
 from driftcut.plans import datasets, logs
 from driftcut.session import build_session
+from driftcut.settings import EIGEN_ITERATIONS, KMEANS_PASSES, configured
 from driftcut.sources import event_logs
 from driftcut.sources.lines import DEFAULT_SOURCE, parse_items, read_line_stream
 from driftcut.sources.tables import write_table
-from driftcut.streaming.bits import OnesEstimator
-from driftcut.streaming.items import DecayedScores
+from driftcut.streaming.bits import RecentOnes
+from driftcut.streaming.items import DecayedScores, LogScores
 from driftcut.streaming.job import StreamJob
 from driftcut.workspace import results_folder
 
@@ -26,6 +27,7 @@ SEPARATOR_NAMES = {"tab": "\t", "space": " ", "comma": ","}
 PRESETS = {"coauthor": datasets.COAUTHOR, "friend": datasets.FRIEND, "protein": datasets.PROTEIN}
 SCORE_TRIGGER_SECONDS = 1
 POLL_SECONDS = 0.25
+LIMITS = {"eigen_iterations": EIGEN_ITERATIONS, "kmeans_passes": KMEANS_PASSES}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -33,7 +35,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     spark = spark or build_session(f"driftcut {options.command}", {"spark.log.level": "WARN"})
     options.results = results_folder(spark, options.results, options.command)
     print(f"Results folder: {options.results.path}")
-    options.run(spark, options)
+    given = {limit.key: value for name, limit in LIMITS.items() if (value := vars(options).get(name)) is not None}
+    with configured(spark, given):
+        options.run(spark, options)
 
 
 def _partition(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -47,7 +51,9 @@ def _partition(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _eigengaps(spark: SparkSession, options: argparse.Namespace) -> None:
     """List a graph's lowest Laplacian eigenvalues and suggest a number of clusters."""
-    gaps = datasets.analyse_eigengaps(spark, options.data_folder, options.dataset, _settings(options))
+    gaps = datasets.analyse_eigengaps(
+        spark, options.data_folder, options.dataset, options.results.path, _settings(options)
+    )
     write_table(gaps, options.results / "eigengaps").show(100)
 
 
@@ -73,19 +79,18 @@ def _rank_logs(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _count_ones(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow a stream of bit lines and show the estimated number of recent ones."""
-    job = OnesEstimator(
-        options.results, tie_breaker=_tie_breaker(options), horizon=options.horizon, window=options.window
-    )
+    job = RecentOnes(options.results, "line_id" if options.csv_logs else None, options.horizon, options.window)
 
     def answer() -> DataFrame:
-        return job.current().select("processing_ts", "rows_seen", "total_ones")
+        return job.estimates(job.current()).select("processing_ts", "window_rows", "rows_seen", "total_ones")
 
     _follow(spark, options, job, options.interval, answer)
 
 
 def _top_items(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow a stream of event lines and show the five most popular items."""
-    job = DecayedScores(options.results, _tie_breaker(options), options.decay, options.threshold)
+    kind = LogScores if options.csv_logs else DecayedScores
+    job = kind(options.results, rate=options.decay, threshold=options.threshold)
     _follow(spark, options, job, SCORE_TRIGGER_SECONDS, job.current_top)
 
 
@@ -96,10 +101,6 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     write_table(result, options.results / "result").show()
 
 
-def _tie_breaker(options: argparse.Namespace) -> str | None:
-    return "line_id" if options.csv_logs else None
-
-
 def _follow(
     spark: SparkSession,
     options: argparse.Namespace,
@@ -164,7 +165,8 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub.add_argument
 
-    for option in command("partition", _partition), command("eigengaps", _eigengaps):
+    graph_commands = command("partition", _partition), command("eigengaps", _eigengaps)
+    for option in graph_commands:
         option("data_folder", help="folder that holds the edge file")
         option("dataset", help=f"its name; {', '.join(datasets.DATASETS)} have standard settings")
         option("--preset", choices=PRESETS, help="use standard settings for a file of another name")
@@ -183,11 +185,15 @@ def _parser() -> argparse.ArgumentParser:
         option("--interval", type=float, default=defaults.DISPLAY_SECONDS, help="seconds between answers")
         option("--once", action="store_true", help="stop when all available lines are processed")
     ones("--horizon", type=int, default=defaults.HORIZON, help="rows that the summary covers")
-    ones("--window", type=int, default=defaults.WINDOW, help="rows in which to count the ones")
+    ones("--window", type=int, nargs="+", default=[defaults.WINDOW], help="rows in which to count the ones")
     top("--decay", type=float, default=defaults.DECAY_RATE, help="share of a score lost per row")
     top("--threshold", type=float, default=defaults.THRESHOLD, help="forget lower scores")
 
-    option = command("query", _query)
-    option("name", type=_named_query, help="module and function, such as items.rising_items")
-    option("data_dir", help="folder of Parquet tables")
+    query = command("query", _query)
+    query("name", type=_named_query, help="module and function, such as items.rising_items")
+    query("data_dir", help="folder of Parquet tables")
+
+    for option in *graph_commands, query:
+        for name, limit in LIMITS.items():
+            option(f"--{name.replace('_', '-')}", type=int, help=f"overrides {limit.key}, usually {limit.default}")
     return parser

@@ -8,6 +8,7 @@ from driftcut.operators.ordering import number_rows
 from driftcut.sources import event_logs
 from driftcut.sources.catalog import load
 from driftcut.sources.tables import write_table
+from driftcut.streaming.items import LogScores
 from driftcut.workspace import results_folder, side_by_side
 
 
@@ -45,3 +46,16 @@ def top_items_accuracy_report(
     results = results_folder(spark, results_dir, "top_items_accuracy_report")
     report = compare_rankings(load(spark, data_dir, "event_log_lines"))
     return write_table(report, results / "rankings_over_time")
+
+
+def top_items_of_log_folder(
+    spark: SparkSession, log_folder: str, results_dir: str | None = None, **options: str
+) -> DataFrame:
+    """Stream the log files that ``results_dir`` has not had yet into its scores, and return the top five.
+
+    Every row also has ``rows_seen``, the number of all events so far. ``options`` go to the file source.
+    """
+    job = LogScores(results_folder(spark, results_dir, "top_items_of_log_folder"))
+    lines = event_logs.read_log_stream(spark, log_folder, **options)
+    job.start(lines, parse_batch=event_logs.batch_events).awaitTermination()
+    return job.current_top().selectExpr("*", f"{job.rows_seen()}L AS rows_seen")

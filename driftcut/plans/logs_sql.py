@@ -39,3 +39,12 @@ TOP_ITEMS_ACCURACY_REPORT = f"""
                min_by(item, (-score, item), 5) FILTER (score >= 0.5) AS decayed_top
         FROM totals GROUP BY ALL)
     SELECT *, len(list_intersect(exact_top, decayed_top))::int AS overlap FROM rankings"""
+
+TOP_ITEMS_OF_LOGS = f"""
+    WITH {_EVENTS},
+    aged AS (
+        SELECT item, row_number() OVER (ORDER BY file_id DESC, ts DESC, line_id DESC) - 1 AS age FROM logged),
+    scores AS (SELECT item, sum(pow(1 - 1e-6, age)) AS score FROM aged GROUP BY item)
+    SELECT (row_number() OVER (ORDER BY score DESC, item))::int AS place, item, score,
+           (SELECT count(*) FROM logged) AS rows_seen
+    FROM scores QUALIFY place <= 5"""

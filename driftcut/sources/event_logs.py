@@ -23,17 +23,21 @@ _REJECTED = "kind NOT IN ('header', 'blank', 'event')"
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of plain or compressed log files. A file's id is its path."""
-    return _with_line_ids(_with_origin(spark.read.schema("raw_line string").text(path)))
+    return _with_line_ids(_with_origin(spark.read.schema("raw_line string").text(path, recursiveFileLookup=True)))
 
 
-def read_log_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of log files as they appear in a folder. ``batch_events`` parses each micro-batch."""
-    return _with_origin(spark.readStream.schema("raw_line string").text(folder))
+def read_log_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """The lines of log files as they appear in or below a folder. ``batch_events`` parses each micro-batch.
+
+    ``options`` go to Spark's text source, for example ``maxFilesPerTrigger`` or ``lineSep``.
+    """
+    reader = spark.readStream.schema("raw_line string").options(recursiveFileLookup=True, **options)
+    return _with_origin(reader.text(folder))
 
 
 def batch_events(batch: DataFrame) -> DataFrame:
-    """The events in a micro-batch of ``read_log_stream``, which always holds whole files."""
-    return log_events(_with_line_ids(batch))
+    """The events in a micro-batch of ``read_log_stream``, which always holds whole files. Each is read once."""
+    return log_events(materialize(_with_line_ids(batch)))
 
 
 def _with_origin(lines: DataFrame) -> DataFrame:

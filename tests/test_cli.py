@@ -1,15 +1,18 @@
 """The commands, from files to printed answers. All input is made up for the tests."""
 
 import gzip
+import random
 import re
 
 import pytest
 
 from driftcut.cli import main
+from driftcut.operators.convergence import ConvergenceWarning
 from driftcut.sources.lines import parse_items, read_line_stream
 from driftcut.sources.tables import read_table
 from driftcut.streaming.items import DecayedScores
 from tests.helpers import BARBELL, at, tuples
+from tests.models import dgim_estimate, dgim_step
 
 
 @pytest.fixture
@@ -45,10 +48,29 @@ def test_partition_and_eigengaps(run, inputs, folder):
 def test_count_ones_continues_where_it_stopped(run, inputs):
     options = ["count-ones", "--source", inputs, "--once", "--horizon", 13, "--window", 8]
     write_lines(inputs / "first.txt", "1011011")
-    assert run(*options)[-1][1:] == ["7", "5"]
+    assert run(*options)[-1][1:] == ["8", "7", "5"]
     write_lines(inputs / "second.txt", "101101", second=5)
     write_lines(inputs / "late.txt", "1111", second=-4000)
-    assert run(*options)[-1][1:] == ["13", "7"]
+    assert run(*options)[-1][1:] == ["8", "13", "7"]
+
+
+def test_a_horizon_of_ten_million_streams_and_resumes(run, inputs):
+    windows, buckets, rng = [1000, 150_000, 10**7], [], random.Random(1)
+    for part in (1, 2):
+        bits = "".join(rng.choices("011", k=110_000))
+        write_lines(inputs / f"part{part}.txt", bits, second=part)
+        for bit in bits:
+            buckets = dgim_step(buckets, bit == "1", 10**7)
+        shown = run("count-ones", "--source", inputs, "--once", "--horizon", 10**7, "--window", *windows)
+        expected = [[window, 110_000 * part, dgim_estimate(buckets, window)] for window in windows]
+        assert [list(map(int, row[1:])) for row in shown[-3:]] == expected
+
+
+def test_a_solver_that_reaches_its_limit_warns_and_is_on_record(run, inputs, folder):
+    (inputs / "path.csv").write_text("".join(f"{vertex},{vertex + 1}\n" for vertex in range(150)))
+    with pytest.warns(ConvergenceWarning, match="eigenpairs"):
+        run("eigengaps", inputs, "path.csv", "--clusters", 3, "--eigen-iterations", 1)
+    assert tuples(read_table(folder / "convergence")) == [("plain eigenpairs", 1, 1, False)]
 
 
 def test_top_items(run, inputs):
