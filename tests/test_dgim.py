@@ -78,7 +78,7 @@ def test_state_crosses_hundreds_of_stretches(spark, tight_limits):
     assert [row["buckets"] for row in summary] == [packed(dgim_states(stream, 14)[-1])]
 
 
-@pytest.mark.parametrize("window, horizon", [(0, 10), (11, 10), (10, 10**9)])
+@pytest.mark.parametrize("window, horizon", [(0, 10), (11, 10), (1, 0)])
 def test_impossible_windows_are_refused(window, horizon):
     with pytest.raises(ValueError, match="window"):
         dgim.check_window(window, horizon)
