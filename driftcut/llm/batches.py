@@ -28,6 +28,22 @@ def slices(
             start = stop
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """Rows ordered by a numeric ``key``, in batches of about ``rows`` that keep every key whole."""
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(part.num_rows for part in pending) > rows:
+            joined = pa.concat_batches(pending)
+            keys = joined[key].to_numpy()
+            complete = int(np.searchsorted(keys, keys[-1]))
+            pending = [joined.slice(complete)]
+            if complete:
+                yield joined.slice(0, complete)
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive segments of these sizes start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

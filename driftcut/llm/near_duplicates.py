@@ -1,15 +1,19 @@
 """Classes of near duplicates, from Order MinHash buckets and banded alignment.
 
 Any two texts in a bucket end up in one class if they are similar, yet a bucket's pairs are never
-listed. Exact copies become one vertex first. Then each member of a bucket is compared with one pivot,
-which settles large groups of near copies in linear time. Only the members that are still outside their
-bucket's largest class are compared with the rest, in tiles of bounded size.
+listed. Exact copies become one vertex first. Then each bucket, in blocks of bounded size, proposes only
+a spanning forest of its closest pairs, which settles groups of near copies with a linear number of
+alignments. The members that are still outside their bucket's largest class are compared with the rest.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftcut.llm.documents import KEY, KEY_SCHEMA, keyed, unpacked, with_findings
+from driftcut.llm.documents import KEY, KEY_SCHEMA, co_located, keyed, unpacked, with_findings
+from driftcut.llm.edit_bounds import PROFILE_SCHEMA, crossing_pairs, pairs_by_block, spanning_forest
 from driftcut.llm.order_minhash import SKETCH_SCHEMA, OrderMinHash
 from driftcut.operators.components import component_labels
 from driftcut.operators.graph import Graph
@@ -17,18 +21,19 @@ from driftcut.operators.skew import hot_keys, lookup, lookup_counted
 from driftcut.settings import Setting
 from driftcut.workspace import Scratch, store
 
-# Members of one bucket on each side of a tile.
-TILE_ROWS = Setting("spark.driftcut.tileRows", 1024)
+# Members of one bucket that are handled together.
+BLOCK_ROWS = Setting("spark.driftcut.bucketBlockRows", 1024)
+
+_PAIRS = "src bigint, dst bigint"
 
 
 def _distinct_texts(sketches: DataFrame) -> DataFrame:
-    """A ``vertex_id`` per content, with its sketch, its number of ``copies`` and the ``first`` of them."""
+    """A ``vertex_id`` per content, with its ``buckets``, its number of ``copies`` and the ``first`` of them."""
     return (
         sketches.groupBy("content")
         .agg(
             F.min(F.struct(F.isnull("doc_id").alias("anonymous"), *KEY)).alias("first"),
             F.expr("count(1) AS copies"),
-            F.expr("any_value(struct(length, parity)) AS profile"),
             F.expr("any_value(buckets) AS buckets"),
         )
         .withColumn("vertex_id", F.monotonically_increasing_id())
@@ -36,50 +41,65 @@ def _distinct_texts(sketches: DataFrame) -> DataFrame:
 
 
 def _members(texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """``vertex_id`` and ``bucket`` for the buckets with several texts, with their ``size`` and ``pivot``."""
+    """``vertex_id``, ``bucket`` and its ``size`` for buckets of several texts; one of those with the same members."""
     entries = texts.selectExpr("vertex_id", "explode(buckets) AS bucket")
-    buckets = entries.groupBy("bucket").agg(F.expr("count(1) AS size"), F.expr("min(vertex_id) AS pivot"))
-    return lookup_counted(entries, scratch.store(buckets.where("size > 1")), ["bucket"], "size")
+    buckets = (
+        entries.groupBy("bucket")
+        .agg(F.expr("count(1) AS size"), F.expr("bit_xor(xxhash64(vertex_id)) AS members"))
+        .where("size > 1")
+        .groupBy("size", "members")
+        .agg(F.expr("min(bucket) AS bucket"))
+    )
+    return lookup_counted(entries, scratch.store(buckets.drop("members")), ["bucket"], "size")
 
 
-def _candidates(members: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The distinct ``src`` and ``dst`` that may match, of a ``probe`` and a bucket mate of another ``class``.
+def _suspects(docs: DataFrame, texts: DataFrame, members: DataFrame, method: OrderMinHash) -> DataFrame:
+    """``vertex_id``, ``buckets``, ``text`` and ``profile`` of the texts that share a bucket with another."""
+    firsts = texts.select("vertex_id", "buckets", "first.*").join(members, "vertex_id", "left_semi")
+    found = keyed(docs).join(co_located(firsts), KEY).dropDuplicates(KEY).select("vertex_id", "buckets", "text")
+    return found.mapInArrow(method.profile, f"vertex_id bigint, buckets array<bigint>, text string, {PROFILE_SCHEMA}")
 
-    ``probes`` and ``size`` count a bucket's probes and members. Both are dealt into blocks, and each
-    pair of blocks is a join key of its own.
-    """
-    rows = TILE_ROWS.get(members.sparkSession)
 
-    def own_block(count: str) -> Column:
-        return F.expr(f"pmod(xxhash64(vertex_id), ceil({count} / {rows}))")
+def _blocks(members: DataFrame, count: str) -> tuple[Column, Column]:
+    """A member's own block when ``count`` members of its bucket are dealt into blocks, and all of those."""
+    blocks = f"ceil({count} / {BLOCK_ROWS.get(members.sparkSession)})"
+    return F.expr(f"pmod(xxhash64(vertex_id, bucket), {blocks})"), F.expr(f"sequence(0L, {blocks} - 1)")
 
-    def every_block(count: str) -> Column:
-        return F.expr(f"explode(sequence(0L, ceil({count} / {rows}) - 1))")
 
-    def side(part: DataFrame, name: str, probe_block: Column, member_block: Column) -> DataFrame:
-        member = F.struct("vertex_id", "class", "profile", "probe").alias(name)
-        return part.select("bucket", probe_block.alias("row"), member_block.alias("column"), member)
+def _pairs(blocks: DataFrame, choose: Callable, method: OrderMinHash) -> DataFrame:
+    ordered = blocks.repartition("block").sortWithinPartitions("block", "vertex_id")
+    return ordered.mapInArrow(partial(pairs_by_block, choose=choose, max_share=method.edit_share), _PAIRS).distinct()
 
-    probes = side(members.where("probe"), "one", own_block("probes"), every_block("size"))
-    mates = side(members, "other", every_block("probes"), own_block("size"))
-    return (
-        probes.join(mates, ["bucket", "row", "column"])
-        .where("one.class != other.class AND NOT (other.probe AND other.vertex_id < one.vertex_id)")
-        .where(method.may_match(F.col("one.profile"), F.col("other.profile")))
-        .selectExpr("least(one.vertex_id, other.vertex_id) AS src", "greatest(one.vertex_id, other.vertex_id) AS dst")
-        .distinct()
-    )
+
+def _closest_pairs(members: DataFrame, method: OrderMinHash) -> DataFrame:
+    own_block, _ = _blocks(members, "size")
+    blocks = members.select(F.xxhash64("bucket", own_block).alias("block"), "vertex_id", "profile")
+    return _pairs(blocks, spanning_forest, method)
 
 
-def _links(members: DataFrame, suspects: DataFrame, method: OrderMinHash, scratch: Scratch) -> DataFrame:
-    """The candidates among ``members`` whose texts, which ``suspects`` has, align."""
-    profiled = scratch.store(members.join(suspects.drop("text"), "vertex_id"))
-    pairs = with_texts = scratch.store(_candidates(profiled, method))
+def _remaining_pairs(members: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The pairs of an ``outsider`` and a bucket mate of another ``class`` that may match.
+
+    Each block of a bucket's ``outsiders`` meets each block of its members under a key of their own.
+    """
+    (own_row, all_rows), (own_column, all_columns) = _blocks(members, "outsiders"), _blocks(members, "size")
+
+    def place(row: Column, column: Column, probe: bool) -> Column:
+        return F.struct(F.xxhash64("bucket", row, column).alias("block"), F.lit(probe).alias("probe"))
+
+    as_probe = F.transform(all_columns, lambda column: place(own_row, column, probe=True))
+    as_mate = F.transform(all_rows, lambda row: place(row, own_column, probe=False))
+    blocks = members.select("*", F.inline(F.concat(as_probe, as_mate))).drop("size", "outsiders", "largest")
+    return _pairs(blocks.where("outsider OR NOT probe"), crossing_pairs, method)
+
+
+def _verified(pairs: DataFrame, suspects: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Those of the stored ``pairs`` whose texts align."""
     ends = pairs.selectExpr("explode(array(src, dst)) AS vertex_id")
     hubs = hot_keys(ends.groupBy("vertex_id").count(), ["vertex_id"], "count")
     for end in ("src", "dst"):
-        with_texts = lookup(with_texts, suspects.selectExpr(f"vertex_id AS {end}", f"text AS {end}_text"), [end], hubs)
-    return scratch.store(with_texts.mapInArrow(method.verify, "src bigint, dst bigint"))
+        pairs = lookup(pairs, suspects.selectExpr(f"vertex_id AS {end}", f"text AS {end}_text"), [end], hubs)
+    return pairs.mapInArrow(method.verify, _PAIRS)
 
 
 def _classes(links: DataFrame) -> DataFrame:
@@ -91,35 +111,30 @@ def _with_class(vertices: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members of buckets that, without their pivot, span several classes. The outsiders are probes."""
-    rest = scratch.store(_with_class(members.where("size > 2 AND vertex_id != pivot"), classes).drop("size"))
+    """The members of buckets that span several classes. An ``outsider`` is not of the largest."""
+    rest = scratch.store(_with_class(members.drop("size"), classes))
     buckets = (
         rest.groupBy("bucket", "class")
         .count()
         .groupBy("bucket")
         .agg(F.expr("sum(count) AS size"), F.expr("max(struct(count, class)) AS largest"))
-        .selectExpr("bucket", "size", "size - largest.count AS probes", "largest.class AS largest")
-        .where("probes > 0")
+        .selectExpr("bucket", "size", "size - largest.count AS outsiders", "largest.class AS largest")
+        .where("outsiders > 0")
     )
-    return lookup_counted(rest, scratch.store(buckets), ["bucket"], "size").selectExpr("*", "class != largest AS probe")
+    unsettled = lookup_counted(rest, scratch.store(buckets), ["bucket"], "size")
+    return unsettled.selectExpr("*", "class != largest AS outsider")
 
 
 def _connect(docs: DataFrame, texts: DataFrame, method: OrderMinHash, scratch: Scratch) -> DataFrame:
     """``vertex_id`` and ``class`` of the texts that are similar to another."""
     members = scratch.store(_members(texts, scratch))
-    suspects = scratch.store(
-        texts.select("vertex_id", "profile", "first.*")
-        .join(members, "vertex_id", "left_semi")
-        .join(keyed(docs), KEY)
-        .dropDuplicates(KEY)
-        .select("vertex_id", "profile", "text")
-    )
-    stars = members.selectExpr("*", "vertex_id AS class", "vertex_id = pivot AS probe", "1 AS probes")
-    classes = scratch.store(_classes(_links(stars, suspects, method, scratch)))
-    further = _links(_unsettled(members, classes, scratch), suspects, method, scratch)
-    if further.isEmpty():
-        return classes
-    return _classes(further.union(classes))
+    suspects = scratch.store(_suspects(docs, texts, members, method))
+    profiles = suspects.drop("text")
+    closest = scratch.store(_closest_pairs(members.join(profiles, "vertex_id"), method))
+    classes = scratch.store(_classes(_verified(closest, suspects, method)))
+    remaining = _remaining_pairs(_unsettled(members, classes, scratch).join(profiles, "vertex_id"), method)
+    further = scratch.store(_verified(scratch.store(remaining), suspects, method))
+    return classes if further.isEmpty() else _classes(further.union(classes))
 
 
 def _classify(docs: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -129,7 +144,7 @@ def _classify(docs: DataFrame, method: OrderMinHash) -> DataFrame:
         sketches = scratch.store(named.mapInArrow(method.sketch, f"{KEY_SCHEMA}, doc_id bigint, {SKETCH_SCHEMA}"))
         texts = scratch.store(_distinct_texts(sketches))
         classes = _connect(docs, texts, method, scratch)
-        texts = scratch.store(_with_class(texts.drop("profile", "buckets"), classes))
+        texts = scratch.store(_with_class(texts.drop("buckets"), classes))
         totals = texts.groupBy("class").agg(F.expr("min(first) AS first"), F.expr("sum(copies) AS class_size"))
         contents = scratch.store(lookup_counted(texts.drop("first"), scratch.store(totals), ["class"], "class_size"))
         rows = lookup_counted(sketches.select(*KEY, "doc_id", "content"), contents, ["content"], "copies")
@@ -140,9 +155,9 @@ def duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) ->
     """``doc_id``, ``class_id`` and ``class_size`` for each row of ``docs`` (``doc_id``, ``text``).
 
     A class holds all documents joined by a chain of near duplicates, and is named by its smallest id.
-    Null and blank texts are copies of each other, and so are repeated rows. Rows with null or shared
-    ids are classed by their own text; a class without any id has a null name. Other columns are
-    ignored, and no rows give no rows.
+    Null and blank texts are copies of each other, and so are repeated rows. Long texts are compared
+    whole. Rows with null or shared ids are classed by their own text; a class without any id has a null
+    name. Other columns are ignored, and no rows give no rows.
     """
     return _classify(docs, method).selectExpr("doc_id", "if(first.anonymous, NULL, first.id) AS class_id", "class_size")
 
@@ -150,4 +165,4 @@ def duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) ->
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """Exactly one row of each class of ``duplicate_classes``, one with its smallest id, with all columns."""
     firsts = _classify(docs, method).where("id = first.id AND variant = first.variant").select(*KEY)
-    return unpacked(with_findings(docs, firsts, "left_semi").dropDuplicates(KEY))
+    return unpacked(with_findings(docs, co_located(firsts), "left_semi").dropDuplicates(KEY))

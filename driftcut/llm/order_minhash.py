@@ -1,23 +1,19 @@
 """Order MinHash sketches of word shingles (Marçais and others, 2019)."""
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from driftcut.llm.alignment import within_distance
 from driftcut.llm.batches import Words, hash_rows, mix, slices, window_hashes
+from driftcut.llm.edit_bounds import profiles
 
-SKETCH_SCHEMA = "content binary, length int, buckets array<bigint>, parity array<bigint>"
+SKETCH_SCHEMA = "content binary, buckets array<bigint>"
 
-_PARITY_LONGS = 16
-_PARITY_SHINGLES = 256
 _MAX_CELLS = 2**20
 _ROUNDING = 1e-9
 
@@ -31,11 +27,13 @@ def _label_occurrences(shingles: np.ndarray) -> np.ndarray:
     return hash_rows([earlier, shingles])
 
 
-def _parity(labelled: np.ndarray) -> np.ndarray:
-    """A bitmap in which each of the lowest labelled shingles flips one bit."""
-    bits = 64 * _PARITY_LONGS
-    lowest = np.sort(labelled)[:_PARITY_SHINGLES]
-    return np.packbits(np.bincount((lowest % bits).astype(np.intp), minlength=bits) & 1).view(np.int64)
+def _lowest(values: np.ndarray, count: int) -> np.ndarray:
+    """For each row, the positions of its ``count`` lowest values, from left to right. Overwrites those."""
+    rows, found = np.arange(len(values)), np.empty((len(values), count), np.intp)
+    for pick in range(count):
+        found[:, pick] = lowest = values.argmin(axis=1)
+        values[rows, lowest] = np.iinfo(values.dtype).max
+    return np.sort(found)
 
 
 @dataclass(frozen=True)
@@ -57,6 +55,10 @@ class OrderMinHash:
         if not 0 < self.similarity <= 1 or min(self.shingle_words, self.picks, self.hashes) < 1:
             raise ValueError(f"impossible settings: {self}")
 
+    @property
+    def edit_share(self) -> float:
+        return 1 - self.similarity + _ROUNDING
+
     def shingles(self, texts: pa.Array) -> Iterator[np.ndarray]:
         words = Words.of(pc.utf8_lower(texts))
         hashes = words.hashes()
@@ -69,10 +71,7 @@ class OrderMinHash:
 
     def _buckets(self, labelled: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
         picks, step = min(self.picks, len(labelled)), max(_MAX_CELLS // len(labelled), 1)
-        lowest = [
-            np.sort(np.argpartition(multipliers[start : start + step, None] * labelled, picks - 1)[:, :picks])
-            for start in range(0, self.hashes, step)
-        ]
+        lowest = [_lowest(multipliers[at : at + step, None] * labelled, picks) for at in range(0, self.hashes, step)]
         return hash_rows([multipliers, *labelled[np.concatenate(lowest)].T]).view(np.int64)
 
     def sketch(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,29 +83,24 @@ class OrderMinHash:
                 {name: batch[name] for name in batch.column_names if name != "text"}
                 | {
                     "content": [xxh3_128_digest(text.tobytes()) for text in texts],
-                    "length": pa.array(map(len, texts), pa.int32()),
                     "buckets": [self._buckets(text, multipliers) for text in texts],
-                    "parity": [_parity(text) for text in texts],
                 }
             )
 
-    def may_match(self, one: Column, other: Column) -> Column:
-        """A cheap test on two structs of ``length`` and ``parity`` that spares most hopeless alignments.
+    def profile(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add the ``profile`` of each ``text``, which takes about a tenth of its room."""
+        for batch in slices(batches):
+            texts = [_label_occurrences(shingles) for shingles in self.shingles(batch["text"])]
+            yield batch.append_column("profile", profiles(texts))
 
-        An edit flips two bits at most, so for short texts no match is lost. The bitmaps of longer ones
-        hold a sample of the shingles, and get more than four standard deviations of leeway.
-        """
-        share, length = 1 - self.similarity + _ROUNDING, F.greatest(one["length"], other["length"])
-        flips = sum(F.bit_count(one["parity"][i].bitwiseXOR(other["parity"][i])) for i in range(_PARITY_LONGS))
-        leeway = F.when(length > _PARITY_SHINGLES, 8 * math.sqrt(_PARITY_SHINGLES * share * self.similarity))
-        allowed = 2 * share * F.least(length, F.lit(_PARITY_SHINGLES)) + leeway.otherwise(0)
-        return (F.abs(one["length"] - other["length"]) <= share * length) & (flips <= allowed)
+    def _align(self, one: np.ndarray, other: np.ndarray) -> bool:
+        longer = max(len(one), len(other))
+        shared = np.intersect1d(_label_occurrences(one), _label_occurrences(other), assume_unique=True)
+        limit = int(self.edit_share * longer)
+        return longer - len(shared) <= limit and within_distance(one, other, limit)
 
     def verify(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """``src`` and ``dst`` of the rows whose ``src_text`` and ``dst_text`` align well enough."""
         for batch in slices(batches, "src_text"):
-            close = [
-                within_distance(one, other, int((1 - self.similarity + _ROUNDING) * max(len(one), len(other))))
-                for one, other in zip(self.shingles(batch["src_text"]), self.shingles(batch["dst_text"]))
-            ]
-            yield batch.select(["src", "dst"]).filter(close)
+            close = map(self._align, self.shingles(batch["src_text"]), self.shingles(batch["dst_text"]))
+            yield batch.select(["src", "dst"]).filter(list(close))

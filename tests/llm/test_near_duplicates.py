@@ -3,11 +3,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from driftcut.llm import near_duplicates
 from driftcut.llm.alignment import within_distance
+from driftcut.llm.edit_bounds import Bounds
 from driftcut.llm.order_minhash import OrderMinHash
 from driftcut.settings import configured
 from tests.llm.corpus import documents, in_order, odd_rows, prose, text
@@ -67,14 +69,15 @@ def brute_force_classes(texts: list[str]) -> list[int]:
     return classes
 
 
-def test_classes_equal_brute_force_in_crowded_buckets(spark, tight_limits):
+@pytest.mark.parametrize("block_rows", [1, 16])
+def test_classes_equal_brute_force_in_crowded_buckets(spark, tight_limits, block_rows):
     texts = [f"{text(0, 100)} {text(100 + n, 26 + n % 9)}" for n in range(40)]
     texts += [f"{text(0, 100)} {text(200 + n, 24)}" for n in range(2)]
     texts += [edited(prose(1, 120), 2 + n % 8, n) for n in range(50)]
     texts += [" ".join(prose(2, 400)[8 * n : 8 * n + 100]) for n in range(20)]
     texts += [edited(prose(3 + n // 2, 700), 8 + n, n) for n in range(24)]
     texts += [text(30, 50)] * 20 + [text(30, 50).replace(" ", "\n").replace("k", "K"), "two words", "words two"]
-    with configured(spark, {near_duplicates.TILE_ROWS.key: 8}):
+    with configured(spark, {near_duplicates.BLOCK_ROWS.key: block_rows}):
         found = near_duplicates.duplicate_classes(documents(spark, list(enumerate(texts)))).collect()
     classes = brute_force_classes(texts)
     assert classes[40] == classes[41] != classes[39]
@@ -92,3 +95,15 @@ def test_one_row_of_each_class_stays(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert near_duplicates.duplicate_classes(documents(spark, [])).collect() == []
+
+
+def test_bounds_never_exceed_the_distance_and_come_close():
+    method, slack = OrderMinHash(), []
+    for size in range(10, 300, 7):
+        words = prose(size, size)
+        texts = pa.array([*(edited(words, edits, edits) for edits in range(5)), text(size, size // 3), "a b " * size])
+        (profiled,) = method.profile([pa.record_batch({"text": texts})])
+        first, *others = (shingles.view(np.int64) for shingles in method.shingles(texts[1:]))
+        shares = [edit_distance(first, other) / max(len(first), len(other)) for other in [first, *others]]
+        slack.append(shares - Bounds(profiled["profile"][1:]).least_shares(0))
+    assert np.min(slack) >= -1e-12 and np.median(np.array(slack)[:, 1:4]) < 0.02
