@@ -1,8 +1,11 @@
 """Comparing results, and reading tables without Spark."""
 
+import json
 import math
+import tempfile
 from datetime import UTC, datetime, timedelta
 from itertools import combinations
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -39,16 +42,22 @@ def at(seconds: float) -> datetime:
 
 
 def shuffled_bytes(spark, action) -> int:
-    """How much Spark writes to shuffles while ``action`` runs."""
-    context = spark.sparkContext._jsc.sc()
-
-    def total() -> int:
+    """How much Spark writes to shuffles while ``action`` runs, from an event log of just that time."""
+    context, jvm, folder = spark.sparkContext._jsc.sc(), spark._jvm, Path(tempfile.mkdtemp(prefix="events-"))
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", context.applicationAttemptId(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        action()
+    finally:
         context.listenerBus().waitUntilEmpty()
-        return context.statusStore().executorSummary("driver").totalShuffleWrite()
-
-    before = total()
-    action()
-    return total() - before
+        context.removeSparkListener(log)
+        log.stop()
+    tasks = (json.loads(line).get("Task Metrics") for line in (folder / "events").read_bytes().splitlines())
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks if task)
 
 
 def stored_order(table: DataFrame, column: str) -> list:
