@@ -89,8 +89,9 @@ def _remaining_pairs(members: DataFrame, method: OrderMinHash) -> DataFrame:
 
     as_probe = F.transform(all_columns, lambda column: place(own_row, column, probe=True))
     as_mate = F.transform(all_rows, lambda row: place(row, own_column, probe=False))
-    blocks = members.select("*", F.inline(F.concat(as_probe, as_mate))).drop("size", "outsiders", "largest")
-    return _pairs(blocks.where("outsider OR NOT probe"), crossing_pairs, method)
+    places = F.when(F.col("outsider"), F.concat(as_probe, as_mate)).otherwise(as_mate)
+    blocks = members.select("vertex_id", "class", "bucket", "buckets", "profile", F.inline(places))
+    return _pairs(blocks, crossing_pairs, method)
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, method: OrderMinHash) -> DataFrame:
