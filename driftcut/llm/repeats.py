@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftcut.llm.batches import Words, bounds_of, lists, ranges, slices
-from driftcut.llm.documents import KEY, KEY_SCHEMA, keyed, unpacked, with_findings
+from driftcut.llm.batches import Words, bounds_of, lists, ranges, slices, whole_groups
+from driftcut.llm.documents import KEY, KEY_SCHEMA, co_located, keyed, unpacked, with_findings
 from driftcut.llm.expressions import covered, cut_words, merge_spans, or_no_spans, word_count
 from driftcut.llm.suffix_trees import maximal_repeats, sample_suffixes
 from driftcut.operators.skew import lookup_counted
@@ -63,24 +63,8 @@ def _suffixes(batches: Iterable[pa.RecordBatch], window: int, prefix_words: int)
         )
 
 
-def _groups(batches: Iterable[pa.RecordBatch], leaves: int) -> Iterator[pa.RecordBatch]:
-    """Suffixes ordered by prefix, in groups of about ``leaves`` that keep every prefix whole."""
-    pending = []
-    for batch in batches:
-        pending.append(batch)
-        if sum(part.num_rows for part in pending) > leaves:
-            group = pa.concat_batches(pending)
-            prefixes = group["prefix"].to_numpy()
-            complete = int(np.searchsorted(prefixes, prefixes[-1]))
-            pending = [group.slice(complete)]
-            if complete:
-                yield group.slice(0, complete)
-    if pending:
-        yield pa.concat_batches(pending)
-
-
 def _subtree_repeats(batches: Iterable[pa.RecordBatch], window: int, leaves: int) -> Iterator[pa.RecordBatch]:
-    for group in _groups(batches, leaves):
+    for group in whole_groups(batches, "prefix", leaves):
         starts, ends = maximal_repeats(Words.of(group["text"]), group["head"].to_numpy(), window)
         offsets = group["start"].to_numpy()
         spans = {name: group[name] for name in KEY} | {"start": offsets + starts, "end": offsets + ends}
@@ -101,7 +85,8 @@ def _partition(
         .withColumn("prefix", F.expr("if(leaves > 1, prefix, NULL)"))
     )
     lone = extremes.where("leaves = 1").groupBy(*_PASSAGE).agg(F.expr("collect_list(head) AS lone"))
-    suffixes = passages.join(lone, _PASSAGE, "left").mapInArrow(partial(_suffixes, **lengths), f"{located}, text string")
+    marked = passages.join(co_located(lone), _PASSAGE, "left")
+    suffixes = marked.mapInArrow(partial(_suffixes, **lengths), f"{located}, text string")
     frequent = scratch.store(extremes.where("leaves > 1").select("prefix", "leaves"))
     if frequent.isEmpty():
         return suffixes, None
@@ -125,7 +110,7 @@ def _repeated_spans(docs: DataFrame, window: int, leaves: int) -> DataFrame:
                 break
             prefix_words = min(2 * prefix_words, window)
         spans = merge_spans(F.collect_set(F.struct("start", "end"))).alias("spans")
-        return store(reduce(DataFrame.unionByName, found).groupBy(*KEY).agg(spans), "repeats")
+        return co_located(store(reduce(DataFrame.unionByName, found).groupBy(*KEY).agg(spans), "repeats"))
 
 
 def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS, subtree_leaves: int = SUBTREE_LEAVES) -> DataFrame:
@@ -136,8 +121,9 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS, subtree_leaves: in
     ``spans``, their ``n_removed`` words, and the ``remainder`` of the text with its own spacing.
     ``subtree_leaves`` bounds the suffixes of one prefix in a task; it does not change the result.
 
-    A null text is empty, and a text shorter than the window has no repeats. Repeated rows are copies
-    of each other. Null or shared ids are judged row by row. Other columns are ignored.
+    A null text is empty, a text shorter than the window has no repeats, and a long one is searched to
+    the end. Repeated rows are copies of each other. Null or shared ids are judged row by row. Other
+    columns are ignored, and no rows give no rows.
     """
     found = with_findings(docs.select("doc_id", "text"), _repeated_spans(docs, window, subtree_leaves))
     text, spans = F.col("text"), or_no_spans(F.col("spans"))
