@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from driftcut.llm.patterns import Pattern, plan_patterns
 from driftcut.llm.tokens import SEQUENCE_TOKENS
-from driftcut.operators.ordering import number_rows
 from driftcut.workspace import store
 
 _SLOTS = pa.schema(
@@ -41,6 +40,25 @@ def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:
     return histogram
 
 
+def _ranked(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
+    """Each piece as ``row``, with its ``length`` and its ``position`` from 1 among those of that length.
+
+    The n pieces of a length are dealt into √n lots, so neither numbering a lot nor adding up the lots
+    gives a task more than about √n rows of it.
+    """
+    lots = ", ".join(map(str, np.ceil(np.sqrt(histogram)).astype(int)))
+    lot = F.expr(f"pmod(xxhash64(doc_id, piece), array({lots})[int(length)]) AS lot")
+    dealt = pieces.select("doc_id", "piece", "length", lot, F.struct("*").alias("row"))
+    earlier = (
+        dealt.groupBy("length", "lot")
+        .count()
+        .selectExpr("length", "lot", "sum(count) OVER (PARTITION BY length ORDER BY lot) - count AS earlier")
+    )
+    return dealt.join(earlier.hint("shuffle_hash"), ["length", "lot"]).selectExpr(
+        "row", "length", "earlier + row_number() OVER (PARTITION BY length, lot ORDER BY doc_id, piece) AS position"
+    )
+
+
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, depth: int = 3) -> DataFrame:
     """Give each piece (``doc_id``, ``piece``, ``length``) a ``sequence_id`` and its ``offset`` there.
 
@@ -49,15 +67,15 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, depth: int = 3) ->
     squares, and each piece finds its place from its rank among those of its length. There are about
     ``capacity ** 2 / 12`` patterns of three, so choose a depth of 2 for very long sequences.
 
-    Pieces of equal length are placed in order of ``doc_id`` and ``piece``, null ids first. Repeated
-    rows each get a place. Other columns are carried along, except that ``sequence_id`` and ``offset``
-    are replaced. No pieces give no sequences.
+    Among pieces of equal length, ``doc_id`` and ``piece`` alone decide, so a rerun packs alike. Repeated
+    rows and null ids each get a place. Other columns are carried along, except that ``sequence_id`` and
+    ``offset`` are replaced. No pieces give no sequences.
     """
     pieces = store(pieces.drop("sequence_id", "offset"), "pieces")
-    slots = _slots(pieces.sparkSession, plan_patterns(_histogram(pieces, capacity), depth), capacity)
-    wrapped = pieces.select("doc_id", "piece", "length", F.struct("*").alias("row"))
+    histogram = _histogram(pieces, capacity)
+    slots = _slots(pieces.sparkSession, plan_patterns(histogram, depth), capacity)
     return (
-        number_rows(wrapped, ["doc_id", "piece"], ["length"])
+        _ranked(pieces, histogram)
         .join(F.broadcast(slots), "length")
         .where("position > taken AND position <= taken + size")
         .selectExpr(
