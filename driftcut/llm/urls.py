@@ -75,6 +75,11 @@ def _grams(addresses: DataFrame, order: int) -> DataFrame:
     return addresses.select("number", "trains", F.explode(overlapping).alias("gram"))
 
 
+def _look_up(exploded: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame:
+    """Spark sizes exploded rows by their small source, and might broadcast them if the join were left to it."""
+    return lookup_counted(exploded, table.hint("shuffle_hash"), [key], uses)
+
+
 def _log_ratios(grams: DataFrame, settings: MarkovSettings, scratch: Scratch) -> DataFrame:
     """Per ``gram``: its ``uses``, and the ``log_ratio`` of its last character's two probabilities.
 
@@ -100,7 +105,7 @@ def _log_ratios(grams: DataFrame, settings: MarkovSettings, scratch: Scratch) ->
 
     steps = scratch.store(events.select("ending", "grams", *map(step, VERDICTS)))
     return (
-        lookup_counted(endings.drop(*VERDICTS), steps, ["ending"], "grams")
+        _look_up(endings.drop(*VERDICTS), steps, "ending", "grams")
         .groupBy("gram", "uses")
         .agg(F.sort_array(F.collect_list(F.struct("depth", *VERDICTS))).alias("steps"))
         .select("gram", "uses", F.log(probability(BLOCK) / probability(ALLOW)).alias("log_ratio"))
@@ -142,7 +147,7 @@ def score_addresses(labelled: DataFrame, settings: MarkovSettings = MarkovSettin
         ratios = scratch.store(_log_ratios(grams, settings, scratch))
         # A decimal sum does not depend on the order in which tasks deliver their parts.
         mean = F.expr("double(sum(cast(log_ratio AS decimal(8, 5)))) / count(1) AS score")
-        scores = lookup_counted(grams.drop("trains"), ratios, ["gram"], "uses").groupBy("number").agg(mean)
+        scores = _look_up(grams.drop("trains"), ratios, "gram", "uses").groupBy("number").agg(mean)
         scored = scratch.store(addresses.join(scores, "number"))
         return store(scored.select("address", "rows", "score", _calibrated(scored)), "url-scores")
 
