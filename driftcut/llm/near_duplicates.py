@@ -4,6 +4,9 @@ Any two texts in a bucket end up in one class if they are similar, yet a bucket'
 listed. Exact copies become one vertex first. Then each bucket, in blocks of bounded size, proposes only
 a spanning forest of its closest pairs, which settles groups of near copies with a linear number of
 alignments. The members that are still outside their bucket's largest class are compared with the rest.
+
+Pages made from one template crowd a bucket without being similar. There the shingles are counted first,
+and a text that shares too few with all other classes together need not be compared with any of them.
 """
 
 from collections.abc import Callable
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from driftcut.llm.documents import KEY, KEY_SCHEMA, co_located, keyed, unpacked, with_findings
 from driftcut.llm.edit_bounds import PROFILE_SCHEMA, crossing_pairs, pairs_by_block, spanning_forest
-from driftcut.llm.order_minhash import SKETCH_SCHEMA, OrderMinHash
+from driftcut.llm.order_minhash import SHINGLE_SCHEMA, SKETCH_SCHEMA, OrderMinHash
 from driftcut.operators.components import component_labels
 from driftcut.operators.graph import Graph
 from driftcut.operators.skew import hot_keys, lookup, lookup_counted
@@ -24,6 +27,9 @@ from driftcut.workspace import Scratch, store
 # Members of one bucket that are handled together.
 BLOCK_ROWS = Setting("spark.driftcut.bucketBlockRows", 1024)
 
+# Beyond this many blocks of outsiders, a bucket's shingles take less room than the copies of its profiles.
+_CROWD_BLOCKS = 8
+
 _PAIRS = "src bigint, dst bigint"
 
 
@@ -41,16 +47,22 @@ def _distinct_texts(sketches: DataFrame) -> DataFrame:
 
 
 def _members(texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """``vertex_id``, ``bucket`` and its ``size`` for buckets of several texts; one of those with the same members."""
+    """``vertex_id``, ``bucket`` and its ``size`` for buckets of several texts.
+
+    Of buckets with the same members one is enough. If they fill several blocks, a second is kept: it
+    deals them differently, and so ties the forests of the first one's blocks together.
+    """
     entries = texts.selectExpr("vertex_id", "explode(buckets) AS bucket")
+    second = f"if(size > {BLOCK_ROWS.get(texts.sparkSession)}, highest, lowest)"
     buckets = (
         entries.groupBy("bucket")
         .agg(F.expr("count(1) AS size"), F.expr("bit_xor(xxhash64(vertex_id)) AS members"))
         .where("size > 1")
         .groupBy("size", "members")
-        .agg(F.expr("min(bucket) AS bucket"))
+        .agg(F.expr("min(bucket) AS lowest"), F.expr("max(bucket) AS highest"))
+        .selectExpr("size", f"explode(array_distinct(array(lowest, {second}))) AS bucket")
     )
-    return lookup_counted(entries, scratch.store(buckets.drop("members")), ["bucket"], "size")
+    return lookup_counted(entries, scratch.store(buckets), ["bucket"], "size")
 
 
 def _suspects(docs: DataFrame, texts: DataFrame, members: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -111,9 +123,9 @@ def _with_class(vertices: DataFrame, classes: DataFrame) -> DataFrame:
     return vertices.join(classes, "vertex_id", "left").withColumn("class", F.coalesce("class", "vertex_id"))
 
 
-def _unsettled(members: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
+def _unsettled(members: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of buckets that span several classes. An ``outsider`` is not of the largest."""
-    rest = scratch.store(_with_class(members.drop("size"), classes))
+    rest = scratch.store(members.select("vertex_id", "bucket", "class"))
     buckets = (
         rest.groupBy("bucket", "class")
         .count()
@@ -126,6 +138,29 @@ def _unsettled(members: DataFrame, classes: DataFrame, scratch: Scratch) -> Data
     return unsettled.selectExpr("*", "class != largest AS outsider")
 
 
+def _matchable(texts: DataFrame, method: OrderMinHash, scratch: Scratch) -> DataFrame:
+    """The ``vertex_id`` of the texts that find enough of their shingles in those of another ``class``."""
+    shingles = texts.mapInArrow(method.list_shingles, f"vertex_id bigint, class bigint, {SHINGLE_SCHEMA}")
+    shared = scratch.store(
+        shingles.groupBy("shingle")
+        .agg(F.expr("count(1) AS uses"), F.expr("min(class) < max(class) AS shared"))
+        .where("shared")
+    )
+    found = lookup_counted(shingles.drop("class"), co_located(shared), ["shingle"], "uses")
+    return found.groupBy("vertex_id", "needed").count().where("count >= needed").select("vertex_id")
+
+
+def _thinned(unsettled: DataFrame, suspects: DataFrame, method: OrderMinHash, scratch: Scratch) -> DataFrame:
+    """The ``unsettled`` members, without those of crowded buckets that cannot join another class there."""
+    crowded = F.col("outsiders") > _CROWD_BLOCKS * BLOCK_ROWS.get(unsettled.sparkSession)
+    crowd = unsettled.where(crowded)
+    if crowd.isEmpty():
+        return unsettled
+    texts = suspects.join(co_located(crowd.select("vertex_id", "class").distinct()), "vertex_id")
+    matchable = _matchable(texts.select("vertex_id", "class", "text"), method, scratch)
+    return _unsettled(unsettled.where(~crowded).unionByName(crowd.join(matchable, "vertex_id", "left_semi")), scratch)
+
+
 def _connect(docs: DataFrame, texts: DataFrame, method: OrderMinHash, scratch: Scratch) -> DataFrame:
     """``vertex_id`` and ``class`` of the texts that are similar to another."""
     members = scratch.store(_members(texts, scratch))
@@ -133,7 +168,8 @@ def _connect(docs: DataFrame, texts: DataFrame, method: OrderMinHash, scratch: S
     profiles = suspects.drop("text")
     closest = scratch.store(_closest_pairs(members.join(profiles, "vertex_id"), method))
     classes = scratch.store(_classes(_verified(closest, suspects, method)))
-    remaining = _remaining_pairs(_unsettled(members, classes, scratch).join(profiles, "vertex_id"), method)
+    unsettled = _thinned(_unsettled(_with_class(members, classes), scratch), suspects, method, scratch)
+    remaining = _remaining_pairs(unsettled.join(profiles, "vertex_id"), method)
     further = scratch.store(_verified(scratch.store(remaining), suspects, method))
     return classes if further.isEmpty() else _classes(further.union(classes))
 

@@ -13,6 +13,7 @@ from driftcut.llm.batches import Words, hash_rows, mix, slices, window_hashes
 from driftcut.llm.edit_bounds import profiles
 
 SKETCH_SCHEMA = "content binary, buckets array<bigint>"
+SHINGLE_SCHEMA = "shingle bigint, needed bigint"
 
 _MAX_CELLS = 2**20
 _ROUNDING = 1e-9
@@ -93,6 +94,18 @@ class OrderMinHash:
             texts = [_label_occurrences(shingles) for shingles in self.shingles(batch["text"])]
             yield batch.append_column("profile", profiles(texts))
 
+    def list_shingles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace each ``text`` by a row per labelled ``shingle``. Any similar text has ``needed`` of them."""
+        for batch in slices(batches):
+            texts = [_label_occurrences(shingles) for shingles in self.shingles(batch["text"])]
+            lengths = np.fromiter(map(len, texts), np.int64)
+            needed = lengths - (self.edit_share * lengths).astype(np.int64)
+            owners = np.repeat(np.arange(len(texts)), lengths)
+            yield pa.record_batch(
+                {name: batch[name].take(owners) for name in batch.column_names if name != "text"}
+                | {"shingle": np.concatenate(texts).view(np.int64), "needed": needed[owners]}
+            )
+
     def _align(self, one: np.ndarray, other: np.ndarray) -> bool:
         longer = max(len(one), len(other))
         shared = np.intersect1d(_label_occurrences(one), _label_occurrences(other), assume_unique=True)

@@ -1,5 +1,5 @@
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +84,40 @@ def test_classes_equal_brute_force_in_crowded_buckets(spark, tight_limits, block
     assert sorted(map(tuple, found)) == [(n, name, classes.count(name)) for n, name in enumerate(classes)]
 
 
+@pytest.fixture
+def screened(monkeypatch) -> list[int]:
+    """For each run, how many texts are left to be screened pair by pair."""
+    counts, screen = [], near_duplicates._remaining_pairs
+
+    def counting(members, method):
+        counts.append(members.select("vertex_id").distinct().count())
+        return screen(members, method)
+
+    monkeypatch.setattr(near_duplicates, "_remaining_pairs", counting)
+    return counts
+
+
+def test_pages_of_one_template_are_not_screened_in_pairs(spark, screened):
+    texts = [f"{text(0, 100)} {text(100 + n, 30)}" for n in range(300)]
+    texts += [f"{text(0, 100)} {text(900 + n, 24)}" for n in range(6)]
+    docs = documents(spark, list(enumerate(texts)))
+    with configured(spark, {near_duplicates.BLOCK_ROWS.key: 1}):
+        found = near_duplicates.duplicate_classes(docs, OrderMinHash(picks=1, hashes=8)).collect()
+    assert sorted((row.doc_id, row.class_id) for row in found) == [(n, min(n, 300)) for n in range(306)]
+    assert 6 <= screened[0] < 30
+
+
+def test_blocks_of_near_copies_that_share_every_bucket_are_tied_together(spark, screened):
+    parts = [text(n, 1500) for n in range(6)]
+    texts = [" ".join(map(" ".join, zip(parts, choices))) for choices in product(["on", "off"], repeat=6)]
+    method = OrderMinHash(picks=1, hashes=2)
+    sketches = pa.Table.from_batches(method.sketch([pa.record_batch({"text": texts})]))
+    assert len(set(map(tuple, sketches["buckets"].to_pylist()))) == 1
+    with configured(spark, {near_duplicates.BLOCK_ROWS.key: 16}):
+        found = near_duplicates.duplicate_classes(documents(spark, list(enumerate(texts))), method).collect()
+    assert [row.class_id for row in found] == [0] * 64 and screened == [0]
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = odd_rows()
     docs = documents(spark, [*rows, (1000, edited(prose(903, 30_000), 100, 0)), (None, text(906, 79))])
