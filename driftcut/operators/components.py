@@ -11,15 +11,21 @@ from driftcut.workspace import LoopState, materialize, observed
 
 
 def component_labels(graph: Graph) -> DataFrame:
-    """``vertex_id`` and ``component_id``, the smallest id that can be reached from it.
+    """``vertex_id`` and ``component_id``, the smallest id that can be reached from it."""
+    return graph.vertices.join(link_labels(graph.edges.where("src != dst")), "vertex_id", "left").selectExpr(
+        "vertex_id", "coalesce(component_id, vertex_id) AS component_id"
+    )
+
+
+def link_labels(links: DataFrame) -> DataFrame:
+    """``component_labels`` for the ends of stored, distinct ``links``, each with ``src`` below ``dst``.
 
     Each vertex takes its smallest lower neighbour as its parent. In every pass, its edge to the
     parent moves up to the grandparent, and every other edge moves to the parents of its ends
     (Liu and Tarjan, 2019). Paths halve each time, until every component is a star.
     """
-    spark = graph.edges.sparkSession
+    spark = links.sparkSession
     link_state, parent_state = LoopState(spark, "links"), LoopState(spark, "parents")
-    links = graph.edges.where("src != dst")
     while True:
         ends = links.selectExpr("stack(2, src, NULL, dst, src) AS (vertex_id, lower)")
         parents, shape = observed(
@@ -31,9 +37,7 @@ def component_labels(graph: Graph) -> DataFrame:
         )
         parents = parent_state.replace(parents)
         if not shape.get["unsettled"]:
-            return graph.vertices.join(parents, "vertex_id", "left").selectExpr(
-                "vertex_id", "coalesce(parent, vertex_id) AS component_id"
-            )
+            return parents.selectExpr("vertex_id", "coalesce(parent, vertex_id) AS component_id")
         has_hubs = shape.get["max_degree"] > HOT_KEY_ROWS.get(spark)
         hubs = hot_keys(parents, ["vertex_id"], "degree") if has_hubs else None
         links = link_state.replace(_move_up(links, parents, hubs))
