@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from driftcut.llm.documents import KEY, KEY_SCHEMA, co_located, keyed, unpacked, with_findings
 from driftcut.llm.edit_bounds import PROFILE_SCHEMA, crossing_pairs, pairs_by_block, spanning_forest
 from driftcut.llm.order_minhash import SHINGLE_SCHEMA, SKETCH_SCHEMA, OrderMinHash
-from driftcut.operators.components import component_labels
-from driftcut.operators.graph import Graph
+from driftcut.operators.components import link_labels
 from driftcut.operators.skew import hot_keys, lookup, lookup_counted
 from driftcut.settings import Setting
 from driftcut.workspace import Scratch, store
@@ -116,17 +115,17 @@ def _verified(pairs: DataFrame, suspects: DataFrame, method: OrderMinHash) -> Da
 
 
 def _classes(links: DataFrame) -> DataFrame:
-    return component_labels(Graph.from_pairs(links)).selectExpr("vertex_id", "component_id AS class")
+    return link_labels(links).selectExpr("vertex_id", "component_id AS class")
 
 
 def _with_class(vertices: DataFrame, classes: DataFrame) -> DataFrame:
     return vertices.join(classes, "vertex_id", "left").withColumn("class", F.coalesce("class", "vertex_id"))
 
 
-def _unsettled(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members of buckets that span several classes. An ``outsider`` is not of the largest."""
+def _unsettled(members: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The buckets that span several classes, and their members. An ``outsider`` is not of the largest."""
     rest = scratch.store(members.select("vertex_id", "bucket", "class"))
-    buckets = (
+    buckets = scratch.store(
         rest.groupBy("bucket", "class")
         .count()
         .groupBy("bucket")
@@ -134,8 +133,7 @@ def _unsettled(members: DataFrame, scratch: Scratch) -> DataFrame:
         .selectExpr("bucket", "size", "size - largest.count AS outsiders", "largest.class AS largest")
         .where("outsiders > 0")
     )
-    unsettled = lookup_counted(rest, scratch.store(buckets), ["bucket"], "size")
-    return unsettled.selectExpr("*", "class != largest AS outsider")
+    return buckets, lookup_counted(rest, buckets, ["bucket"], "size").selectExpr("*", "class != largest AS outsider")
 
 
 def _matchable(texts: DataFrame, method: OrderMinHash, scratch: Scratch) -> DataFrame:
@@ -150,15 +148,18 @@ def _matchable(texts: DataFrame, method: OrderMinHash, scratch: Scratch) -> Data
     return found.groupBy("vertex_id", "needed").count().where("count >= needed").select("vertex_id")
 
 
-def _thinned(unsettled: DataFrame, suspects: DataFrame, method: OrderMinHash, scratch: Scratch) -> DataFrame:
-    """The ``unsettled`` members, without those of crowded buckets that cannot join another class there."""
-    crowded = F.col("outsiders") > _CROWD_BLOCKS * BLOCK_ROWS.get(unsettled.sparkSession)
-    crowd = unsettled.where(crowded)
-    if crowd.isEmpty():
+def _thinned(members: DataFrame, suspects: DataFrame, method: OrderMinHash, scratch: Scratch) -> DataFrame:
+    """The unsettled ``members``, without those of crowded buckets that cannot join another class there."""
+    buckets, unsettled = _unsettled(members, scratch)
+    crowded = F.col("outsiders") > _CROWD_BLOCKS * BLOCK_ROWS.get(members.sparkSession)
+    if buckets.where(crowded).isEmpty():
         return unsettled
+    crowd = unsettled.where(crowded)
     texts = suspects.join(co_located(crowd.select("vertex_id", "class").distinct()), "vertex_id")
     matchable = _matchable(texts.select("vertex_id", "class", "text"), method, scratch)
-    return _unsettled(unsettled.where(~crowded).unionByName(crowd.join(matchable, "vertex_id", "left_semi")), scratch)
+    hopeful = crowd.join(matchable, "vertex_id", "left_semi")
+    _, thinned = _unsettled(unsettled.where(~crowded).unionByName(hopeful), scratch)
+    return thinned
 
 
 def _connect(docs: DataFrame, texts: DataFrame, method: OrderMinHash, scratch: Scratch) -> DataFrame:
@@ -167,11 +168,12 @@ def _connect(docs: DataFrame, texts: DataFrame, method: OrderMinHash, scratch: S
     suspects = scratch.store(_suspects(docs, texts, members, method))
     profiles = suspects.drop("text")
     closest = scratch.store(_closest_pairs(members.join(profiles, "vertex_id"), method))
-    classes = scratch.store(_classes(_verified(closest, suspects, method)))
-    unsettled = _thinned(_unsettled(_with_class(members, classes), scratch), suspects, method, scratch)
+    classes = _classes(scratch.store(_verified(closest, suspects, method)))
+    unsettled = _thinned(_with_class(members, classes), suspects, method, scratch)
     remaining = _remaining_pairs(unsettled.join(profiles, "vertex_id"), method)
     further = scratch.store(_verified(scratch.store(remaining), suspects, method))
-    return classes if further.isEmpty() else _classes(further.union(classes))
+    stars = classes.selectExpr("class AS src", "vertex_id AS dst").where("src < dst")
+    return classes if further.isEmpty() else _classes(further.union(stars))
 
 
 def _classify(docs: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -180,11 +182,11 @@ def _classify(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         sketches = scratch.store(named.mapInArrow(method.sketch, f"{KEY_SCHEMA}, doc_id bigint, {SKETCH_SCHEMA}"))
         texts = scratch.store(_distinct_texts(sketches))
-        classes = _connect(docs, texts, method, scratch)
-        texts = scratch.store(_with_class(texts.drop("buckets"), classes))
-        totals = texts.groupBy("class").agg(F.expr("min(first) AS first"), F.expr("sum(copies) AS class_size"))
-        contents = scratch.store(lookup_counted(texts.drop("first"), scratch.store(totals), ["class"], "class_size"))
-        rows = lookup_counted(sketches.select(*KEY, "doc_id", "content"), contents, ["content"], "copies")
+        classed = _with_class(texts.drop("buckets"), _connect(docs, texts, method, scratch))
+        totals = classed.groupBy("class").agg(F.expr("min(first) AS first"), F.expr("sum(copies) AS class_size"))
+        contents = lookup_counted(classed.drop("first"), scratch.store(totals), ["class"], "class_size")
+        copied = hot_keys(texts, ["content"], "copies")
+        rows = lookup(sketches.select(*KEY, "doc_id", "content"), contents, ["content"], copied)
         return store(rows.select(*KEY, "doc_id", "class_size", "first"), "duplicate-classes")
 
 
