@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftcut.llm.batches import Words, bounds_of, hash_strings, lists, ranges, segment_sums, slices
+from driftcut.llm.batches import Words, bounds_of, hash_strings, lists, ranges, segment_sums, slices, window_hashes
 from driftcut.llm.documents import KEY, KEY_SCHEMA, co_located, keyed, unpacked, with_findings
 from driftcut.llm.expressions import or_no_spans, span, without
 from driftcut.operators.skew import lookup_counted
@@ -18,15 +18,18 @@ from driftcut.workspace import Scratch, store
 
 SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WORDS = 3
+SHINGLE_WORDS = 5
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 # What normalising a line replaces, in this order: punctuation, numbers, and white space but a lone blank.
 _NORMALISATION = ((r"\pP+", ""), (r"\p{Nd}+", "0"), (r"[\t-\r ]{2,}|[\t-\r]", " "))
 
+_SKETCH_BINS = 128
+
 _MEASURED = (
     f"{KEY_SCHEMA}, doc_id bigint, host bigint, content bigint, {' bigint, '.join(STATISTICS)} bigint, "
-    "line_hashes array<bigint>, line_words array<bigint>"
+    "line_hashes array<bigint>, line_words array<bigint>, sketch array<smallint>"
 )
 
 
@@ -36,16 +39,17 @@ class Limits:
 
     A document fails with fewer than ``min_words`` words, or more than ``max_repeat_percent`` of them
     in repeats. A line is removed from a host if more than ``line_documents`` of the host's documents
-    have it and these are more than ``line_share`` of them. A document that lost lines is depleted if
-    fewer than ``min_words_left`` words or less than ``min_share_left`` of its words remain.
+    have it, however large the host is. Near copies, whose shingles have a Jaccard similarity of at least
+    ``copy_similarity``, count as one document. A document that lost lines is depleted if fewer than
+    ``min_words_left`` words or less than ``min_share_left`` of its words remain.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     line_documents: int = 5
-    line_share: float = 0.002
     min_words_left: int = 20
     min_share_left: float = 0.25
+    copy_similarity: float = 2 / 3
 
 
 def _normalise(lines: pa.Array) -> pa.Array:
@@ -69,6 +73,17 @@ def _in_repeats(words: Words) -> np.ndarray:
     return inside
 
 
+def _sketches(words: Words) -> pa.Array:
+    """Each text's largest shingle hash in each of ``_SKETCH_BINS`` bins, or 0 (Li, Owen and Zhang, 2012)."""
+    counts = np.maximum(words.counts - SHINGLE_WORDS + 1, 0)
+    hashes = window_hashes(words.hashes(), SHINGLE_WORDS)[ranges(words.bounds[:-1], counts)]
+    bounds = np.arange(len(counts) + 1) * _SKETCH_BINS
+    bins = np.repeat(bounds[:-1], counts) + (hashes % _SKETCH_BINS).astype(np.intp)
+    largest = np.zeros(bounds[-1], np.int16)
+    np.maximum.at(largest, bins, (hashes >> 49).astype(np.int16))
+    return lists(largest, bounds)
+
+
 def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         split = pc.split_pattern(batch["text"], "\n")
@@ -85,10 +100,48 @@ def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "n_repeat_words": segment_sums(_in_repeats(words), words.bounds),
             "line_hashes": lists(hash_strings(_normalise(lines)).view(np.int64), line_bounds),
             "line_words": lists(by_line.counts, line_bounds),
+            "sketch": _sketches(words),
         }
         yield pa.record_batch({name: batch[name] for name in batch.column_names if name != "text"} | columns)
 
 
+def _frequent(lines: DataFrame, limits: Limits) -> DataFrame:
+    """Each ``host`` and ``line`` with too many contents, its ``uses``, and the ``first`` document to have it."""
+    return (
+        lines.groupBy("host", "line")
+        .agg(
+            F.expr("count(DISTINCT content) AS documents"),
+            F.expr("count(1) AS uses"),
+            F.expr("min(content) AS first"),
+        )
+        .where(F.col("documents") > limits.line_documents)
+        .drop("documents")
+    )
+
+
+def _near_copies(measured: DataFrame, shared: DataFrame, limits: Limits, scratch: Scratch) -> DataFrame:
+    """``KEY`` of the documents that are near copies, and the content of their ``original``.
+
+    A document is compared with the one that is ``first`` for the most words of its ``shared`` lines,
+    so a group of any size costs one comparison per member.
+    """
+    nearest = (
+        shared.groupBy(*KEY, "first")
+        .agg(F.expr("sum(words) AS words"))
+        .groupBy(*KEY)
+        .agg(F.expr("max(struct(words, first)).first AS original"))
+    )
+    sketches = scratch.store(measured.select(*KEY, "content", "sketch").join(co_located(nearest), KEY))
+    uses = sketches.groupBy("original").agg(F.expr("count(1) AS uses"))
+    originals = sketches.selectExpr("content AS original", "sketch AS other").distinct()
+    compared = lookup_counted(sketches, scratch.store(originals.join(uses, "original")), ["original"], "uses")
+    equal, filled = (
+        F.expr(f"size(array_remove(zip_with(sketch, other, (a, b) -> {test}), false))")
+        for test in ("a = b AND a > 0", "a > 0 OR b > 0")
+    )
+    return compared.where(F.try_divide(equal, filled) >= limits.copy_similarity).select(*KEY, "original").distinct()
+
+
 def _boilerplate(measured: DataFrame, limits: Limits, scratch: Scratch) -> DataFrame:
     """``KEY``, ``removed_lines`` and ``n_removed_words`` of the documents that have frequent lines."""
     lines = (
@@ -96,18 +149,11 @@ def _boilerplate(measured: DataFrame, limits: Limits, scratch: Scratch) -> DataF
         .selectExpr(*KEY, "host", "content", "pos", "col.line_hashes AS line", "col.line_words AS words")
         .where("words > 0")
     )
-    counted = (
-        lines.groupBy("host", "line")
-        .agg(F.expr("count(DISTINCT content) AS documents"), F.expr("count(1) AS uses"))
-        .where(F.col("documents") > limits.line_documents)
-    )
-    hosts = scratch.store(measured.groupBy("host").agg(F.expr("count(DISTINCT content) AS host_documents")))
-    frequent = scratch.store(
-        lookup_counted(counted, hosts, ["host"], "host_documents")
-        .where(F.col("documents") > limits.line_share * F.col("host_documents"))
-        .select("host", "line", "uses")
-    )
-    removed = lookup_counted(lines.drop("content"), frequent, ["host", "line"], "uses")
+    candidates = scratch.store(_frequent(lines, limits))
+    shared = scratch.store(lookup_counted(lines, candidates, ["host", "line"], "uses").drop("uses"))
+    grouped = shared.join(_near_copies(measured, shared, limits, scratch), KEY, "left")
+    frequent = scratch.store(_frequent(grouped.withColumn("content", F.coalesce("original", "content")), limits))
+    removed = lookup_counted(shared.drop("content", "first"), frequent, ["host", "line"], "uses")
     return (
         removed.select(*KEY, "pos", "words")
         .distinct()
@@ -158,10 +204,10 @@ def assess(docs: DataFrame, limits: Limits = Limits(), host: str = "source") ->
     - ``removed_lines``, as spans of line numbers from 0, and their ``n_removed_words``.
 
     Across documents, lines are compared without case, punctuation, spacing or the value of numbers.
-    Equal texts count as one document there, so copies and repeated rows do not deplete each other
-    and are left to deduplication. A null text is empty and fails; a long one is measured whole. Null is
-    a host of its own. Null or shared ids are judged row by row. Other columns are ignored, and no rows
-    give no rows.
+    Equal texts count as one document there, and so do near copies, whose similarity is estimated from a
+    sketch of the whole text. They do not deplete each other and are left to deduplication. A null text is
+    empty and fails; a long one is measured whole. Null is a host of its own. Null or shared ids are judged
+    row by row. Other columns are ignored, and no rows give no rows.
     """
     return _verdicts(docs, limits, host).drop(*KEY)
 

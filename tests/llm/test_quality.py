@@ -49,10 +49,23 @@ def test_boilerplate_goes_per_host_and_depleted_documents_with_it(spark, tight_l
     assert in_order(cleaned.select("doc_id", "text", "source").collect()) == in_order(expected)
 
 
-def test_a_line_must_also_reach_its_share_of_the_host(spark):
-    rows = [(n, f"{text(n, 60)}\n{'rare' if n < 10 else 'common'} line", "host") for n in range(40)]
-    found = quality.assess(documents(spark, rows), quality.Limits(line_share=0.25))
-    assert dict(found.select("doc_id", "n_removed_words").collect()) == {n: 2 * (n >= 10) for n in range(40)}
+def test_a_template_gets_the_same_verdict_on_a_small_and_on_a_hot_host(spark):
+    pages = [(n, f"{text(n, 60)}\n{text(100, 50)}") for n in range(5)] + [(5, f"{text(5, 10)}\n{text(100, 50)}")]
+    pages += [(n, f"{text(n, 60)}\n{text(101, 50)}") for n in range(6, 11)]
+    rows = [(*page, host) for page in pages for host in ("small", "hot")]
+    rows += [(n, text(n, 50), "hot") for n in range(1000, 5000)]
+    found = quality.assess(documents(spark, rows)).where("doc_id < 1000").select("doc_id", "n_removed_words", "kept")
+    expected = [(n, 50 * (n <= 5), n != 5) for n in range(11)]
+    assert in_order(found.collect()) == in_order(2 * expected)
+
+
+def test_near_copies_count_as_one_document(spark, tight_limits):
+    def near_copy(number: int) -> str:
+        return "\n".join(text(line, 30) + f" {text(number, 1)}" * (line == number % 8) for line in range(8))
+
+    bodies = [(n, near_copy(n)) for n in range(40)] + [(n, text(n, 60)) for n in range(40, 45)]
+    rows = [(n, f"{body}\nAll rights reserved", "host") for n, body in bodies]
+    assert in_order(quality.clean(documents(spark, rows)).select("doc_id", "text").collect()) == in_order(bodies)
 
 
 def test_no_documents_give_no_rows(spark):
