@@ -7,6 +7,10 @@ find the protected entities. The corpus then tells how much of an entity ``c`` a
 
 That is 1 if the term occurs only with the entity, and 0 if the two are independent. Probabilities
 are shares of all documents; ``p(c, t)`` is that of the documents where the term stands near the entity.
+
+Any rare word of a text meets that text's entities once by chance. Before a pair is judged, part of
+one text is therefore taken off both ``p(c, t)`` and ``p(t)`` (absolute discounting). That holds back
+words which also occur elsewhere, while a term that occurs only with the entity stays at 1.
 """
 
 from collections.abc import Callable
@@ -35,17 +39,21 @@ def truncate(term: Column) -> Column:
 class Policy:
     """What is protected, and how strictly.
 
-    A term reveals an entity if it discloses more than ``max_disclosure`` of it, and stands within
-    ``context_words`` of it in at least ``min_support`` different texts. ``generalise`` maps a term in
-    lower case to a broader one, for example by a taxonomy, or to null if there is none.
+    A term within ``context_words`` of an entity reveals it if it discloses more than ``max_disclosure``
+    of it, once the share ``discount`` of one of their texts is put down to chance. ``generalise`` maps a
+    term in lower case to a broader one, for example by a taxonomy, or to null if there is none.
     """
 
     detectors: tuple[Detector, ...] = DETECTORS
     max_disclosure: float = 0.8
-    min_support: int = 2
+    discount: float = 0.75
     context_words: int = 12
     generalise: Callable[[Column], Column] = truncate
 
+    def __post_init__(self):
+        if not 0 <= self.discount < 1:
+            raise ValueError(f"discount must be at least 0 and less than 1, not {self.discount}")
+
     def terms(self, text: Column) -> Column:
         """The distinct terms of a text and their generalisations, which are measured like terms."""
         found = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"{TERM_CHARACTER}++"), 0))
@@ -78,7 +86,6 @@ def _disclosures(docs: DataFrame, mentioning: DataFrame, policy: Policy, scratch
         mentioning.select("variant", F.explode(pairs).alias("pair"))
         .groupBy("pair")
         .agg(F.expr("count(1) AS together"), F.expr("count(DISTINCT variant) AS support"))
-        .where(F.col("support") >= policy.min_support)
         .withColumn("pair", F.split("pair", "\n", 2))
         .selectExpr("pair[0] AS term", "pair[1] AS entity", "together", "support")
     )
@@ -87,20 +94,25 @@ def _disclosures(docs: DataFrame, mentioning: DataFrame, policy: Policy, scratch
         docs.select(F.explode(policy.terms(F.col("text"))).alias("term"))
         .groupBy("term")
         .agg(F.expr("count(1) AS with_term"))
-        .where(F.col("with_term") >= policy.min_support)
     )
     together = lookup_counted(together, scratch.store(entity_counts), ["entity"], "with_entity")
     together = lookup_counted(together, scratch.store(term_counts), ["term"], "with_term")
     information = F.log(F.lit(docs.count()) / F.col("with_entity"))
-    disclosure = F.try_divide(F.expr("log(together / with_term)") + information, information)
-    return together.select("entity", "term", "support", "with_entity", "with_term", disclosure.alias("disclosure"))
+
+    def disclosure(discount: float) -> Column:
+        chance = discount * F.col("together") / F.col("support")
+        certainty = (F.col("together") - chance) / (F.col("with_term") - chance)
+        return F.try_divide(F.log(certainty) + information, information)
+
+    shares = disclosure(0).alias("disclosure"), disclosure(policy.discount).alias("smoothed")
+    return together.select("entity", "term", "support", "with_entity", "with_term", *shares)
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Every ``entity`` and ``term`` with enough ``support``, and the share of ``disclosure``.
+    """Every ``entity`` and ``term`` that meet, in ``support`` different texts, and the share of ``disclosure``.
 
-    The share is null for an entity in every document, which carries no information. The table names
-    personal data in the clear; it serves to choose a policy.
+    ``smoothed`` is that share after the policy's discount. Both are null for an entity in every document,
+    which carries no information. The table names personal data in the clear; it serves to choose a policy.
     """
     with Scratch(docs.sparkSession, "pii") as scratch:
         return store(_disclosures(docs, scratch.store(_mentioning(docs, policy)), policy, scratch), "disclosures")
@@ -111,7 +123,7 @@ def _revealing_terms(docs: DataFrame, policy: Policy) -> DataFrame:
     with Scratch(docs.sparkSession, "pii") as scratch:
         mentioning = scratch.store(_mentioning(docs, policy))
         measured = _disclosures(docs, mentioning, policy, scratch)
-        risks = scratch.store(measured.where(F.col("disclosure") > policy.max_disclosure))
+        risks = scratch.store(measured.where(F.col("smoothed") > policy.max_disclosure))
         entities = scratch.store(risks.select("entity", "with_entity").distinct())
         terms = scratch.store(risks.groupBy("term", "with_term").agg(F.expr("collect_list(entity) AS revealed")))
         at_risk = scratch.store(lookup_counted(_entities(mentioning), entities, ["entity"], "with_entity"))
@@ -184,7 +196,7 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     or removed if its generalisation reveals too much as well. Documents without entities stay whole.
 
     A null text is empty, and a long one is searched to the end. Repeated rows count as documents, but
-    equal texts lend support only once. Null or shared ids are judged row by row. Other columns are
+    equal texts are discounted as one. Null or shared ids are judged row by row. Other columns are
     ignored, and no rows give no rows.
     """
     spans = F.transform("edits", lambda one: one.dropFields("order", "byte_start", "byte_end"))

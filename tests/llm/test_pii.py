@@ -66,7 +66,14 @@ def test_disclosure_is_the_share_of_information(spark):
     assert found["email:ann@example.org", "zyxwell"] == pytest.approx(1)
     assert found["email:ann@example.org", "quaggaville"] == pytest.approx(1 + math.log(3 / 4) / information)
     assert found["email:ann@example.org", "the"] == pytest.approx(1 + math.log(3 / 65) / information)
-    assert ("email:bob@example.org", "onetimer") not in found
+    assert found["email:bob@example.org", "onetimer"] == pytest.approx(1)
+
+
+def test_an_entity_of_one_text_is_protected_and_chance_words_stay(spark):
+    rows = [(n, "the quarter report") for n in range(100)] + [(100, "the seldom report")]
+    docs = documents(spark, [*rows, (101, "the seldom Zyxwell ann@example.org")])
+    expected = [*rows, (101, "the seldom [REMOVED] [EMAIL]")]
+    assert in_order(pii.sanitise(docs).select("doc_id", "text").collect()) == in_order(expected)
 
 
 def test_revealing_terms_are_generalised_or_removed(spark, tight_limits):
@@ -75,9 +82,9 @@ def test_revealing_terms_are_generalised_or_removed(spark, tight_limits):
     changed = {
         **{rows[60 + n][1]: f"the [REMOVED] and qua* [EMAIL] {text(n, 30)} [REMOVED]" for n in range(3)},
         **{rows[65 + n][1]: f"tak* [REMOVED] [REMOVED] [ILLNESS] {text(n, 20)}" for n in range(2)},
-        rows[63][1]: "the onetimer [EMAIL]",
-        long_runs[913]: "é [IP] " * 3000,
-        "no id c@d.ef": "no id [EMAIL]",
+        rows[63][1]: "the [REMOVED] [EMAIL]",
+        long_runs[913]: "[REMOVED] [IP] " * 3000,
+        "no id c@d.ef": "[REMOVED] [REMOVED] [EMAIL]",
     }
     rows += [(100 + n, "this and that") for n in range(9)]
     docs = documents(spark, rows)
