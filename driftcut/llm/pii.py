@@ -6,7 +6,7 @@ find the protected entities. The corpus then tells how much of an entity ``c`` a
     PMI(c; t) / IC(c)  =  log(p(c, t) / (p(c) p(t))) / -log p(c)
 
 That is 1 if the term occurs only with the entity, and 0 if the two are independent. Probabilities
-are shares of all documents; ``p(c, t)`` is that of the documents where the term stands near the entity.
+are shares of all documents; ``p(c, t)`` is that of the documents that have both, however far apart.
 
 Any rare word of a text meets that text's entities once by chance. Before a pair is judged, part of
 one text is therefore taken off both ``p(c, t)`` and ``p(t)`` (absolute discounting). That holds back
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftcut.functions.evaluation import once
-from driftcut.llm.documents import KEY, keyed, sparse, unpacked, with_findings
+from driftcut.llm.documents import KEY, co_located, keyed, sparse, unpacked, with_findings
 from driftcut.llm.expressions import before, let, running
 from driftcut.llm.pii_patterns import DETECTORS, TERM_CHARACTER, Detector, locate, mentions
 from driftcut.operators.skew import lookup_counted
@@ -39,15 +39,14 @@ def truncate(term: Column) -> Column:
 class Policy:
     """What is protected, and how strictly.
 
-    A term within ``context_words`` of an entity reveals it if it discloses more than ``max_disclosure``
-    of it, once the share ``discount`` of one of their texts is put down to chance. ``generalise`` maps a
-    term in lower case to a broader one, for example by a taxonomy, or to null if there is none.
+    A term reveals an entity if it discloses more than ``max_disclosure`` of it, once the share
+    ``discount`` of one of their texts is put down to chance. ``generalise`` maps a term in lower case
+    to a broader one, for example by a taxonomy, or to null if there is none.
     """
 
     detectors: tuple[Detector, ...] = DETECTORS
     max_disclosure: float = 0.8
     discount: float = 0.75
-    context_words: int = 12
     generalise: Callable[[Column], Column] = truncate
 
     def __post_init__(self):
@@ -61,33 +60,39 @@ class Policy:
 
 
 def _mentioning(docs: DataFrame, policy: Policy) -> DataFrame:
-    """``KEY``, ``text`` and ``mentions`` (``entity``, ``context``) of the documents that have any."""
+    """``KEY``, ``text`` and the distinct ``entities`` of the documents that have any."""
+    found = F.array_distinct(mentions(F.col("text"), policy.detectors)["entity"])
+    return keyed(docs).withColumn("entities", once(found)).where("size(entities) > 0")
 
-    def with_context(mention: Column) -> Column:
-        ahead = F.substring_index(mention["ahead"], " ", -policy.context_words - 1)
-        behind = F.substring_index(mention["behind"], " ", policy.context_words + 1)
-        return F.struct(mention["entity"].alias("entity"), F.concat_ws(" ", ahead, behind).alias("context"))
 
-    found = F.transform(mentions(F.col("text"), policy.detectors), with_context)
-    return keyed(docs).withColumn("mentions", once(found)).where("size(mentions) > 0")
+def _entities(mentioning: DataFrame) -> DataFrame:
+    return mentioning.selectExpr(*KEY, "explode(entities) AS entity")
 
 
-def _entities(mentioning: DataFrame) -> DataFrame:
-    return mentioning.selectExpr(*KEY, "explode(array_distinct(mentions.entity)) AS entity")
+def _represented(mentioning: DataFrame, scratch: Scratch) -> DataFrame:
+    """``mentioning`` with one entity for all that stand in the same documents, as the same terms reveal them.
+
+    A list of thousands of addresses then pairs its terms with one of them instead of each.
+    """
+    chosen = (
+        _entities(mentioning)
+        .groupBy("entity")
+        .agg(F.expr("count(1) AS with_entity"), F.sum(F.xxhash64(*KEY).cast("decimal(20, 0)")).alias("places"))
+        .groupBy("places", "with_entity")
+        .agg(F.expr("min(entity) AS entity"))
+        .drop("places")
+    )
+    own = lookup_counted(_entities(mentioning), scratch.store(chosen), ["entity"], "with_entity")
+    entities = own.groupBy(*KEY).agg(F.expr("collect_set(entity) AS entities"))
+    return mentioning.drop("entities").join(co_located(entities), KEY)
 
 
 def _disclosures(docs: DataFrame, mentioning: DataFrame, policy: Policy, scratch: Scratch) -> DataFrame:
-    def near_terms(mention: Column) -> Column:
-        return F.transform(policy.terms(mention["context"]), lambda t: F.concat(t, F.lit("\n"), mention["entity"]))
-
-    # As strings, the pairs of one document are made distinct by hashing; structs would be compared pairwise.
-    pairs = F.array_compact(F.array_distinct(F.flatten(F.transform("mentions", near_terms))))
     together = (
-        mentioning.select("variant", F.explode(pairs).alias("pair"))
-        .groupBy("pair")
+        mentioning.select("variant", "entities", F.explode(policy.terms(F.col("text"))).alias("term"))
+        .selectExpr("variant", "term", "explode(entities) AS entity")
+        .groupBy("term", "entity")
         .agg(F.expr("count(1) AS together"), F.expr("count(DISTINCT variant) AS support"))
-        .withColumn("pair", F.split("pair", "\n", 2))
-        .selectExpr("pair[0] AS term", "pair[1] AS entity", "together", "support")
     )
     entity_counts = _entities(mentioning).groupBy("entity").agg(F.expr("count(1) AS with_entity"))
     term_counts = (
@@ -121,7 +126,7 @@ def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def _revealing_terms(docs: DataFrame, policy: Policy) -> DataFrame:
     """``KEY`` and ``revealing``: a document's terms that reveal an entity which it mentions."""
     with Scratch(docs.sparkSession, "pii") as scratch:
-        mentioning = scratch.store(_mentioning(docs, policy))
+        mentioning = scratch.store(_represented(scratch.store(_mentioning(docs, policy)), scratch))
         measured = _disclosures(docs, mentioning, policy, scratch)
         risks = scratch.store(measured.where(F.col("smoothed") > policy.max_disclosure))
         entities = scratch.store(risks.select("entity", "with_entity").distinct())
@@ -155,15 +160,23 @@ def _edits(text: Column, revealing: Column, policy: Policy) -> Column:
         broader = policy.generalise(F.lower(match["value"]))
         return edit(match, F.lit(TERM), F.when(~F.array_contains(revealing, broader), broader).otherwise(REMOVED))
 
-    def drop_hidden_terms(edits: Column, reach: Column) -> Column:
-        return F.filter(edits, lambda one, i: (one["kind"] != TERM) | (one["end"] > before(reach, i)))
+    def settle_overlaps(edits: Column, reach: Column) -> Column:
+        """Drop the terms inside a mask. Remove those partly in one, as a broader term could show that part."""
+
+        def settle(one: Column, i: Column) -> Column:
+            overlaps = (one["start"] < before(reach, i)) | (F.get(edits, i + 1)["start"] < one["end"])
+            removed = one.withField("replacement", F.lit(REMOVED))
+            return F.when((one["kind"] == TERM) & overlaps, removed).otherwise(one)
+
+        settled = F.transform(edits, settle)
+        return F.filter(settled, lambda one, i: (one["kind"] != TERM) | (one["end"] > before(reach, i)))
 
     hits = F.filter(
         locate(text, f"{TERM_CHARACTER}++"), lambda match: F.array_contains(revealing, F.lower(match["value"]))
     )
     blurred = F.when(revealing.isNotNull(), F.transform(hits, blur)).otherwise(F.array())
     ordered = F.sort_array(F.concat(F.transform(mentions(text, policy.detectors), mask), blurred))
-    return let(ordered, body=lambda edits: let(edits, running(edits["end"], F.greatest), body=drop_hidden_terms))
+    return let(ordered, body=lambda edits: let(edits, running(edits["end"], F.greatest), body=settle_overlaps))
 
 
 def _apply(text: Column, edits: Column) -> Column:

@@ -71,11 +71,11 @@ def name_detector(kind: str, names: Sequence[str]) -> Detector:
 def locate(text: Column, pattern: str) -> Column:
     """The leftmost matches that do not overlap, as an array.
 
-    Each has its ``value``, its ``start`` and ``end`` in code points, the same in bytes as ``byte_start``
-    and ``byte_end``, and the text ``ahead`` of it and ``behind`` it, up to the neighbouring matches.
+    Each has its ``value``, its ``start`` and ``end`` in code points, and the same in bytes as
+    ``byte_start`` and ``byte_end``.
     """
 
-    def describe(values: Column, gaps: Column, ends: Column, byte_ends: Column) -> Column:
+    def describe(values: Column, ends: Column, byte_ends: Column) -> Column:
         return F.transform(
             values,
             lambda value, i: F.struct(
@@ -84,8 +84,6 @@ def locate(text: Column, pattern: str) -> Column:
                 ends[i].alias("end"),
                 (byte_ends[i] - F.octet_length(value)).alias("byte_start"),
                 byte_ends[i].alias("byte_end"),
-                gaps[i].alias("ahead"),
-                gaps[i + 1].alias("behind"),
             ),
         )
 
@@ -93,7 +91,7 @@ def locate(text: Column, pattern: str) -> Column:
         def ends(size: Callable[[Column], Column]) -> Column:
             return running(F.transform(values, lambda value, i: size(gaps[i]) + size(value)))
 
-        return let(values, gaps, ends(F.length), ends(F.octet_length), body=describe)
+        return let(values, ends(F.length), ends(F.octet_length), body=describe)
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern), body=measure)
 
