@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from driftcut.operators.arrays import grouping, sum_groups, sum_partials, to_vectors
+from driftcut.operators.arrays import grouping, sum_groups, sum_partials, to_matrix, to_vectors
 from driftcut.operators.graph import Graph
 from driftcut.settings import BLOCK_CELLS
 from driftcut.workspace import LoopState, materialize_in_place
@@ -103,6 +103,17 @@ class BlockGraph:
         self._rows = stored.drop("partial")
         return sum_partials(stored.selectExpr("block AS part", "partial"), self.count)
 
+    def load(self, vectors: DataFrame, name: str) -> None:
+        """Replace the blocks' state by the matrix ``name``, from the ``vector`` of every ``vertex_id``."""
+
+        def fill(rows: pa.Table, fixed: pa.Table) -> pa.Table:
+            state = {name: to_matrix(rows.sort_by("vertex_id")["vector"].combine_chunks())}
+            data = _pack(**pickle.loads(fixed["vertices"][0].as_buffer()), state=state)
+            return pa.table([fixed["block"], [data], [None], [None]], schema=_STORED)
+
+        placed = vectors.selectExpr(f"{_block_of('vertex_id', self.count)} AS block", "vertex_id", "vector")
+        self._rows = self._state.replace(self._at_blocks(placed, fill, _STORED)).drop("partial")
+
     def total(self, measure: Callable[[Block], np.ndarray]) -> np.ndarray:
         """The flat sum over all blocks of the float array that ``measure`` computes."""
 
@@ -122,9 +133,13 @@ class BlockGraph:
         return self._rows.mapInArrow(unpack, "vertex_id bigint, vector array<double>")
 
 
+def _block_of(vertex: str, count: int) -> str:
+    return f"int(pmod(xxhash64({vertex}), {count}))"
+
+
 def _cut(graph: Graph, count: int) -> DataFrame:
     def block_of(vertex: str) -> str:
-        return f"int(pmod(xxhash64({vertex}), {count}))"
+        return _block_of(vertex, count)
 
     edges = graph.edges.where("src != dst")
     if graph.hubs is None:

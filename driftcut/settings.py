@@ -37,6 +37,7 @@ SPREAD_FILE_BYTES = Setting("spark.driftcut.spreadFileBytes", 2**24)
 # The solvers stop here, with a warning, if they have not converged before.
 EIGEN_ITERATIONS = Setting("spark.driftcut.eigenIterations", 200)
 KMEANS_PASSES = Setting("spark.driftcut.kmeansPasses", 100)
+LAYOUT_ITERATIONS = Setting("spark.driftcut.layoutIterations", 100)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
