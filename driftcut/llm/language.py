@@ -20,9 +20,9 @@ _LOTS = 2**40
 _SLICE_BYTES = 2**20
 
 
-def _examples(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _examples(batches: Iterable[pa.RecordBatch], training: Training) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, max_bytes=_SLICE_BYTES):
-        drawn = draw_examples(batch["text"], batch["lot"].to_numpy(), buckets)
+        drawn = draw_examples(batch["text"], batch["lot"].to_numpy(), training.buckets, training.example_subwords)
         yield batch.select(["lang", "lot"]).append_column("subwords", pa.array(drawn, pa.list_(pa.int32())))
 
 
@@ -43,7 +43,7 @@ def train(labelled: DataFrame, training: Training = Training()) -> LanguageModel
         usable.join(F.broadcast(sizes), "lang")
         .withColumn("lot", F.pmod(F.xxhash64("text", F.lit(training.seed)), F.lit(_LOTS)))
         .where(F.col("lot") < F.lit(quota * _LOTS) / F.col("count"))
-        .mapInArrow(partial(_examples, buckets=training.buckets), "lang string, lot bigint, subwords array<int>")
+        .mapInArrow(partial(_examples, training=training), "lang string, lot bigint, subwords array<int>")
         .where("size(subwords) > 0")
         .distinct()
         .orderBy("lot", "lang")

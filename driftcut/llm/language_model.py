@@ -11,10 +11,9 @@ from driftcut.llm.batches import Words, bounds_of, ranges, segment_sums, window_
 
 SUBWORD_BYTES = (2, 3, 4)
 
-# A training example is this many subwords, of words drawn from all over its text.
-EXAMPLE_SUBWORDS = 512
+# Scores stop sharpening with the length of a text at this many subwords.
+_FULL_EVIDENCE = 512
 
-_EXAMPLE_WORDS = 128
 _EXCERPT_SIZES = (8, 16, 32, 64, 128)
 _BATCH_SIZE = 32
 
@@ -26,6 +25,9 @@ class Training:
     At most ``max_examples`` labelled documents are used, shared evenly among the languages, of which
     there may be ``max_languages``. A share of them is set aside to calibrate the scores, and to find
     the lowest score at which accepted predictions still reach the ``target_precision``.
+
+    Each document gives at most ``example_subwords`` subwords, of words drawn from all over its text.
+    With None it gives all, and the subwords of the whole sample must fit in the memory of one process.
     """
 
     max_examples: int = 8000
@@ -37,6 +39,7 @@ class Training:
     steps: int = 3000
     learning_rate: float = 0.2
     seed: int = 0
+    example_subwords: int | None = 512
 
 
 def subwords(vocabulary: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,14 +55,14 @@ def subwords(vocabulary: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray
     return (hashes[room[:, None] >= SUBWORD_BYTES] % buckets).astype(np.intp), bounds_of(counts)
 
 
-def draw_examples(texts: pa.Array, seeds: np.ndarray, buckets: int) -> list[np.ndarray]:
-    """For each text, up to ``EXAMPLE_SUBWORDS`` subwords of randomly chosen words, word by word."""
+def draw_examples(texts: pa.Array, seeds: np.ndarray, buckets: int, most: int | None) -> list[np.ndarray]:
+    """For each text, the subwords of its words in random order, word by word: up to ``most``, or else all."""
     words = Words.of(pc.utf8_lower(texts))
     features, bounds = subwords(words.vocabulary, buckets)
     sizes, examples = np.diff(bounds), []
     for ids, seed in zip(np.split(words.ids, words.bounds[1:-1]), seeds):
-        chosen = np.random.default_rng(seed).permutation(ids[sizes[ids] > 0])[:_EXAMPLE_WORDS]
-        examples.append(features[ranges(bounds[chosen], sizes[chosen])[:EXAMPLE_SUBWORDS]].astype(np.int32))
+        chosen = np.random.default_rng(seed).permutation(ids[sizes[ids] > 0])[:most]
+        examples.append(features[ranges(bounds[chosen], sizes[chosen])[:most]].astype(np.int32))
     return examples
 
 
@@ -80,7 +83,7 @@ class LanguageModel:
     min_score: float = 0.0
 
     def _calibrated(self, logits: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        scale = self.sharpness * np.clip(counts, 1, EXAMPLE_SUBWORDS) ** self.growth
+        scale = self.sharpness * np.clip(counts, 1, _FULL_EVIDENCE) ** self.growth
         return _softmax(logits * scale[:, None])
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
@@ -137,12 +140,14 @@ def fit(examples: list[np.ndarray], languages: list[str], training: Training) ->
     for label in range(len(names)):
         own = np.flatnonzero(labels == label)
         aside[own[: int(len(own) * training.calibration_share)]] = True
-    table, rows = np.array([np.resize(example, EXAMPLE_SUBWORDS) for example in examples]), np.flatnonzero(~aside)
+    features, rows = np.concatenate(examples), np.flatnonzero(~aside)
+    lengths = np.array([len(example) for example in examples])
+    bounds = bounds_of(lengths)
     for step in range(training.steps):
         batch, size = random.choice(rows, _BATCH_SIZE), random.choice(_EXCERPT_SIZES)
-        start = random.integers(EXAMPLE_SUBWORDS - size + 1)
+        places = (random.integers(lengths[batch, None]) + np.arange(size)) % lengths[batch, None]
         rate = training.learning_rate * (1 - step / training.steps)
-        model.descend(table[batch, start : start + size], labels[batch], rate)
+        model.descend(features[bounds[batch, None] + places], labels[batch], rate)
     if not aside.any():
         return model
     return model.calibrate([examples[row] for row in np.flatnonzero(aside)], labels[aside], training.target_precision)

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,18 @@ def test_training_does_not_depend_on_partitioning(labelled, model):
     assert np.array_equal(language.train(labelled.repartition(5), SMALL).embeddings, model.embeddings)
 
 
+def test_the_bound_per_text_can_be_set_and_lifted(spark):
+    texts = {lang: speak(lang, 1, 2000) for lang in SYLLABLES}
+    long_texts = table(spark, "documents", [(1, body, lang, None, None) for lang, body in texts.items()])
+
+    def learnt(most: int | None) -> set[int]:
+        embeddings = language.train(long_texts, replace(SMALL, example_subwords=most)).embeddings
+        return set(np.flatnonzero(embeddings.any(axis=1)))
+
+    assert 0 < len(learnt(20)) <= 20 * len(texts)
+    assert learnt(None) == set(subwords(pa.array(" ".join(texts.values()).split()), SMALL.buckets)[0])
+
+
 def test_a_prediction_is_the_softmax_of_the_mean_embedding(model):
     words = ["ta", "ne", "ta", "kata", "tasch"]
     features, _ = subwords(pa.array(words), SMALL.buckets)
