@@ -60,6 +60,12 @@ def shuffled_bytes(spark, action) -> int:
     return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks if task)
 
 
+def shuffle_files(spark) -> set[str]:
+    """The shuffle files that are on disk now."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {str(file) for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+
 def stored_order(table: DataFrame, column: str) -> list:
     """A column of a published table, in the order of its files and rows."""
     return [value for file in sorted(table.inputFiles()) for value in pq.read_table(file)[column].to_pylist()]

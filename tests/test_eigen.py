@@ -5,10 +5,12 @@ import pytest
 
 from driftcut.operators.arrays import sum_partials
 from driftcut.operators.blocks import BlockGraph
+from driftcut.operators.compact import rounded
 from driftcut.operators.convergence import ConvergenceWarning
 from driftcut.operators.eigen import lowest_eigenpairs, span_within, values_within
-from driftcut.settings import HOT_KEY_ROWS, configured
-from tests.helpers import BARBELL, graph_of, records, shuffled_bytes, thorough
+from driftcut.settings import CHAIN_CELLS, HOT_KEY_ROWS, configured
+from driftcut.workspace import LoopState
+from tests.helpers import BARBELL, graph_of, records, shuffle_files, shuffled_bytes, thorough
 from tests.models import DenseGraph
 
 SHAPES = {
@@ -105,6 +107,56 @@ def test_products_shuffle_vectors_but_no_edges(spark):
     assert totals == [300 * 299**4]
 
 
+def test_products_of_rounded_vectors_are_exact_at_a_hub(spark):
+    pairs = [(leaf, 1000) for leaf in range(1000)]
+    blocks, dense = BlockGraph(graph_of(spark, pairs), width=1), DenseGraph(pairs)
+    total = blocks.advance(
+        lambda block: rounded(block.ids[:, None] / 3, 0, np.ones(1)), lambda block, product: block.ids @ product
+    )
+    assert total.tolist() == [dense.ids @ dense.adjacency @ np.rint(np.divide(dense.ids, 3))]
+
+
+def test_products_leave_no_shuffle_files(spark):
+    blocks = BlockGraph(graph_of(spark, BARBELL), width=1)
+    before = shuffle_files(spark)
+    blocks.advance(lambda block: block.neighbours, lambda _, product: product, lambda _, product: product.sum())
+    assert shuffle_files(spark) <= before
+
+
+def test_a_long_chain_is_stored_on_the_way_with_the_same_result(spark, monkeypatch):
+    with configured(spark, {CHAIN_CELLS.key: 1}):
+        blocks = BlockGraph(graph_of(spark, BARBELL), width=1)
+
+    def remember(block, product):
+        block.state["factor"], block.kept["weights"] = 2, block.ids[:, None]
+        return 0
+
+    def weigh(block, product):
+        return block.state["factor"] * (block.kept["weights"] * product).sum()
+
+    def counting(state, rows):
+        shuffles.append(rows._jdf.queryExecution().executedPlan().toString().count("Exchange"))
+        return replace(state, rows)
+
+    blocks.advance(lambda block: block.neighbours, remember)
+    shuffles, replace = [], LoopState.replace
+    monkeypatch.setattr(LoopState, "replace", counting)
+    total = blocks.advance(lambda block: block.neighbours, *[lambda _, product: product] * 4, weigh, with_kept=True)
+    dense = DenseGraph(BARBELL)
+    assert total.tolist() == [2 * (dense.ids @ np.linalg.matrix_power(dense.adjacency, 5) @ dense.degrees)]
+    assert shuffles == [3, 3, 2]
+
+
+def test_search_directions_travel_in_under_two_bytes_a_number(spark):
+    pairs = [(2 * edge, 2 * edge + 1) for edge in range(5000)]
+    graph, spectra = graph_of(spark, pairs), []
+    shuffled = shuffled_bytes(spark, lambda: spectra.append(lowest_eigenpairs(graph, 8, normalized=True)))
+    assert spectra[0].converged and not spectra[0].values.any()
+    products, width = 20 + 6 * (spectra[0].iterations - 1), 12
+    sent, kept = 2 * graph.edge_count, 2 * graph.vertex_count
+    assert shuffled < 2 * products * width * (sent + kept)
+
+
 def test_partials_are_summed_as_a_tree(spark):
     rows = [(part, np.array([part, 1.0]).tobytes()) for part in range(5000)]
     total = sum_partials(spark.createDataFrame(rows, "part int, partial binary"), 5000)
