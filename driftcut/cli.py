@@ -6,6 +6,7 @@ import signal
 import threading
 import time
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict
 from importlib import import_module
 
@@ -91,7 +92,8 @@ def _top_items(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow a stream of event lines and show the five most popular items."""
     kind = LogScores if options.csv_logs else DecayedScores
     job = kind(options.results, rate=options.decay, threshold=options.threshold)
-    _follow(spark, options, job, SCORE_TRIGGER_SECONDS, job.current_top)
+    with event_logs.many_small_files(spark) if options.csv_logs else nullcontext():
+        _follow(spark, options, job, SCORE_TRIGGER_SECONDS, job.current_top)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:

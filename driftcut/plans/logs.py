@@ -56,6 +56,7 @@ def top_items_of_log_folder(
     Every row also has ``rows_seen``, the number of all events so far. ``options`` go to the file source.
     """
     job = LogScores(results_folder(spark, results_dir, "top_items_of_log_folder"))
-    lines = event_logs.read_log_stream(spark, log_folder, **options)
-    job.start(lines, parse_batch=event_logs.batch_events).awaitTermination()
+    with event_logs.many_small_files(spark):
+        lines = event_logs.read_log_stream(spark, log_folder, **options)
+        job.start(lines, parse_batch=event_logs.batch_events).awaitTermination()
     return job.current_top().selectExpr("*", f"{job.rows_seen()}L AS rows_seen")

@@ -4,6 +4,8 @@ Spark's CSV reader applies one column order to all files. Here every file follow
 so the functions work on ``file_id``, ``line_id`` (which orders a file's lines) and ``raw_line``.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from driftcut.functions.text import csv_fields, unquoted
 from driftcut.functions.times import parse_time
 from driftcut.operators.ordering import with_previous
 from driftcut.operators.skew import hot_keys, lookup
+from driftcut.settings import configured
 from driftcut.sources.folders import Folder
 from driftcut.sources.tables import write_table
 from driftcut.workspace import materialize
@@ -21,6 +24,20 @@ TIME_COLUMN = "timestamp"
 _REJECTED = "kind NOT IN ('header', 'blank', 'event')"
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager:
+    """Settings for a ``with`` block that lists and reads logs, so that each task handles many of them.
+
+    By default Spark lists every path in a task of its own, and reads at most 32 files per task.
+    """
+    return configured(
+        spark,
+        {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * spark.sparkContext.defaultParallelism,
+            "spark.sql.files.openCostInBytes": 2**16,
+        },
+    )
+
+
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of plain or compressed log files. A file's id is its path."""
     return _with_line_ids(_with_origin(spark.read.schema("raw_line string").text(path, recursiveFileLookup=True)))
