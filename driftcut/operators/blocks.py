@@ -17,6 +17,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -44,6 +45,9 @@ _AS_IS = {
 _MESSAGE = pa.schema({"block": pa.int32(), "channel": pa.int32(), "data": pa.binary()})
 _STATE, _KEPT = -2, -1
 
+# Arranging a block's edges takes as much memory as a product with this many vectors.
+_LEAST_WIDTH = 6
+
 
 class Block(SimpleNamespace):
     """The vertices of one block, by rising id. Vectors are columns, with one row per vertex.
@@ -70,7 +74,7 @@ class BlockGraph:
 
     def __init__(self, graph: Graph, width: int):
         spark = graph.edges.sparkSession
-        load = (2 * graph.edge_count + 6 * graph.vertex_count) * (width + 2) / BLOCK_CELLS.get(spark)
+        load = (2 * graph.edge_count + 6 * graph.vertex_count) * (max(width, _LEAST_WIDTH) + 2) / BLOCK_CELLS.get(spark)
         # Idle cores are worth using as long as each block keeps a quarter of a full load.
         spread = min(spark.sparkContext.defaultParallelism, math.ceil(4 * load))
         self.count = max(2, spread, math.ceil(load))
@@ -175,14 +179,24 @@ def _cut(graph: Graph, count: int) -> DataFrame:
     )
 
 
-def _assemble(vertices: pa.Table, ends: pa.Table) -> pa.Table:
-    number, ids, neighbours, has_loop = (c.to_numpy() for c in vertices.sort_by("vertex_id").columns)
-    ends = ends.sort_by([(name, "ascending") for name in ("channel", "pivot", "vertex")])
-    _, channel, pivot, vertex = (column.to_numpy() for column in ends.columns)
+def _bundled(ids: np.ndarray, ends: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each end's row among ``ids`` and its bundle, ordered by bundle, and each bundle's channel."""
+    order = pc.sort_indices(ends, [(name, "ascending") for name in ("channel", "pivot", "vertex")]).to_numpy()
+
+    def ordered(name: str, convert: Callable = np.asarray) -> np.ndarray:
+        return np.concatenate([np.zeros(0, np.int32), *(convert(part.to_numpy()) for part in ends[name].chunks)])[order]
+
+    channel, pivot = ordered("channel"), ordered("pivot")
     opens_bundle = np.ones(len(ends), dtype=bool)
     opens_bundle[1:] = (channel[1:] != channel[:-1]) | (pivot[1:] != pivot[:-1])
-    row, bundle, bundles = ids.searchsorted(vertex), opens_bundle.cumsum() - 1, opens_bundle.sum()
-    channels, starts = np.unique(channel[opens_bundle], return_index=True)
+    row = ordered("vertex", lambda vertices: ids.searchsorted(vertices).astype(np.int32))
+    return row, opens_bundle.cumsum(dtype=np.int32) - 1, channel[opens_bundle]
+
+
+def _assemble(vertices: pa.Table, ends: pa.Table) -> pa.Table:
+    number, ids, neighbours, has_loop = (c.to_numpy() for c in vertices.sort_by("vertex_id").columns)
+    row, bundle, channel = _bundled(ids, ends)
+    bundles, (channels, starts) = len(channel), np.unique(channel, return_index=True)
     packed_vertices = pack(
         number=int(number[0]), ids=ids, neighbours=neighbours[:, None].astype(float), has_loop=has_loop[:, None]
     )

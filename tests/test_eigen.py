@@ -8,7 +8,7 @@ from driftcut.operators.blocks import BlockGraph
 from driftcut.operators.compact import rounded
 from driftcut.operators.convergence import ConvergenceWarning
 from driftcut.operators.eigen import lowest_eigenpairs, span_within, values_within
-from driftcut.settings import CHAIN_CELLS, HOT_KEY_ROWS, configured
+from driftcut.settings import BLOCK_CELLS, CHAIN_CELLS, HOT_KEY_ROWS, configured
 from driftcut.workspace import LoopState
 from tests.helpers import BARBELL, graph_of, records, shuffle_files, shuffled_bytes, thorough
 from tests.models import DenseGraph
@@ -96,6 +96,13 @@ def test_a_hubs_edges_are_spread_over_the_blocks(spark, tight_limits):
     assert np.ravel(product).tolist() == (dense.adjacency @ dense.ids).tolist()
 
 
+def test_blocks_for_a_single_vector_leave_room_for_arranging_their_edges(spark):
+    cells = 80_000
+    with configured(spark, {BLOCK_CELLS.key: cells}):
+        blocks = BlockGraph(graph_of(spark, list(combinations(range(300), 2))), width=1)
+    assert 300 * 299 / blocks.count <= cells / 8
+
+
 def test_products_shuffle_vectors_but_no_edges(spark):
     clique = graph_of(spark, list(combinations(range(300), 2)))
     blocks = BlockGraph(clique, width=1)
