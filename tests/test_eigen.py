@@ -164,6 +164,19 @@ def test_search_directions_travel_in_under_two_bytes_a_number(spark):
     assert shuffled < 2 * products * width * (sent + kept)
 
 
+def test_a_start_of_double_width_stays_within_the_chain_limit(spark, monkeypatch):
+    def counting(state, rows):
+        products.append(rows._jdf.queryExecution().executedPlan().toString().count("Exchange") - 1)
+        return replace(state, rows)
+
+    products, replace = [], LoopState.replace
+    monkeypatch.setattr(LoopState, "replace", counting)
+    with configured(spark, {CHAIN_CELLS.key: 9 * 2 * len(BARBELL) * 8}):
+        spectrum = lowest_eigenpairs(graph_of(spark, BARBELL), 8)
+    assert spectrum.values == pytest.approx(DenseGraph(BARBELL).eigenvalues(), abs=1e-6)
+    assert products[:4] == [9, 4, 4, 1]
+
+
 def test_partials_are_summed_as_a_tree(spark):
     rows = [(part, np.array([part, 1.0]).tobytes()) for part in range(5000)]
     total = sum_partials(spark.createDataFrame(rows, "part int, partial binary"), 5000)
