@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from driftcut.defaults import MIN_DEGREE
 from driftcut.operators.skew import hot_keys, lookup
 from driftcut.settings import HOT_KEY_ROWS
-from driftcut.workspace import materialize_with
+from driftcut.workspace import store_with
 
 
 def undirected(pairs: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def degrees(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
 
 @dataclass(frozen=True)
 class Graph:
-    """Checkpointed ``degrees`` and ``undirected`` edges. Joins on the ``hubs`` are salted.
+    """Stored ``degrees`` and ``undirected`` edges. Joins on the ``hubs`` are salted.
 
     ``fewest_neighbours`` is taken over the vertices that have any.
     """
@@ -54,9 +54,10 @@ class Graph:
 
     @classmethod
     def _store(cls, edges: DataFrame, vertices: DataFrame | None) -> "Graph":
-        edges, of_edges = materialize_with(edges, count="count(1)")
-        vertices, of_vertices = materialize_with(
+        edges, of_edges = store_with(edges, "edges", count="count(1)")
+        vertices, of_vertices = store_with(
             degrees(edges, vertices),
+            "vertices",
             count="count(1)",
             max_degree="coalesce(max(degree), 0)",
             fewest="coalesce(min(if(neighbours > 0, neighbours, NULL)), 1)",

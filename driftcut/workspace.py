@@ -129,6 +129,12 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return _write_table(rows, new_folder(rows.sparkSession, purpose))
 
 
+def store_with(rows: DataFrame, purpose: str, **aggregates: str) -> tuple[DataFrame, dict]:
+    """``store`` the rows and compute SQL aggregates over them in the same pass."""
+    rows, observation = observed(rows, **aggregates)
+    return store(rows, purpose), observation.get
+
+
 class Scratch:
     """Tables that a job needs only inside a ``with`` block, in a folder that is removed after it."""
 

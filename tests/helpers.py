@@ -6,6 +6,7 @@ import tempfile
 from datetime import UTC, datetime, timedelta
 from itertools import combinations
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow.parquet as pq
@@ -66,6 +67,11 @@ def shuffle_files(spark) -> set[str]:
     return {str(file) for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files from which ``rows`` are read."""
+    return sum(Path(urlparse(file).path).stat().st_size for file in rows.inputFiles())
+
+
 def stored_order(table: DataFrame, column: str) -> list:
     """A column of a published table, in the order of its files and rows."""
     return [value for file in sorted(table.inputFiles()) for value in pq.read_table(file)[column].to_pylist()]

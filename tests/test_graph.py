@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 
 from driftcut.operators import components, graph, partitions
-from tests.helpers import graph_of, shuffled_bytes, thorough, tuples
+from tests.helpers import graph_of, shuffle_files, shuffled_bytes, stored_bytes, thorough, tuples
 
 
 def test_repeats_collapse_and_loops_count_twice(spark):
@@ -69,3 +69,13 @@ def test_equal_components_go_to_the_smallest_id(spark):
 def test_adjusted_rand_at_its_limits(spark, first, second, index):
     labels = spark.createDataFrame(zip(first, second), "a string, b string")
     assert partitions.agreement(labels, [("a", "b")]).first().adjusted_rand == pytest.approx(index)
+
+
+def test_a_graph_and_its_pruned_form_take_few_bytes_an_edge(spark):
+    shuffles = shuffle_files(spark)
+    whole = graph_of(spark, [(low, high) for high in range(300) for low in range(high)] + [(0, 300)])
+    pruned = whole.prune()
+    assert (pruned.vertex_count, pruned.edge_count) == (300, whole.edge_count - 1)
+    assert shuffle_files(spark) <= shuffles
+    for stored in (whole, pruned):
+        assert 0 < stored_bytes(stored.edges) + stored_bytes(stored.vertices) < 8 * stored.edge_count
