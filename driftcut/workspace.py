@@ -70,10 +70,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_in_place(rows: DataFrame) -> DataFrame:
     """Materialize ``rows`` so that later joins and groupings on their partitioning need not move them.
 
-    A checkpoint remembers partitioning and order only if its plan was not adaptive.
+    A checkpoint remembers partitioning and order only if its plan was not adaptive. The shuffle files
+    that brought the rows there are removed.
     """
-    with _planning, configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        return materialize(rows)
+    spark = rows.sparkSession
+    with _planning, configured(spark, {"spark.sql.adaptive.enabled": "false"}), _releasing_shuffles(spark):
+        # A DataFrame takes its cleanup setting when it is made.
+        return materialize(rows.select("*"))
 
 
 def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:

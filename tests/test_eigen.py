@@ -130,6 +130,14 @@ def test_products_leave_no_shuffle_files(spark):
     assert shuffle_files(spark) <= before
 
 
+def test_cutting_a_graph_into_blocks_leaves_no_shuffle_files(spark):
+    graph = graph_of(spark, BARBELL)
+    before = shuffle_files(spark)
+    blocks = BlockGraph(graph, width=1)
+    assert shuffle_files(spark) <= before
+    assert blocks.total(lambda block: block.neighbours.sum()).tolist() == [2 * len(BARBELL)]
+
+
 def test_a_long_chain_is_stored_on_the_way_with_the_same_result(spark, monkeypatch):
     with configured(spark, {CHAIN_CELLS.key: 1}):
         blocks = BlockGraph(graph_of(spark, BARBELL), width=1)
