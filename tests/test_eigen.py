@@ -3,6 +3,7 @@ from itertools import combinations, pairwise, product
 import numpy as np
 import pytest
 
+from driftcut.operators import eigen_steps
 from driftcut.operators.arrays import sum_partials
 from driftcut.operators.blocks import BlockGraph
 from driftcut.operators.compact import rounded
@@ -10,7 +11,7 @@ from driftcut.operators.convergence import ConvergenceWarning
 from driftcut.operators.eigen import lowest_eigenpairs, span_within, values_within
 from driftcut.settings import BLOCK_CELLS, CHAIN_CELLS, HOT_KEY_ROWS, configured
 from driftcut.workspace import LoopState
-from tests.helpers import BARBELL, graph_of, records, shuffle_files, shuffled_bytes, thorough
+from tests.helpers import BARBELL, graph_of, records, shuffle_files, shuffled_bytes, stored_bytes, thorough
 from tests.models import DenseGraph
 
 SHAPES = {
@@ -185,6 +186,18 @@ def test_a_start_of_double_width_stays_within_the_chain_limit(spark, monkeypatch
     assert products[:4] == [9, 4, 4, 1]
 
 
+def test_only_the_eigenvectors_of_a_large_graph_stay_on_disk(spark, monkeypatch):
+    monkeypatch.setattr(eigen_steps, "LARGE_VERTICES", 0)
+    rng = np.random.default_rng(0)
+    pairs = [(0, 500), *map(tuple, np.vstack([half + rng.integers(500, size=(5000, 2)) for half in (0, 500)]).tolist())]
+    dense = DenseGraph(pairs)
+    spectrum = lowest_eigenpairs(graph_of(spark, pairs), 2)
+    vectors = np.array(dense.column(records(spectrum.vectors), "vector"))
+    assert spectrum.values == pytest.approx(dense.eigenvalues()[:2], abs=1e-6)
+    assert np.linalg.norm(dense.laplacian(False) @ vectors - vectors * spectrum.values, axis=0).max() <= 5e-4
+    assert 0 < stored_bytes(spectrum.vectors) < 3 * vectors.nbytes
+
+
 def test_partials_are_summed_as_a_tree(spark):
     rows = [(part, np.array([part, 1.0]).tobytes()) for part in range(5000)]
     total = sum_partials(spark.createDataFrame(rows, "part int, partial binary"), 5000)
