@@ -1,8 +1,11 @@
 import os
+from collections.abc import Callable
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from driftcut import workspace
 from driftcut.session import local_session
 from driftcut.settings import configured
 from driftcut.sources.folders import Folder
@@ -66,3 +69,12 @@ def data_dir(request) -> str:
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))
+
+
+@pytest.fixture
+def shared_files(spark, monkeypatch) -> Callable[[], set[Path]]:
+    """Lists the data files in the shared folder, which is narrowed to a part that no other session uses."""
+    workspace.shared_folder(spark)
+    own = spark.sparkContext.getCheckpointDir()
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: own)
+    return lambda: set(Path(urlparse(own).path).rglob("part-*"))

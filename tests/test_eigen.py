@@ -139,6 +139,14 @@ def test_cutting_a_graph_into_blocks_leaves_no_shuffle_files(spark):
     assert blocks.total(lambda block: block.neighbours.sum()).tolist() == [2 * len(BARBELL)]
 
 
+def test_the_blocks_keep_their_edges_in_few_bytes(spark, shared_files):
+    graph = graph_of(spark, np.random.default_rng(0).integers(1000, size=(30_000, 2)).tolist())
+    before = shared_files()
+    blocks = BlockGraph(graph, width=1)
+    assert 0 < sum(file.stat().st_size for file in shared_files() - before) < 5 * graph.edge_count
+    assert blocks.total(lambda block: np.float64(len(block.ids))).tolist() == [1000]
+
+
 def test_a_long_chain_is_stored_on_the_way_with_the_same_result(spark, monkeypatch):
     with configured(spark, {CHAIN_CELLS.key: 1}):
         blocks = BlockGraph(graph_of(spark, BARBELL), width=1)
