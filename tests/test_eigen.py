@@ -5,11 +5,11 @@ import pytest
 
 from driftcut.operators import eigen_steps
 from driftcut.operators.arrays import sum_partials
-from driftcut.operators.blocks import BlockGraph
+from driftcut.operators.blocks import BlockGraph, SizedStep
 from driftcut.operators.compact import rounded
 from driftcut.operators.convergence import ConvergenceWarning
 from driftcut.operators.eigen import lowest_eigenpairs, span_within, values_within
-from driftcut.settings import BLOCK_CELLS, CHAIN_CELLS, HOT_KEY_ROWS, configured
+from driftcut.settings import BLOCK_CELLS, CHAIN_BYTES, CHAIN_CELLS, HOT_KEY_ROWS, configured
 from driftcut.workspace import LoopState
 from tests.helpers import BARBELL, graph_of, records, shuffle_files, shuffled_bytes, stored_bytes, thorough
 from tests.models import DenseGraph
@@ -194,6 +194,42 @@ def test_a_start_of_double_width_stays_within_the_chain_limit(spark, monkeypatch
     assert products[:4] == [9, 4, 4, 1]
 
 
+def test_a_limit_in_bytes_bounds_the_shuffle_files_and_changes_no_result(spark, monkeypatch):
+    def start(limit: int) -> np.ndarray:
+        with configured(spark, {CHAIN_CELLS.key: 1, CHAIN_BYTES.key: limit}):
+            blocks = BlockGraph(graph, width=12)
+        legs.append([])
+        return blocks.advance(*eigen_steps.first_steps(eigen_steps.Laplacian(False, 1, graph.vertex_count), 12, 0))
+
+    def measuring(state, rows):
+        stored = []
+        legs[-1].append(shuffled_bytes(spark, lambda: stored.append(replace(state, rows))))
+        return stored[0]
+
+    graph = graph_of(spark, np.random.default_rng(0).integers(1000, size=(40_000, 2)).tolist())
+    legs, replace = [], LoopState.replace
+    monkeypatch.setattr(LoopState, "replace", measuring)
+    with configured(spark, {BLOCK_CELLS.key: 100_000}):
+        np.testing.assert_array_equal(start(1), start(CHAIN_BYTES.default))
+    limited, unlimited = map(max, legs)
+    assert limited < 0.75 * unlimited
+
+
+def test_products_that_are_too_large_alone_are_taken_in_shares(spark):
+    def weigh(block, product):
+        return block.state["factor"] * block.ids @ product
+
+    def start(block):
+        block.state["factor"] = 2
+        return block.ids[:, None] ** np.arange(5.0)
+
+    with configured(spark, {CHAIN_BYTES.key: 1}):
+        blocks, dense = BlockGraph(graph_of(spark, BARBELL), width=5), DenseGraph(BARBELL)
+    total = blocks.advance(start, SizedStep(lambda _, product: product, 5, 64), SizedStep(weigh, 5, 64))
+    expected = dense.ids @ dense.adjacency @ dense.adjacency @ np.vander(dense.ids, 5, increasing=True)
+    assert total.tolist() == (2 * expected).tolist()
+
+
 def test_only_the_eigenvectors_of_a_large_graph_stay_on_disk(spark, monkeypatch):
     monkeypatch.setattr(eigen_steps, "LARGE_VERTICES", 0)
     rng = np.random.default_rng(0)
