@@ -230,6 +230,38 @@ def test_products_that_are_too_large_alone_are_taken_in_shares(spark):
     assert total.tolist() == (2 * expected).tolist()
 
 
+def test_kept_arrays_are_replaced_a_wave_of_blocks_at_a_time(spark, monkeypatch, shared_files):
+    def remember(block, product):
+        block.kept["weights"] = np.ones((len(block.ids), 1000))
+        return 0
+
+    def weigh(block, product):
+        block.kept["weights"] = block.kept["weights"] * product
+        return block.kept["weights"][:, 0].sum()
+
+    def on_disk() -> int:
+        return sum(file.stat().st_size for file in shared_files() - before)
+
+    def measuring(state):
+        sizes.append(on_disk())
+        clear(state)
+
+    graph = graph_of(spark, list(pairwise([*range(1000), 0])))
+    with configured(spark, {BLOCK_CELLS.key: 16_000 // spark.sparkContext.defaultParallelism + 1}):
+        blocks = BlockGraph(graph, width=1)
+    before = shared_files()
+    blocks.advance(lambda block: block.neighbours, remember)
+    one_version = on_disk()
+    assert blocks.advance(lambda block: block.neighbours, weigh, with_kept=True).tolist() == [4 * 1000]
+    sizes, clear = [], LoopState.clear
+    monkeypatch.setattr(LoopState, "clear", measuring)
+    assert blocks.advance(lambda block: block.neighbours, weigh, with_kept=True).tolist() == [16 * 1000]
+    assert max(sizes) < 1.5 * one_version
+    blocks.reduce_to("weight", lambda block: block.kept["weights"][:, :1])
+    assert on_disk() < one_version / 10
+    assert blocks.total(lambda block: block.state["weight"].sum()).tolist() == [16 * 1000]
+
+
 def test_only_the_eigenvectors_of_a_large_graph_stay_on_disk(spark, monkeypatch):
     monkeypatch.setattr(eigen_steps, "LARGE_VERTICES", 0)
     rng = np.random.default_rng(0)
