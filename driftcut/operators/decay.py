stream_decayed_by_feed: stop merging all earlier batches in every batch

Symptom: Every batch, and every read of the result, rebuilt the current scores from all batches since the last compaction.
Evidence: On 4.0 million events the query read 22.07 million rows. 14.06 million were stored scores, and merging them caused 236 of the 426 MB shuffled.
Fix: A batch that rewrites at least half of the scores also stores the rest, so readers need only that batch. The batch's counts per feed are reused to age the scores. Smaller batches still write only their own feeds.
Effect: at 1 GB of input CPU 1057 -> 730 s, shuffle 4.97 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 7.06 -> 5.39 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 4363 -> 3068 s, shuffle 30.27 -> 18.24 GB, spill 4.70 -> 0.00 GB, read 40.98 -> 30.42 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 1309 -> 814 MB; with hot keys, at 1 GB of input CPU 864 -> 689 s, shuffle 4.01 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 6.48 -> 5.03 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -95,6 +95,11 @@ def rate_sweep(
     )
 
 
+def batch_sizes(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The number of ``batch_rows`` that a batch brings each of its keys."""
+    return batch.groupBy(*keys).agg(F.expr("count(1) AS batch_rows"))
+
+
 def apply_batch(
     scores: DataFrame,
     batch: DataFrame,
@@ -102,16 +107,18 @@ def apply_batch(
     rate: float = DECAY_RATE,
     threshold: float = THRESHOLD,
     keys: Sequence[str] = (),
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Age ``scores`` by a batch of rows, forget those below ``threshold``, then add the batch.
 
     One row per key and item in either input: ``old_score`` (null if it had none), ``new_score``
-    (null if it is gone), and whether it was ``forgotten`` on the way.
+    (null if it is gone), and whether it was ``forgotten`` on the way. A caller that already has the
+    ``batch_sizes`` passes them as ``sizes``.
     """
     drop = [name for name in order_by if name != "item"]
     if keys:
         numbered = number_rows(batch, order_by, keys, drop)
-        sizes = batch.groupBy(*keys).agg(F.expr("count(1) AS batch_rows"))
+        sizes = batch_sizes(batch, keys) if sizes is None else sizes
         hot = hot_keys(scores.groupBy(*keys).count(), keys, "count")
         scores = lookup(scores, sizes, keys, hot, "left").fillna(0, "batch_rows")
     else:

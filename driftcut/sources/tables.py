@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftcut.sources.folders import Folder
+from driftcut.workspace import materialize, materialize_with
 
 VERSION = "version-"
 BATCH = "batch_id="
@@ -118,6 +119,8 @@ class KeyedTable:
     table goes to ``compacted``, which bounds the number of batches that a reader has to merge.
     A row for which the SQL condition ``deleted_if`` holds deletes its key. Without keys the table
     has one row, which every batch must replace.
+
+    A batch that replaces most rows can also write the others, to ``carried``; see ``take``.
     """
 
     def __init__(
@@ -130,6 +133,7 @@ class KeyedTable:
     ):
         self.changes = BatchLog(folder / "changes", schema)
         self._compacted = BatchLog(folder / "compacted", schema, volume_batches=_NEVER_FULL)
+        self._carried = BatchLog(folder / "carried", schema, volume_batches=_NEVER_FULL)
         self._keys = list(keys)
         self._deleted_if = deleted_if
         self._compact_every = compact_every
@@ -150,14 +154,43 @@ class KeyedTable:
         before = self.changes.size() if before is None else before
         if not self._keys:
             return self.changes.previous(before)
-        compactions = min(before // self._compact_every, self._compacted.size())
-        recent = range(compactions * self._compact_every, before)
-        rows = self.changes.read(recent)
-        if compactions:
-            rows = rows.unionByName(self._compacted.previous(compactions).withColumn("batch_id", F.lit(-1)))
+        rows, versions = self._unmerged(before)
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi").select(rows.columns)
-        if len(recent) + bool(compactions) > 1:
+        if versions > 1:
             values = rows.drop(*self._keys, "batch_id").columns
             rows = rows.groupBy(*self._keys).agg(*(F.expr(f"max_by({v}, batch_id) AS {v}") for v in values))
         return rows.where(f"NOT ({self._deleted_if})").drop("batch_id")
+
+    def take(self, batch_id: int, only: DataFrame) -> DataFrame:
+        """Materialize ``read(batch_id, only)`` for a batch that replaces or deletes every one of those rows.
+
+        ``only`` has distinct rows, and the batch changes nothing outside them. If the table needs no
+        merge and at least half of it is taken, the rest is carried along. The batch then holds the whole
+        table, so readers skip all batches before it and again have nothing to merge.
+        """
+        _, versions = self._unmerged(batch_id)
+        if versions != 1:
+            return materialize(self.read(batch_id, only))
+        rows, found = materialize_with(
+            self.read(batch_id).join(only.withColumn("_taken", F.lit(True)), only.columns, "left"),
+            size="count(1)",
+            taken="count(_taken)",
+            keyed=f"count({', '.join(only.columns)})",
+        )
+        # A row with a null key is never taken, yet the batch may replace it. Only a merge can tell.
+        if found["keyed"] == found["size"] and 2 * found["taken"] >= found["size"]:
+            self._carried.append(rows.where("_taken IS NULL").drop("_taken"), batch_id)
+        return rows.where("_taken").drop("_taken")
+
+    def _unmerged(self, before: int) -> tuple[DataFrame, int]:
+        """The stored rows behind the table that the batch ``before`` found, and the most versions a key has."""
+        compactions = min(before // self._compact_every, self._compacted.size())
+        recent = range(compactions * self._compact_every, before)
+        whole = next(filter(self._carried.has, reversed(recent)), None) if self._carried.folder.exists() else None
+        if whole is not None:
+            return self.changes.read(range(whole, before)).unionByName(self._carried.read([whole])), before - whole
+        rows = self.changes.read(recent)
+        if compactions:
+            rows = rows.unionByName(self._compacted.previous(compactions).withColumn("batch_id", F.lit(-1)))
+        return rows, len(recent) + bool(compactions)

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftcut.defaults import DECAY_RATE, LATENESS_SECONDS, PLACES, THRESHOLD
-from driftcut.operators.decay import apply_batch
+from driftcut.operators.decay import apply_batch, batch_sizes
 from driftcut.operators.ranking import top_items
 from driftcut.operators.skew import counted_keys
 from driftcut.sources.folders import Folder
 from driftcut.sources.tables import BatchLog, KeyedTable
 from driftcut.streaming.job import StreamJob, Watermark, in_arrival_order, key_name
-from driftcut.workspace import materialize
 
 
 class DecayedScores(StreamJob):
@@ -122,10 +121,10 @@ class KeyedDecayedScores(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows, order = in_arrival_order(self.watermark.accept(batch, batch_id), self.tie_breaker)
-        active = counted_keys(rows.select(self.key).distinct())
-        previous = materialize(self.scores.read(batch_id, only=active).drop("processing_ts"))
+        sizes = counted_keys(batch_sizes(rows, [self.key]))
+        previous = self.scores.take(batch_id, only=sizes.select(self.key)).drop("processing_ts")
         rows = rows.select(self.key, "item", *order)
-        changes = apply_batch(previous, rows, order, self.rate, self.threshold, [self.key])
+        changes = apply_batch(previous, rows, order, self.rate, self.threshold, [self.key], sizes)
         scores = changes.selectExpr(self.key, "item", "new_score AS score", "current_timestamp() AS processing_ts")
         self.scores.upsert(scores, batch_id)
 

@@ -1,8 +1,10 @@
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from driftcut.sources.tables import KeyedTable
 from driftcut.streaming.bits import OnesCounter, OnesEstimator, RecentOnes
 from driftcut.streaming.edges import DegreeTracker
 from driftcut.streaming.items import DecayedScores, KeyedDecayedScores
@@ -58,6 +60,66 @@ def test_a_one_row_batch_shuffles_only_its_own_keys_scores(spark, folder):
     assert job.scores.changes.read([2]).count() == 50 and job.current().count() == 200_000
 
 
+def halving_scores(folder) -> KeyedDecayedScores:
+    return KeyedDecayedScores(folder, "feed bigint", "id", rate=0.5, lateness_seconds=None)
+
+
+def feed_events(spark, *events: tuple):
+    rows = [(feed, item, at(0), number) for number, (feed, item) in enumerate(events)]
+    return spark.createDataFrame(rows, "feed bigint, item string, ts timestamp, id int").localCheckpoint().coalesce(1)
+
+
+def batches_read(rows) -> set[int]:
+    return {int(re.search(r"batch_id=(\d+)", file)[1]) for file in rows.inputFiles()}
+
+
+def test_batches_that_rewrite_most_scores_leave_nothing_to_merge(spark, folder):
+    job = halving_scores(folder)
+    job.process(feed_events(spark, (1, "a"), (2, "a"), (3, "quiet")), 0)
+    job.process(feed_events(spark, (1, "b"), (2, "a")), 1)
+    job.process(feed_events(spark, (1, None), (2, "a"), (2, "a")), 2)
+    assert tuples(job.current()) == [(1, "b", 0.5), (2, "a", 1.5), (3, "quiet", 1)]
+    assert batches_read(job.current()) == {2} and shuffled_bytes(spark, job.current().collect) == 0
+    published = job.scores.changes.read([2]).select("feed", "item", "score")
+    assert tuples(published) == [(1, "a", None), (1, "b", 0.5), (2, "a", 1.5)]
+
+    job.process(feed_events(spark, (1, None)), 3)
+    job.process(feed_events(spark), 4)
+    job.process(feed_events(spark, (3, "quiet")), 5)
+    assert tuples(job.current()) == [(2, "a", 1.5), (3, "quiet", 1.5)]
+    assert (folder / "scores" / "carried").numbers("batch_id=") == [1, 2]
+
+
+def test_a_stop_after_carrying_loses_and_repeats_nothing(spark, folder, monkeypatch):
+    stopped, second = halving_scores(folder), feed_events(spark, (1, "a"))
+    stopped.process(feed_events(spark, (1, "a"), (2, "quiet")), 0)
+    monkeypatch.setattr(stopped.scores, "upsert", lambda rows, batch_id: None)
+    stopped.process(second, 1)
+    assert tuples(stopped.current()) == [(1, "a", 1), (2, "quiet", 1)]
+    for _ in range(2):
+        resumed = halving_scores(folder)
+        resumed.process(second, 1)
+        assert tuples(resumed.current()) == [(1, "a", 1.5), (2, "quiet", 1)]
+
+
+def test_scores_without_a_key_are_replaced_and_never_aged(spark, folder):
+    job = halving_scores(folder)
+    job.process(feed_events(spark), 0)
+    job.process(feed_events(spark, (1, "a"), (2, "a"), (None, "a"), (None, "b")), 1)
+    job.process(feed_events(spark, (1, "a"), (2, "a"), (None, "a")), 2)
+    assert tuples(job.current()) == [(None, "a", 1), (None, "b", 1), (1, "a", 1.5), (2, "a", 1.5)]
+
+
+def test_carrying_starts_again_after_a_compaction(spark, folder):
+    table, expected = KeyedTable(folder, "id bigint, value int", ["id"], compact_every=3), [0] * 4
+    table.upsert(spark.range(4).selectExpr("id", "0 AS value"), 0)
+    for batch_id, keys in enumerate([1, 3, 3, 2, 4, 1], 1):
+        table.upsert(table.take(batch_id, spark.range(keys)).selectExpr("id", "value + 1 AS value"), batch_id)
+        expected[:keys] = [value + 1 for value in expected[:keys]]
+        assert tuples(table.read()) == list(enumerate(expected))
+    assert (folder / "carried").numbers("batch_id=") == [3, 4, 5]
+
+
 def test_a_small_batch_of_edges_shuffles_no_history(spark, folder, tight_limits):
     pairs = spark.range(100_002).selectExpr("xxhash64(id) AS src", "xxhash64(id + 1) AS dst", "id")
     job = DegreeTracker(folder)
