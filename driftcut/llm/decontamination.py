@@ -5,8 +5,17 @@ from pyspark.sql import functions as F
 
 from driftcut.functions.evaluation import once
 from driftcut.llm.documents import KEY, keyed, sparse, unpacked, with_findings
-from driftcut.llm.expressions import ascii_lower, covered, cut_words, merge_spans, or_no_spans, span, word_count
-from driftcut.workspace import store
+from driftcut.llm.expressions import (
+    ascii_lower,
+    covered,
+    cut_words,
+    merge_spans,
+    or_no_spans,
+    span,
+    split_words,
+    word_count,
+)
+from driftcut.workspace import store, store_with
 
 WINDOW_WORDS = 10
 
@@ -15,16 +24,25 @@ MAX_BROADCAST_BYTES = 2**27
 
 # All ASCII characters but letters and digits, as the inside of a regex class.
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_SEPARATOR_CHARACTERS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
+
+# Shorter probes would match everyday phrases, and longer strides would multiply the probes of short items.
+_MIN_PROBE_WORDS = 6
+_MAX_STRIDE = 5
+
+
+def _normalised(text: Column) -> Column:
+    return ascii_lower(text, blank=_SEPARATOR_CHARACTERS)
 
 
 def _words(text: Column) -> Column:
-    return once(F.regexp_extract_all(ascii_lower(text), F.lit(f"[^{SEPARATORS}]++"), 0)).alias("words")
+    return split_words(_normalised(text), " ")
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Every distinct ``window`` of the items, an array of words, with the ``item_ids`` that have it."""
     return (
-        benchmark.select("item_id", _words(F.col("text")))
+        benchmark.select("item_id", once(_words(F.col("text"))).alias("words"))
         .where("size(words) > 0")
         .selectExpr("*", f"explode(sequence(1, greatest(size(words) - {window_words} + 1, 1))) AS start")
         .groupBy(F.expr(f"slice(words, start, {window_words}) AS window"))
@@ -32,41 +50,68 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
     )
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, max_broadcast_bytes: int) -> DataFrame:
-    """``KEY``, ``spans`` and ``item_ids`` of the documents in which a window occurs.
+def _probes(windows: DataFrame, probe_words: int, stride: int) -> DataFrame:
+    """A hash, ``probe``, of the words at each of a window's first ``stride`` places, and those windows' ``lengths``."""
+    return (
+        windows.selectExpr("window", f"explode(sequence(1, {stride})) AS place")
+        .groupBy(F.expr(f"xxhash64(slice(window, place, {probe_words})) AS probe"))
+        .agg(F.expr("collect_set(size(window)) AS lengths"))
+    )
+
+
+def _occurrences(docs: DataFrame, benchmark: DataFrame, window_words: int, max_broadcast_bytes: int) -> DataFrame:
+    """The ``span`` and ``item_ids`` of each occurrence of a window, with ``KEY``, ``doc_id`` and ``n_words``.
 
-    One scan serves windows of every length: it looks up hashes of as many words as the shortest
-    window has. A hit names the lengths to try there, and those are verified word by word.
+    Every input row also gives one row marked ``first``, with a null span unless a window occurs there.
+
+    One scan serves windows of every length. It looks up the hash of a few words at every ``stride``-th
+    place. Even the shortest window holds one such run wherever it starts, so none is missed. A hit
+    names the lengths to try at the places since the last lookup, and those are verified word by word.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     windows = store(benchmark_windows(benchmark, window_words), "benchmark-windows")
-    shortest, size = windows.selectExpr(
+    n_windows, shortest, window_bytes = windows.selectExpr(
+        "count(1)",
         f"coalesce(min(size(window)), {window_words})",
-        "coalesce(sum(64 + octet_length(array_join(window, '')) + 16 * (size(window) + size(item_ids))), 0)",
+        "coalesce(sum(octet_length(array_join(window, '')) + 16 * (size(window) + size(item_ids))), 0)",
     ).first()
-    probes = windows.groupBy(F.expr(f"xxhash64(slice(window, 1, {shortest})) AS probe")).agg(
-        F.expr("collect_set(size(window)) AS lengths")
-    )
-    positions = (
-        keyed(docs)
-        .select(*KEY, _words(F.col("text")))
-        .where(f"size(words) >= {shortest}")
-        .selectExpr("*", f"explode(sequence(0, size(words) - {shortest})) AS start")
-        .selectExpr(*KEY, "start", f"slice(words, start + 1, {window_words}) AS ahead")
-        .selectExpr("*", f"xxhash64(slice(ahead, 1, {shortest})) AS probe")
-    )
-    if size <= max_broadcast_bytes:
+    stride = max(min(shortest - _MIN_PROBE_WORDS + 1, _MAX_STRIDE), 1)
+    probe_words = shortest - stride + 1
+    probes, stored = store_with(_probes(windows, probe_words, stride), "benchmark-probes", size="count(1)")
+    if window_bytes + 64 * max(n_windows, stored["size"]) <= max_broadcast_bytes:
         probes, windows = F.broadcast(probes), F.broadcast(windows)
-    verified = (
-        positions.join(probes, "probe")
-        .selectExpr("*", "explode(lengths) AS length")
-        .selectExpr(*KEY, "start", "slice(ahead, 1, length) AS window")
-        .join(windows, "window")
+
+    text = F.col("text")
+    places = (
+        keyed(docs, "doc_id")
+        .select(*KEY, "doc_id", _words(text).alias("words"), word_count(_normalised(text), " ").alias("n_words"))
+        .selectExpr("*", f"explode(sequence(0, greatest(size(words) - {probe_words}, 0), {stride})) AS place")
+        .selectExpr("*", f"greatest(place - {stride} + 1, 0) AS earliest")
+        .selectExpr("*", f"slice(words, earliest + 1, {window_words + stride - 1}) AS nearby")
+        .selectExpr("*", f"xxhash64(slice(words, place + 1, {probe_words})) AS probe")
+        .drop("words")
     )
-    return verified.groupBy(*KEY).agg(
-        merge_spans(F.collect_set(span(F.col("start"), F.expr("start + size(window)")))).alias("spans"),
+    candidates = (
+        places.join(probes, "probe", "left")
+        .where("lengths IS NOT NULL OR place = 0")
+        .selectExpr("*", f"posexplode(coalesce(lengths, array({shortest}))) AS (attempt, length)")
+        .selectExpr("*", "explode(sequence(earliest, place)) AS start")
+        .selectExpr("*", "place = 0 AND attempt = 0 AS first", "slice(nearby, start - earliest + 1, length) AS window")
+    )
+    found = F.isnotnull("item_ids")
+    extent = F.when(found, span(F.col("start"), F.expr("start + size(window)"))).alias("span")
+    verified = candidates.join(windows, "window", "left").where(found | F.col("first"))
+    return verified.select(*KEY, "doc_id", "n_words", "first", extent, "item_ids")
+
+
+def _hits(occurrences: DataFrame, *columns: str) -> DataFrame:
+    """Per ``KEY`` and ``columns``: the merged ``spans``, the ``item_ids``, and the ``copies`` marked ``first``."""
+    spans = F.collect_set("span")
+    return occurrences.groupBy(*KEY, *columns).agg(
+        F.when(F.size(spans) > 0, merge_spans(spans)).alias("spans"),
         F.expr("sort_array(array_distinct(flatten(collect_set(item_ids)))) AS item_ids"),
+        F.expr("count_if(first) AS copies"),
     )
 
 
@@ -88,15 +133,10 @@ def find_contamination(
     shared document ids are judged row by row. Other columns are ignored. An empty benchmark hits
     nothing, and no documents give no rows.
     """
-    hits = _hits(docs, benchmark, window_words, max_broadcast_bytes)
-    sizes = keyed(docs, "doc_id").select(*KEY, "doc_id", word_count(F.col("text"), SEPARATORS).alias("n_words"))
+    hits = _hits(_occurrences(docs, benchmark, window_words, max_broadcast_bytes), "doc_id", "n_words")
     spans = or_no_spans(F.col("spans"))
-    return sizes.join(hits, KEY, "left").select(
-        "doc_id",
-        "n_words",
-        spans.alias("spans"),
-        covered(spans).alias("n_hit"),
-        F.expr("coalesce(item_ids, array()) AS item_ids"),
+    return hits.selectExpr("*", "explode(sequence(1, copies))").select(
+        "doc_id", "n_words", spans.alias("spans"), covered(spans).alias("n_hit"), "item_ids"
     )
 
 
@@ -113,7 +153,8 @@ def decontaminate(
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
-    hits = store(_hits(docs, benchmark, window_words, max_broadcast_bytes).drop("item_ids"), "contamination")
+    occurrences = _occurrences(docs, benchmark, window_words, max_broadcast_bytes).where("item_ids IS NOT NULL")
+    hits = store(_hits(occurrences).select(*KEY, "spans"), "contamination")
     if remove == "documents":
         return unpacked(with_findings(docs, sparse(hits.select(KEY)), "left_anti"))
     found = with_findings(docs, sparse(hits, "size(spans)"))

benchmark_contamination (op7): split each text once and hash fewer places

Symptom: Finding benchmark quotes took 347 CPU seconds a GB, nearly all of it on clean documents.
Evidence: On 0.51 GB, one scan spent 53 s of JVM CPU counting words by regex. A second spent 117 s splitting the same texts again and hashing ten words at every place.
Fix: One scan turns separators into spaces, splits without a regex and yields both the count and the hits. It hashes six words at every fifth place, a run that each ten-word quote must hold; shorter items shorten the stride. Hits are still verified word by word.
Effect: at 0.6 GB of input CPU 642 -> 175 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 25 -> 7 s, peak JVM execution memory of a task 68 -> 34 MB; at 6 GB of input CPU 5410 -> 702 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.04 GB, longest task 62 -> 15 s, peak JVM execution memory of a task 76 -> 34 MB; with hot keys, at 0.6 GB of input CPU 272 -> 127 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -36,8 +36,9 @@ def before(prefixes: Column, index: Column) -> Column:
     return F.coalesce(F.get(prefixes, index - 1), F.lit(0))
 
 
-def ascii_lower(text: Column) -> Column:
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+def ascii_lower(text: Column, blank: str = "") -> Column:
+    """The text with A-Z in lower case, and a space for each of the characters in ``blank``."""
+    return F.translate(text, ascii_uppercase + blank, ascii_lowercase + " " * len(blank))
 
 
 def span(start: Column, end: Column) -> Column:
@@ -67,9 +68,17 @@ def covered(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, part: total + part["end"] - part["start"])
 
 
+def split_words(text: Column, separators: str) -> Column:
+    """The runs of characters outside the regex class ``[separators]``."""
+    if separators == " ":
+        # Splitting at one plain character needs no regex matcher, and is several times faster.
+        return F.array_remove(F.split(text, " "), "")
+    return F.regexp_extract_all(text, F.lit(f"[^{separators}]++"), 0)
+
+
 def word_count(text: Column, separators: str) -> Column:
-    """The number of runs of characters outside the regex class ``[separators]``."""
-    return F.regexp_count(text, F.lit(f"[^{separators}]++")).cast("long")
+    """The number of ``split_words``. Selected beside them, it does not split the text again."""
+    return F.array_size(split_words(text, separators)).cast("long")
 
 
 def without(items: Column, spans: Column) -> Column:

@@ -1,8 +1,11 @@
 import re
+from itertools import product
 
 import pytest
+from pyspark.sql import Row
 
 from driftcut.llm import decontamination
+from driftcut.workspace import store
 from tests.llm.corpus import assert_native, documents, in_order, odd_rows, prose, table, text
 
 ITEMS = [(1, text(1, 30)), (1, text(1, 30)), (10, text(1, 12)), (2, "Short, ITEM-7"), (3, None), (4, "?!")]
@@ -47,6 +50,36 @@ def test_hits_equal_brute_force_with_and_without_broadcast(spark, tight_limits,
     assert in_order(found.drop("spans").collect()) == in_order(expected)
 
 
+@pytest.mark.parametrize("shortest, window_words", [(1, 10), (7, 10), (10, 10), (13, 13)])
+def test_a_quote_is_found_wherever_it_starts(spark, shortest, window_words):
+    items = {1: [f"a{n}" for n in range(shortest)], 2: [f"b{n}" for n in range(window_words + 2)]}
+    rows, expected = [], []
+    for start, rest, (item_id, item) in product(range(12), (0, 1, 7), items.items()):
+        for quote, hit in ((item, True), ([*item[: shortest - 1], "other"], False)):
+            spans, quoted = ([Row(start=start, end=start + len(item))], [item_id]) if hit else ([], [])
+            expected.append((len(rows), start + len(quote) + rest, spans, len(item) * hit, quoted))
+            rows.append((len(rows), ", ".join(["x"] * start + quote + ["y"] * rest).upper()))
+    benchmark = table(spark, "benchmark", [(item_id, " ".join(item)) for item_id, item in items.items()])
+    found = decontamination.find_contamination(documents(spark, rows), benchmark, window_words)
+    assert in_order(found.collect()) == in_order(expected)
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [decontamination.MAX_BROADCAST_BYTES, 0])
+def test_odd_rows_are_judged_alike_when_all_items_are_long(spark, tight_limits, max_broadcast_bytes):
+    rows = [row for row in corpus() if row[0] != 4] + [(0, text(1, 12)), (None, text(1, 12)), (None, None)]
+    rows += [(1000 + code, chr(code).join(["", *prose(5, 10), ""])) for code in range(161)]
+    benchmark = table(spark, "benchmark", [item for item in ITEMS if item[0] != 2])
+    found = decontamination.find_contamination(documents(spark, rows), benchmark, 10, max_broadcast_bytes)
+    assert in_order(found.drop("spans").collect()) == in_order((doc_id, *brute_force(body)) for doc_id, body in rows)
+
+
+def test_the_report_reads_each_text_once(spark):
+    docs = store(documents(spark, [(1, text(1, 30))]), "corpus")
+    found = decontamination.find_contamination(docs, table(spark, "benchmark", ITEMS))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet [doc_id") == 1 and "regexp_" not in plan
+
+
 def test_documents_or_only_spans_are_removed(spark):
     docs, benchmark = documents(spark, corpus()), table(spark, "benchmark", ITEMS)
     clean = [row for row in corpus() if not brute_force(row[1])[1]]
