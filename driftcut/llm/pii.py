personal_data_spans (op2): drop harmless common terms before shuffling

Symptom: Finding the terms that reveal personal data shuffled 1.73 times the input.
Evidence: On 0.51 GB, 605 of 883 MB were the terms of the documents with personal data, shuffled four times. Only 181,983 of 5.9 million term and entity pairs passed the threshold.
Fix: Terms too common to pass the threshold at any joint count are filtered out before the first shuffle. The list of common terms is broadcast and stays below spark.driftcut.broadcastRows at any corpus size. disclosures() still returns every pair.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 635 -> 632 s, shuffle 0.80 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.94 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 168 -> 149 MB; at 6 GB of input CPU 4222 -> 3940 s, shuffle 15.32 -> 9.45 GB, spill 0.00 -> 0.00 GB, read 19.03 -> 19.04 GB, longest task 43 -> 43 s, peak JVM execution memory of a task 805 -> 185 MB; with hot keys, at 0.6 GB of input CPU 404 -> 390 s, shuffle 0.37 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.59 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 110 -> 142 MB.

@@ -24,7 +24,8 @@ from driftcut.llm.documents import KEY, co_located, keyed, sparse, unpacked, wit
 from driftcut.llm.expressions import before, let, running
 from driftcut.llm.pii_patterns import DETECTORS, TERM_CHARACTER, Detector, locate, mentions
 from driftcut.operators.skew import lookup_counted
-from driftcut.workspace import Scratch, store
+from driftcut.settings import BROADCAST_ROWS
+from driftcut.workspace import Scratch, observed, store
 
 TERM = "term"
 REMOVED = "[REMOVED]"
@@ -73,6 +74,7 @@ def _represented(mentioning: DataFrame, scratch: Scratch) -> DataFrame:
     """``mentioning`` with one entity for all that stand in the same documents, as the same terms reveal them.
 
     A list of thousands of addresses then pairs its terms with one of them instead of each.
+    ``counted`` lists the ``entities`` again, each with the number of documents ``with_entity``.
     """
     chosen = (
         _entities(mentioning)
@@ -83,26 +85,67 @@ def _represented(mentioning: DataFrame, scratch: Scratch) -> DataFrame:
         .drop("places")
     )
     own = lookup_counted(_entities(mentioning), scratch.store(chosen), ["entity"], "with_entity")
-    entities = own.groupBy(*KEY).agg(F.expr("collect_set(entity) AS entities"))
-    return mentioning.drop("entities").join(co_located(entities), KEY)
+    entities = own.groupBy(*KEY).agg(F.expr("collect_set(struct(entity, with_entity)) AS counted"))
+    return mentioning.drop("entities").join(co_located(entities), KEY).withColumn("entities", F.col("counted.entity"))
 
 
-def _disclosures(docs: DataFrame, mentioning: DataFrame, policy: Policy, scratch: Scratch) -> DataFrame:
-    together = (
-        mentioning.select("variant", "entities", F.explode(policy.terms(F.col("text"))).alias("term"))
-        .selectExpr("variant", "term", "explode(entities) AS entity")
-        .groupBy("term", "entity")
-        .agg(F.expr("count(1) AS together"), F.expr("count(DISTINCT variant) AS support"))
+@dataclass(frozen=True)
+class _Vocabulary:
+    """The ``counts`` of documents ``with_term``, out of ``n_docs``.
+
+    A term ``is_common`` if it has more than one in ``BROADCAST_ROWS`` of the summed counts. Fewer terms
+    than that can have such a share, so they may be broadcast however large the corpus is.
+    """
+
+    counts: DataFrame
+    n_docs: int
+    is_common: Column
+
+
+def _vocabulary(docs: DataFrame, policy: Policy, scratch: Scratch) -> _Vocabulary:
+    counts = _terms(docs, policy).groupBy("term").agg(F.expr("count(1) AS with_term"))
+    counts, summed = observed(counts, uses="coalesce(sum(with_term), 0)")
+    counts = scratch.store(counts)
+    is_common = F.col("with_term") > summed.get["uses"] // BROADCAST_ROWS.get(docs.sparkSession)
+    return _Vocabulary(counts, docs.count(), is_common)
+
+
+def _terms(docs: DataFrame, policy: Policy, *columns: str) -> DataFrame:
+    return docs.select(*columns, F.explode(policy.terms(F.col("text"))).alias("term"))
+
+
+def _all_pairs(mentioning: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``term`` of a document with each ``entity`` of it, and the document's ``variant``."""
+    terms = _terms(mentioning, policy, "variant", "entities")
+    return terms.selectExpr("variant", "term", "explode(entities) AS entity")
+
+
+def _possible_risks(represented: DataFrame, common: DataFrame, n_docs: int, policy: Policy) -> DataFrame:
+    """``_all_pairs`` without the ``common`` terms that cannot reveal the entity, however often the two meet.
+
+    A term discloses no more than its own information, so it takes ``p(t) < p(c) ** max_disclosure``.
+    The limit has one document to spare, for rounding.
+    """
+    most_docs = n_docs * F.pow(F.col("with_entity") / n_docs, F.lit(policy.max_disclosure)) + 1
+    return (
+        _terms(represented, policy, "variant", "counted")
+        .join(F.broadcast(common), "term", "left")
+        .selectExpr("variant", "term", "with_term", "inline(counted)")
+        .where(F.isnull("with_term") | (F.col("with_term") < most_docs))
+        .select("variant", "term", "entity")
     )
-    entity_counts = _entities(mentioning).groupBy("entity").agg(F.expr("count(1) AS with_entity"))
-    term_counts = (
-        docs.select(F.explode(policy.terms(F.col("text"))).alias("term"))
-        .groupBy("term")
-        .agg(F.expr("count(1) AS with_term"))
+
+
+def _disclosures(
+    pairs: DataFrame, mentioning: DataFrame, vocabulary: _Vocabulary, policy: Policy, scratch: Scratch
+) -> DataFrame:
+    together = pairs.groupBy("term", "entity").agg(
+        F.expr("count(1) AS together"), F.expr("count(DISTINCT variant) AS support")
     )
+    entity_counts = _entities(mentioning).groupBy("entity").agg(F.expr("count(1) AS with_entity"))
     together = lookup_counted(together, scratch.store(entity_counts), ["entity"], "with_entity")
-    together = lookup_counted(together, scratch.store(term_counts), ["term"], "with_term")
-    information = F.log(F.lit(docs.count()) / F.col("with_entity"))
+    together = lookup_counted(together, vocabulary.counts, ["term"], "with_term")
+    information = F.log(F.lit(vocabulary.n_docs) / F.col("with_entity"))
 
     def disclosure(discount: float) -> Column:
         chance = discount * F.col("together") / F.col("support")
@@ -120,21 +163,26 @@ def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     which carries no information. The table names personal data in the clear; it serves to choose a policy.
     """
     with Scratch(docs.sparkSession, "pii") as scratch:
-        return store(_disclosures(docs, scratch.store(_mentioning(docs, policy)), policy, scratch), "disclosures")
+        mentioning, vocabulary = scratch.store(_mentioning(docs, policy)), _vocabulary(docs, policy, scratch)
+        measured = _disclosures(_all_pairs(mentioning, policy), mentioning, vocabulary, policy, scratch)
+        return store(measured, "disclosures")
 
 
 def _revealing_terms(docs: DataFrame, policy: Policy) -> DataFrame:
     """``KEY`` and ``revealing``: a document's terms that reveal an entity which it mentions."""
     with Scratch(docs.sparkSession, "pii") as scratch:
         mentioning = scratch.store(_represented(scratch.store(_mentioning(docs, policy)), scratch))
-        measured = _disclosures(docs, mentioning, policy, scratch)
+        vocabulary = _vocabulary(docs, policy, scratch)
+        common = scratch.store(vocabulary.counts.where(vocabulary.is_common))
+        pairs = _possible_risks(mentioning, common, vocabulary.n_docs, policy)
+        measured = _disclosures(pairs, mentioning, vocabulary, policy, scratch)
         risks = scratch.store(measured.where(F.col("smoothed") > policy.max_disclosure))
         entities = scratch.store(risks.select("entity", "with_entity").distinct())
         terms = scratch.store(risks.groupBy("term", "with_term").agg(F.expr("collect_list(entity) AS revealed")))
         at_risk = scratch.store(lookup_counted(_entities(mentioning), entities, ["entity"], "with_entity"))
-        used = mentioning.join(at_risk, KEY, "left_semi").select(
-            *KEY, F.explode(policy.terms(F.col("text"))).alias("term")
-        )
+        harmless = common.join(F.broadcast(terms.where(vocabulary.is_common)), "term", "left_anti")
+        used = _terms(mentioning.join(at_risk, KEY, "left_semi"), policy, *KEY)
+        used = used.join(F.broadcast(harmless), "term", "left_anti")
         revealing = (
             lookup_counted(used, terms, ["term"], "with_term")
             .selectExpr(*KEY, "term", "explode(revealed) AS entity")

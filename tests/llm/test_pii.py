@@ -9,6 +9,9 @@ import pytest
 
 from driftcut.llm import pii, queries
 from driftcut.llm.pii_patterns import DETECTORS, name_detector
+from driftcut.settings import BROADCAST_ROWS, configured
+from driftcut.workspace import store
+from tests.helpers import shuffled_bytes
 from tests.llm.corpus import assert_native, documents, in_order, odd_rows, run_sql, text
 
 
@@ -107,6 +110,35 @@ def test_terms_reveal_from_anywhere_in_the_text(spark):
     assert in_order(pii.sanitise(documents(spark, rows)).select("doc_id", "text").collect()) == in_order(expected)
 
 
+def test_terms_too_common_to_reveal_anything_are_not_shuffled(spark):
+    docs = documents(spark, [(n, f"{text(n, 600)} u{n}@example.org") for n in range(400)])
+    text_bytes = docs.selectExpr("sum(octet_length(text))").first()[0]
+    assert shuffled_bytes(spark, lambda: pii.find_personal_data(docs).collect()) < text_bytes
+
+
+@pytest.mark.parametrize("max_disclosure, discount, broadcast_rows", [(0.8, 0.75, 10**6), (0.5, 0, 200), (0, 0.5, 50)])
+def test_marked_terms_are_those_of_the_full_table(spark, tight_limits, max_disclosure, discount, broadcast_rows):
+    def body(n: int) -> str:
+        nested = [f"first{size}" for size in range(n + 1, 41)]
+        entities = [f"top{size}@example.org" for size in (1, 3, 8, 20) if n < size]
+        return " ".join(["all", *nested, *entities])
+
+    rows = [(n, body(n)) for n in range(90)]
+    rows += [rows[2], (2, body(5)), (None, body(7)), (None, body(7)), (None, None), (90, None), (91, ""), (92, " \n")]
+    docs, policy = store(documents(spark, rows), "corpus"), pii.Policy(max_disclosure=max_disclosure, discount=discount)
+    risks = pii.disclosures(docs, policy).where(f"smoothed > {max_disclosure}").collect()
+
+    def revealing(content: str) -> list[tuple]:
+        terms = {risk.term for risk in risks if risk.entity.removeprefix("email:") in content}
+        return [word.span() for word in re.finditer(r"\S+", content) if word[0] in terms]
+
+    with configured(spark, {BROADCAST_ROWS.key: broadcast_rows}):
+        found = pii.find_personal_data(docs, policy).collect()
+    marked = [(row.doc_id, [span[1:3] for span in row.spans if span.kind == pii.TERM]) for row in found]
+    assert in_order(marked) == in_order((doc_id, revealing(content or "")) for doc_id, content in rows)
+    assert any(spans for _, spans in marked)
+
+
 def test_report_on_the_sample(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in run_sql(sample_dir, "FROM documents")}
     report = queries.personal_data_spans(spark, sample_dir).collect()
